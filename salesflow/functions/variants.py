@@ -1,0 +1,35 @@
+"""Strictly typed access to parsed JSON values.
+
+A cast turns ``"7"`` into 7 and ``true`` into 1. These functions go by the type that the document
+itself gave a value, so that a field of the wrong type reads as missing.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def typed_value(value: Column, sql_type: str) -> Column:
+    """``value`` as a ``bigint``, ``string`` or ``boolean`` if it is one in JSON, else null."""
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+
+
+def json_kind(value: Column) -> Column:
+    """``null`` (also if absent), ``integer``, ``float``, ``boolean``, ``string``, ``array`` or ``object``."""
+    sql_type = F.schema_of_variant(value)
+    beyond_64_bits = sql_type.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
+    return (
+        F.when(sql_type.isNull() | (sql_type == "VOID"), "null")
+        .when((sql_type == "BIGINT") | beyond_64_bits, "integer")
+        .when(sql_type.startswith("DECIMAL") | (sql_type == "DOUBLE"), "float")
+        .otherwise(F.lower(F.substring_index(sql_type, "<", 1)))
+    )
+
+
+def as_object(value: Column) -> Column:
+    """The fields of a JSON object by name; null for any other value."""
+    return value.try_cast("map<string,variant>")
+
+
+def as_array(value: Column) -> Column:
+    """The elements of a JSON array; null for any other value."""
+    return value.try_cast("array<variant>")
