@@ -1,6 +1,6 @@
 """Suggesting a product's category from its name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.text import fold_label, words
@@ -10,8 +10,8 @@ from salesflow.operators.rows import require_keys
 from salesflow.plans.current import current_products
 from salesflow.storage import materialize
 
-# A word is taken to have been seen this many more times, spread over the categories by their size.
-SMOOTHING = 2.0
+# No single word is trusted fully, because some products are filed under the wrong category.
+MAX_RELIABILITY = 0.95
 
 
 def suggest_categories(staged_products: DataFrame, holdout_every: int = 5) -> DataFrame:
@@ -29,27 +29,44 @@ def suggest_categories(staged_products: DataFrame, holdout_every: int = 5) -> Da
 def _naive_bayes(examples: DataFrame, products: DataFrame) -> DataFrame:
     """Naive Bayes as joins, so that neither the words nor the categories need fit on one machine.
 
-    Smoothing towards the categories' sizes makes a word's evidence zero for every category that it never
-    occurred in. So a name is scored only against the categories of its own words, and a name of unseen
-    words gets the largest category. Evidence is summed as decimals, which add up alike in any order.
+    A word is no evidence for a category that it never occurred in. So a name is scored only against the
+    categories of its own words, and a name without a telling word gets the largest category.
     """
-    word = F.explode(F.array_distinct(words(F.col("name")))).alias("word")
     all_examples = examples.agg(F.count("*")).scalar()
-    sizes = examples.groupBy(F.col("category").alias("predicted_category")).agg(F.count("*").alias("size"))
-    largest = sizes.agg(F.max_by("predicted_category", F.struct("size", "predicted_category"))).scalar()
-    counts = examples.select(F.col("category").alias("predicted_category"), word).groupBy("predicted_category", "word")
-    prior = F.col("size") / all_examples
-    model = skew_join(counts.count(), sizes, ["predicted_category"]).select(
-        "word",
-        "predicted_category",
-        F.log(prior).alias("log_prior"),
-        F.log1p(F.col("count") / (SMOOTHING * prior)).cast("decimal(8,6)").alias("evidence"),
-    )
+    priors = examples.groupBy("category").count().select("category", (F.col("count") / all_examples).alias("prior"))
+    largest = priors.agg(F.max_by("category", F.struct("prior", "category"))).scalar()
     scores = (
-        skew_join(products.select("product_id", word), model, ["word"])
-        .groupBy("product_id", "predicted_category")
-        .agg((F.max("log_prior") + F.sum("evidence")).alias("score"))
+        skew_join(products.select("product_id", _name_words()), _word_evidence(examples, priors), ["word"])
+        .groupBy("product_id", F.col("category").alias("best"))
+        .agg((F.log(F.max("prior")) + F.sum("evidence")).alias("score"))
     )
-    best = first_per_key(scores, ["product_id"], [F.desc("score"), F.asc("predicted_category")])
-    predicted = F.coalesce("predicted_category", largest).alias("predicted_category")
+    best = first_per_key(scores, ["product_id"], [F.desc("score"), F.asc("best")])
+    predicted = F.coalesce("best", largest).alias("predicted_category")
     return products.join(best, "product_id", "left").select(*products.columns, predicted)
+
+
+def _word_evidence(examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """The log-likelihood that each word adds to each of its categories.
+
+    Most words of a name, such as brands and colours, say nothing about its category. A word's reliability is
+    how much more often than by chance two products with that word share a category. Evidence is a decimal,
+    so that it adds up alike in any order and equal names get equal answers.
+    """
+    count, products = F.col("count"), F.col("products")
+    counts = examples.select("category", _name_words()).groupBy("word", "category").count()
+    chance = priors.agg(F.sum(F.col("prior") ** 2)).scalar()
+    agreement = (F.col("agreeing_pairs") / products + 0.5) / products
+    reliability = F.least(F.try_divide(agreement - chance, 1 - chance), F.lit(MAX_RELIABILITY))
+    telling = (
+        counts.groupBy("word")
+        .agg(F.sum(count).alias("products"), F.sum(count.cast("double") * (count - 1)).alias("agreeing_pairs"))
+        .select("word", products, (reliability / (1 - reliability)).alias("odds"))
+        .where(F.col("odds") > 0)
+    )
+    evidence = F.log1p(F.col("odds") * count / products / F.col("prior")).cast("decimal(8,6)")
+    weighed = skew_join(skew_join(counts, telling, ["word"]), priors, ["category"])
+    return weighed.select("word", "category", "prior", evidence.alias("evidence"))
+
+
+def _name_words() -> Column:
+    return F.explode(F.array_distinct(words(F.col("name")))).alias("word")

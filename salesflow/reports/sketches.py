@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, which every task builds on its own and which then merge."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import format_date, time_partition
 from salesflow.operators.rows import require_keys
 from salesflow.plans.current import current_lines, current_orders
+from salesflow.schemas import MONEY
 from salesflow.sinks.keyed import KeyedTable
 
 ALL_TIME = "all"
@@ -15,8 +17,8 @@ ALL_TIME = "all"
 # 2^14 registers: at most 16 KB a day, for a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
 
-# A rank error of at most 1 in 10,000.
-QUANTILE_ACCURACY = 10_000
+# About 25,000 values per KLL sketch, for a rank error near 0.04 percentage points.
+QUANTILE_SKETCH_K = 8192
 
 # Counters per product that can be reported; counts are then off by less than a tenth of the share sought.
 COUNTERS_PER_PLACE = 22
@@ -45,15 +47,20 @@ class BuyerSketches:
 
 
 def order_value_quantiles(staged_orders: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the stated order total, per month and over all time."""
+    """Estimated percentiles of the stated order total, per month and over all time.
+
+    The sketch holds whole cents, so every estimate is exactly the total of some order.
+    """
     month = F.substring_index(format_date(F.col("order_date").cast("date")), "-", 2)
-    values = F.percentile_approx("total_amount", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint((F.col("total_amount") * 100).cast("bigint"), QUANTILE_SKETCH_K)
+    values = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percentile / 100 for percentile in percentiles]))
     return (
         require_keys(current_orders(staged_orders), ["total_amount"])
         .withColumn("period", F.explode(F.array(month, F.lit(ALL_TIME))))
         .groupBy("period")
         .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"))
-        .select("period", "order_count", F.explode("values").alias("percentile", "order_value"))
+        .select("period", "order_count", F.explode("values").alias("percentile", "cents"))
+        .withColumn("order_value", (F.col("cents") * Decimal("0.01")).cast(MONEY))
         .select("period", "percentile", "order_count", "order_value")
     )
 
