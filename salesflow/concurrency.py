@@ -1,10 +1,10 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -16,3 +16,12 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(steps)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored table in at least one partition per core, for work that costs far more per row than reading it.
+
+    A table that is large enough already is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 GRAINS = ("day", "month")
 SECONDS_PER_DAY = 86_400
 
-# Spark's cast accepts many more shapes than these, so the text is matched before it is cast.
-_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
-_TIME = r"\d\d?:\d\d?:\d\d?"
+# Spark's conversions accept many more shapes than these, so text is matched before it is converted.
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d?-\d\d?"
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
 
 def time_literal(value: date | datetime) -> Column:
@@ -20,18 +21,23 @@ def time_literal(value: date | datetime) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """The wall-clock time written as ``yyyy-M-d H:m:s``; null for other shapes and impossible times."""
-    return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
+    """The wall-clock time written as ``yyyy-M-d H:m:s``; null for other shapes and impossible times.
+
+    The day is checked apart because a cast that fails builds an error message, which is slow even when caught.
+    """
+    is_real = text.rlike(rf"\A{_DATE} {_TIME}\z") & F.try_to_date(text).isNotNull()
+    return F.when(is_real, text.try_cast("timestamp_ntz"))
 
 
 def normalize_date(text: Column) -> Column:
     """The date written as ``yyyy-M-d H:m:s``, ``yyyy-M-d``, ``yyyy/M/d`` or ``M/d/yyyy``, else null."""
+    month_first = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
     dashed = (
-        F.when(~text.contains("/"), text)
-        .when(text.rlike(r"\A\d{4}/\d\d?/\d\d?\z"), F.translate(text, "/", "-"))
-        .otherwise(F.regexp_replace(text, r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3-$1-$2"))
+        F.when(text.rlike(rf"\A{_DATE}(?: {_TIME})?\z"), text)
+        .when(text.rlike(rf"\A{_YEAR}/\d\d?/\d\d?\z"), F.translate(text, "/", "-"))
+        .when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2"))
     )
-    return F.regexp_extract(dashed, rf"\A{_DATE}(?: {_TIME})?\z", 0).try_cast("timestamp_ntz").cast("date")
+    return F.try_to_date(dashed)
 
 
 def strip_timezone(moment: Column) -> Column:

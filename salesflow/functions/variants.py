@@ -13,6 +13,11 @@ def typed_value(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
 
+def is_number(value: Column) -> Column:
+    """Whether ``value`` is a JSON number. One in quotes is not."""
+    return F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+
+
 def json_kind(value: Column) -> Column:
     """``null`` (also if absent), ``integer``, ``float``, ``boolean``, ``string``, ``array`` or ``object``."""
     sql_type = F.schema_of_variant(value)

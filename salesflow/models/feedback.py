@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import on_all_cores
 from salesflow.functions.text import words
 from salesflow.operators.conform import empty_frame
 from salesflow.operators.rows import require_keys, with_column_once
@@ -44,7 +45,8 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
     """
     written = current_feedback(staged_feedback).where(F.col("feedback_text") != NO_FEEDBACK)
     tokens = written.select("rating", words(F.col("feedback_text")).alias("tokens"))
-    texts = materialize(StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens).drop("tokens"))
+    telling = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens).drop("tokens")
+    texts = on_all_cores(materialize(telling))
     text_count = texts.count()
     counter = CountVectorizer(
         inputCol="words",
@@ -53,13 +55,14 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
         minDF=MIN_TEXTS_PER_WORD,
         maxDF=max(MIN_TEXTS_PER_WORD, text_count / themes),
     ).fit(texts)
-    if not counter.vocabulary:
+    vocabulary = counter.vocabulary
+    if not vocabulary:
         return empty_frame(texts.sparkSession, "theme int, top_words string, feedback_count bigint, mean_rating double")
     counted = counter.transform(texts)
     # Every step learns from a random share of the texts, and the steps together cover them several times.
     model = LDA(k=themes, seed=1, maxIter=20, subsamplingRate=0.2, learningOffset=2.0).fit(counted)
     typical = sorted(model.describeTopics(words_per_theme).collect())
-    top_words = [", ".join(counter.vocabulary[index] for index in theme.termIndices) for theme in typical]
+    top_words = [", ".join(vocabulary[index] for index in theme.termIndices) for theme in typical]
     return (
         with_column_once(model.transform(counted), "shares", vector_to_array(F.col("topicDistribution")))
         .where(F.array_max("shares") > 0)

@@ -35,7 +35,7 @@ def recommend_products(staged_orders: DataFrame, cutoff: date, picks: int = 10)
     best_first = [F.desc("score"), F.asc("product_id")]
     charts = rank_rows(_scores(history, members), _CHART, best_first, "place")
     candidates = (
-        skew_join(_places_to_read(history, members, picks), charts, [*_CHART, "place"])
+        skew_join(_places_to_read(members, picks), charts, [*_CHART, "place"])
         .join(history, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
@@ -47,7 +47,8 @@ def recommend_products(staged_orders: DataFrame, cutoff: date, picks: int = 10)
 def _scores(history: DataFrame, members: DataFrame) -> DataFrame:
     """The score of each product in each community that bought it, and in the shop-wide chart."""
     customers = members.agg(F.count("*")).scalar()
-    shop = history.groupBy("product_id").count().select("product_id", (SHOP_WEIGHT * F.col("count") / customers).alias("score"))
+    shop = history.groupBy("product_id").count()
+    shop = shop.select("product_id", (SHOP_WEIGHT * F.col("count") / customers).alias("score"))
     buyers = skew_join(history, members, ["customer_id"]).groupBy("community", "product_id").count()
     local = skew_join(buyers, shop, ["product_id"]).select(
         F.lit(False).alias("is_shop_wide"), "community", "product_id", (F.col("count") + F.col("score")).alias("score")
@@ -55,14 +56,11 @@ def _scores(history: DataFrame, members: DataFrame) -> DataFrame:
     return local.unionByName(shop.withColumns({"is_shop_wide": F.lit(True), "community": F.lit(0)}))
 
 
-def _places_to_read(history: DataFrame, members: DataFrame, picks: int) -> DataFrame:
+def _places_to_read(members: DataFrame, picks: int) -> DataFrame:
     """One row per customer, chart and place. A long run of places is cut up and spread over the tasks."""
-    depth, first = F.col("depth"), F.col("first_place")
+    depth, first = F.col("degree") + picks, F.col("first_place")
     return (
-        history.groupBy("customer_id")
-        .agg((F.count("*") + picks).alias("depth"))
-        .join(members, "customer_id")
-        .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW))))
+        members.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW))))
         .repartition("customer_id", first)
         .withColumn("place", F.explode(F.sequence(first, F.least(first + PLACES_PER_ROW - 1, depth))))
         .withColumn("is_shop_wide", F.explode(F.lit([False, True])))

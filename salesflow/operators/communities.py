@@ -14,27 +14,37 @@ from salesflow.storage import materialize
 
 
 def find_communities(links: DataFrame, member: str, thing: str, passes: int = 2) -> DataFrame:
-    """The ``community`` of each member of ``links``, which are distinct and should be materialized.
+    """Each member's ``community`` and ``degree``. ``links`` are distinct and should be materialized.
 
     Each member starts in the community of its thing of the most typical popularity: one that nearly
     everybody has says nothing about its members, and one that nobody else has joins them to no one.
     """
-    degrees = links.groupBy(thing).agg(F.count("*").alias("degree"))
-    total, typical = degrees.agg(F.sum("degree"), F.sum(F.col("degree") * F.log("degree")) / F.sum("degree")).first()
-    by_typicality = [F.abs(F.log("degree") - F.lit(typical)), F.asc(thing)]
-    seeds = first_per_key(skew_join(links, degrees, [thing]), [member], by_typicality)
-    members = materialize(seeds.select(member, F.col(thing).alias("community")))
+    graph = links
+    for node in (member, thing):
+        graph = skew_join(graph, links.groupBy(node).agg(F.count("*").alias(_degree(node))), [node])
+    graph = materialize(graph)
+    popularity = F.log(_degree(thing))
+    total, typical = graph.agg(F.count("*"), F.avg(popularity)).first()
+    seeds = first_per_key(graph, [member], [F.abs(popularity - F.lit(typical)), F.asc(thing)])
+    members = _labels(seeds.withColumnRenamed(thing, "community"), member)
     for _ in range(passes if total else 0):
-        things = _best_community(links, members, member, thing, total)
-        members = _best_community(links, things, thing, member, total)
+        things = _best_community(graph, members, member, thing, total)
+        members = _best_community(graph, things, thing, member, total)
     return members
 
 
-def _best_community(links: DataFrame, labels: DataFrame, voter: str, node: str, total_links: int) -> DataFrame:
+def _best_community(graph: DataFrame, labels: DataFrame, voter: str, node: str, total_links: int) -> DataFrame:
     """For each node, the community to which it has the most links beyond those that chance would give."""
-    votes = skew_join(links, labels, [voter]).groupBy(node, "community").agg(F.count("*").alias("votes"))
-    volumes = votes.groupBy("community").agg(F.sum("votes").alias("volume"))
-    degrees = votes.groupBy(node).agg(F.sum("votes").alias("degree"))
-    options = skew_join(skew_join(votes, volumes, ["community"]), degrees, [node])
-    gain = F.col("votes") - F.col("degree") * (F.col("volume") / total_links)
-    return materialize(first_per_key(options, [node], [gain.desc(), F.asc("community")]).select(node, "community"))
+    votes = skew_join(graph, labels, [voter]).groupBy(node, _degree(node), "community").count()
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    gain = F.col("count") - F.col(_degree(node)) * (F.col("volume") / total_links)
+    options = skew_join(votes, volumes, ["community"])
+    return _labels(first_per_key(options, [node], [gain.desc(), F.asc("community")]), node)
+
+
+def _labels(choices: DataFrame, node: str) -> DataFrame:
+    return materialize(choices.select(node, "community", F.col(_degree(node)).alias("degree")))
+
+
+def _degree(node: str) -> str:
+    return f"{node}_degree"

@@ -1,5 +1,6 @@
 """Loading customer feedback from daily CSV files."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,6 +19,8 @@ from salesflow.schemas import FEEDBACK_CSV_COLUMNS
 from salesflow.sources.csv_files import parse_records, read_records
 from salesflow.sources.daily_files import LOOKBACK_DAYS, DailyFiles
 
+log = logging.getLogger(__name__)
+
 FEEDBACK = "feedback"
 FEEDBACK_SERIES = DailyFiles(FEEDBACK)
 NO_FEEDBACK = "No feedback provided"
@@ -44,7 +47,9 @@ def archived_records(files: DataFrame, records: DataFrame) -> DataFrame:
 def parse_feedback(records: DataFrame) -> DataFrame:
     """Raw records with the feedback columns, the ids typed and the rest as text, and ``reason`` if corrupt."""
     parsed = parse_records(records, FEEDBACK_CSV_COLUMNS)
-    return parsed.withColumns({name: parse_id(F.col(name)) for name in ("order_id", "customer_id")})
+    for name in ("order_id", "customer_id"):
+        parsed = with_column_once(parsed, name, parse_id(F.col(name)))
+    return parsed
 
 
 def readable_feedback(records: DataFrame) -> DataFrame:
@@ -96,6 +101,7 @@ def load_feedback(
     watermark = warehouse.watermarks.before(FEEDBACK, load_date)
     due = FEEDBACK_SERIES.lookback_manifest(watermark, load_date, lookback_days)
     files = FEEDBACK_SERIES.present(warehouse.spark, folder, due)
+    log.info("Loading feedback for %s: %d of %d due files are present", load_date, len(files), len(due))
     if due and not files and not allow_empty:
         raise FileNotFoundError(f"none of the files from {due[0]} to {due[-1]} is in {folder}")
     records = daily_files_only(read_records(warehouse.spark, files))

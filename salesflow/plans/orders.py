@@ -1,8 +1,9 @@
-"""Loading orders and their items from the order database."""
+"""Validating orders, reconciling them with their items and staging them."""
 
+import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,9 +15,10 @@ from salesflow.operators.rows import drop_invalid_dates, keep_valid, require_key
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.partitioned import PartitionedTable
 from salesflow.sinks.watermarks import parse_time_strict
-from salesflow.sources.database import DEFAULT_CONNECTIONS, Database, jdbc_scan
 from salesflow.sources.incremental import high_watermark, incremental_scan, updated_since_scan
 
+log = logging.getLogger(__name__)
+
 ORDER_KEYS = ("order_id", "customer_id")
 ITEM_KEYS = ("order_id", "product_id")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status")
@@ -27,16 +29,6 @@ ORDERS = "orders"
 ORDER_CHANGES = "order_changes"
 
 
-def extract_orders(spark: SparkSession, database: Database, connections: int = DEFAULT_CONNECTIONS) -> DataFrame:
-    """The rows of the database's ``orders`` table that have both ids, unchanged. The database does the filtering."""
-    return require_keys(jdbc_scan(spark, database, "orders", "order_id", schemas.ORDERS, connections), ORDER_KEYS)
-
-
-def extract_items(spark: SparkSession, database: Database, connections: int = DEFAULT_CONNECTIONS) -> DataFrame:
-    """The rows of the database's ``order_items`` table that have both ids."""
-    return valid_items(jdbc_scan(spark, database, "order_items", "order_id", schemas.ORDER_ITEMS, connections))
-
-
 def valid_orders(orders: DataFrame) -> DataFrame:
     """The source rows with both ids and a real order time, with the time parsed and the status in upper case."""
     dated = drop_invalid_dates(require_keys(orders, ORDER_KEYS), "order_date")
@@ -84,17 +76,27 @@ def orders_after(orders: DataFrame, watermark: date | None, overlap_days: int =
     return incremental_scan(valid_orders(orders), "order_date", watermark, overlap_days)
 
 
+def lowest_order_id(orders: DataFrame) -> int | None:
+    """The id at which ``orders`` begin; None if there are none."""
+    return orders.agg(F.min("order_id")).first()[0]
+
+
 def load_orders(
     orders: DataFrame, items: DataFrame, warehouse: Warehouse, load_date: date, overlap_days: int = 0
 ) -> DataFrame:
     """Stage the orders dated after the saved watermark, all on a first load, and return the load's partition.
 
+    Items have no date, but ids rise with time, so a routine load reads them only from its lowest order id on.
+
     The new watermark is the latest order day in the stored partition and is saved last. A run that stops
     at any point can therefore simply be started again, and an empty batch changes nothing.
     """
     watermark = warehouse.watermarks.before(ORDERS, load_date)
-    batch = order_lines(orders_after(orders, watermark, overlap_days), items)
-    staged = warehouse.orders.replace_day(batch, load_date)
+    log.info("Loading orders for %s from watermark %s", load_date, watermark)
+    due = orders_after(orders, watermark, overlap_days)
+    if watermark is not None:
+        items = items.where(F.col("order_id") >= lowest_order_id(due))
+    staged = warehouse.orders.replace_day(order_lines(due, items), load_date)
     if latest := high_watermark(staged, "order_date"):
         warehouse.watermarks.commit(ORDERS, load_date, latest.date())
     return staged

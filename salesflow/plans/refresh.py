@@ -1,100 +1,76 @@
 """Keeping a stored fact table up to date without reading the staging history again."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.concurrency import run_together
 from salesflow.operators.dedup import latest
-from salesflow.operators.joins import skew_join
-from salesflow.operators.rows import require_keys, union_batches
-from salesflow.plans.current import (
-    FEEDBACK_KEYS,
-    current_feedback,
-    current_orders,
-    current_products,
-    product_preference,
-)
+from salesflow.operators.rows import require_keys
+from salesflow.plans.current import FEEDBACK_KEYS, order_preference, product_preference
 from salesflow.plans.fact import FACT_COLUMNS, PRODUCT_COLUMNS, enrich_feedback, enrich_product
-from salesflow.plans.orders import ORDER_COLUMNS
-from salesflow.plans.upserts import feedback_table, product_table, with_change_type
+from salesflow.plans.upserts import feedback_table, product_table
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.keyed import KeyedTable
 from salesflow.sources.incremental import high_watermark, incremental_scan
-from salesflow.storage import materialize
 
-FACT = "order_fact"
+# The names under which a refresh records the last load that it merged from each staging table.
+MERGED_LOADS = ("fact.orders", "fact.products", "fact.feedback")
 
-_ORDER_STATE = (*ORDER_COLUMNS, "product_id", "part_dt")
-_STORED_FACT = (
-    f"{schemas.ORDER}, product_name string, category string, price {schemas.MONEY}, in_stock boolean, "
-    "rating double, feedback_text string, product_id bigint, part_dt date"
-)
+_ORDER_STATE = f"{schemas.ORDER}, product_id bigint, part_dt date"
+_STORED_FACT = f"{schemas.ORDER_FACT}, product_id bigint, last_change struct<type: string, made_at: timestamp>"
 
 
 class LiveFact:
     """An order fact table into which loads can be merged in any order, any number of times.
 
-    Each stored row also holds the ``product_id`` and ``part_dt`` that it was chosen by, so a reloaded order
-    can be weighed against it. The current products and feedback are stored beside it, for orders that
-    arrive after them.
+    The current orders, products and feedback are stored beside the fact, so whichever of them arrives last
+    finds the others. Orders, feedback and the fact are sharded alike, and a merge rewrites only the shards
+    that have new orders, new feedback or a product that really changed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.facts = KeyedTable(spark, f"{path}/orders", _STORED_FACT, ["order_id"])
+        self.orders = KeyedTable(spark, f"{path}/orders", _ORDER_STATE, ["order_id"])
         self.products = product_table(spark, f"{path}/products")
         self.feedback = feedback_table(spark, f"{path}/feedback")
+        self.facts = KeyedTable(spark, f"{path}/facts", _STORED_FACT, ["order_id"])
 
     def read(self) -> DataFrame:
         """The fact as it stands."""
         return self.facts.read().select(*FACT_COLUMNS)
 
-    def changes(self, orders: DataFrame, products: DataFrame, feedback: DataFrame) -> DataFrame:
-        """The rows that newly staged rows insert or alter, each with its ``change_type``.
+    def merge(self, orders: DataFrame, products: DataFrame, feedback: DataFrame, stamp: Column | None = None) -> None:
+        """Merge newly staged rows. A merge that was cut short is completed by repeating it.
 
-        Only three kinds of order are rebuilt: those loaded, those with new feedback, and those whose
-        product really changed, which a full copy of an unchanged catalogue does not cause. A row is
-        ``unchanged`` if only its bookkeeping columns move.
+        With a time as ``stamp``, the rows that are inserted or updated note that, and when, in ``last_change``.
         """
-        feedback = require_keys(feedback, FEEDBACK_KEYS).select(*self.feedback.schema.names)
-        touched = orders.select("order_id").union(feedback.select("order_id")).distinct()
-        shards = self.facts.shards_of(touched)
-        states = self.facts.read(shards).join(touched, "order_id", "left_semi").select(*_ORDER_STATE)
-        rebuilt = enrich_feedback(
-            current_orders(states.unionByName(orders.select(*_ORDER_STATE))),
-            current_feedback(self.feedback.read(shards).unionByName(feedback)),
-        )
-
-        stored, listed = self.facts.read(), self.products.read()
-        catalogue = current_products(listed.unionByName(products.select(*listed.columns)))
-        revised = catalogue.drop("part_dt").subtract(listed.drop("part_dt"))
-        relisted = skew_join(stored, revised, ["product_id"], "left_semi").join(touched, "order_id", "left_anti")
-
-        rows = enrich_product(rebuilt.unionByName(relisted.drop(*PRODUCT_COLUMNS)), catalogue)
-        shown, kept = F.struct(*FACT_COLUMNS), F.struct("product_id", "part_dt")
-        change_type = (
-            F.when(F.isnull("was_shown"), "inserted")
-            .when(F.col("was_shown") != shown, "updated")
-            .when(F.col("was_kept") != kept, "unchanged")
-        )
-        before = stored.select("order_id", shown.alias("was_shown"), kept.alias("was_kept"))
-        compared = rows.join(before, "order_id", "left").select(*stored.columns, change_type.alias("change_type"))
-        return require_keys(compared, ["change_type"])
-
-    def apply(self, changes: DataFrame, products: DataFrame, feedback: DataFrame) -> None:
-        """Store materialized `changes`, and then the new products and feedback that led to them.
-
-        The order matters: as long as the products are not merged, a rerun finds the same revisions.
-        """
-        self.facts.upsert(changes)
-        run_together(
+        order_shards, product_shards, feedback_shards = run_together(
             self.spark,
+            lambda: self.orders.merge(orders, order_preference()),
             lambda: self.products.merge(require_keys(products, ["product_id"]), product_preference()),
             lambda: self.feedback.merge(require_keys(feedback, FEEDBACK_KEYS), latest("part_dt")),
         )
+        shards = {*order_shards, *feedback_shards}
+        if product_shards:
+            shards |= self._with_outdated_products(self.facts.shards() - shards)
+        if shards:
+            with_product = enrich_product(self.orders.read(shards), self.products.read())
+            rows = enrich_feedback(with_product, self.feedback.read(shards)).select(*FACT_COLUMNS, "product_id")
+            self.facts.replace_shards(rows if stamp is None else _stamped(rows, self.facts.read(shards), stamp))
+
+    def _with_outdated_products(self, shards: Collection[int]) -> set[int]:
+        """Those of ``shards`` in which some order shows its product otherwise than the catalogue now does."""
+        if not shards:
+            return set()
+        listing = F.struct(*PRODUCT_COLUMNS)
+        shown = self.facts.read(shards).groupBy(self.facts.shard, "product_id", *PRODUCT_COLUMNS)
+        examples = shown.agg(F.min("order_id").alias("order_id")).select("order_id", "product_id", listing.alias("was"))
+        return self.facts.shards_of(enrich_product(examples, self.products.read()).where(F.col("was") != listing))
 
 
 def refresh_order_fact(
@@ -106,18 +82,33 @@ def refresh_order_fact(
 ) -> DataFrame:
     """Merge the loads since the last refresh into the stored fact, and return it with ``change_type``.
 
-    Only those loads' partitions are read. The first refresh builds the table. ``through`` is the last
-    load date to merge, by default the newest staged; all loads up to it must have finished.
+    Only those loads' partitions are read. The first refresh builds the table. ``through`` is the last load
+    date to merge, by default the newest staged. Progress is recorded last, and for each staging table on its
+    own, so one table's load may finish later than another's.
     """
-    merged_through = warehouse.watermarks.before(FACT, date.max)
-    staged = (staged_orders, staged_products, staged_feedback)
-    due = [incremental_scan(table, "part_dt", merged_through) for table in staged]
-    if through is not None:
-        due = [table.where(F.col("part_dt") <= through) for table in due]
-    orders, products, feedback = due
-    fact = LiveFact(warehouse.spark, warehouse.path("facts/refreshed"))
-    changes = materialize(fact.changes(orders, products, feedback))
-    fact.apply(changes, products, feedback)
-    if last_load := high_watermark(union_batches(table.select("part_dt") for table in due), "part_dt"):
-        warehouse.watermarks.commit(FACT, last_load, last_load)
-    return with_change_type(fact.read(), changes, ["order_id"], "unchanged")
+    staged = dict(zip(MERGED_LOADS, (staged_orders, staged_products, staged_feedback)))
+    due = {}
+    for name, table in staged.items():
+        loads = incremental_scan(table, "part_dt", warehouse.watermarks.before(name, date.max))
+        due[name] = loads if through is None else loads.where(F.col("part_dt") <= through)
+
+    fact, now = LiveFact(warehouse.spark, warehouse.path("facts/refreshed")), F.lit(datetime.now(UTC))
+    fact.merge(*due.values(), stamp=now)
+    run_together(warehouse.spark, *[partial(_record_merged, warehouse, name, loads) for name, loads in due.items()])
+
+    change_type = F.when(F.col("last_change.made_at") == now, F.col("last_change.type")).otherwise("unchanged")
+    return fact.facts.read().select(*FACT_COLUMNS, change_type.alias("change_type"))
+
+
+def _stamped(rows: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
+    """``rows`` with a new ``last_change`` where they differ from the ``stored`` ones, else with the old one."""
+    shown = F.struct(*FACT_COLUMNS)
+    change = F.when(F.isnull("was"), "inserted").when(F.col("was") != shown, "updated")
+    noted = F.when(change.isNotNull(), F.struct(change.alias("type"), stamp.alias("made_at")))
+    compared = rows.join(stored.select("order_id", shown.alias("was"), "last_change"), "order_id", "left")
+    return compared.select(*rows.columns, F.coalesce(noted, "last_change").alias("last_change"))
+
+
+def _record_merged(warehouse: Warehouse, name: str, loads: DataFrame) -> None:
+    if last_load := high_watermark(loads, "part_dt"):
+        warehouse.watermarks.commit(name, last_load, last_load)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesflow import schemas
-from salesflow.sinks.partitioned import PartitionedTable
+from salesflow.sinks.parquet import replace_partition
+from salesflow.sinks.partitioned import DAY, PartitionedTable
 from salesflow.sinks.watermarks import Watermarks
 from salesflow.storage import scratch_folder
 
@@ -42,8 +43,8 @@ class Warehouse:
         With a ``load_date`` they are that day's, and that day's stored rows are returned. Without, they go
         by their own ``part_dt``, and the whole table is returned.
         """
-        table = self.table(f"rejects/{name}", rejects.schema)
         if load_date is not None:
-            return table.replace_day(rejects, load_date).select(*rejects.columns)
+            return replace_partition(rejects, self.path(f"rejects/{name}"), DAY, str(load_date))
+        table = self.table(f"rejects/{name}", rejects.schema)
         table.replace_days(rejects)
         return table.read()

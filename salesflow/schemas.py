@@ -47,3 +47,8 @@ LOAD_STATE = "table_name string, load_date date, watermark string"
 # The same without their check columns, which is all that facts and reports read
 ORDER_HISTORY = f"{ORDER}, {LINE}, part_dt date"
 PRODUCT_HISTORY = f"{PRODUCT}, part_dt date"
+
+ORDER_FACT = (
+    f"{ORDER}, product_name string, category string, price {MONEY}, in_stock boolean, rating double, "
+    "feedback_text string"
+)

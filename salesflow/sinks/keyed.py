@@ -1,14 +1,15 @@
 """Tables with one row per key that are kept up to date by inserts and updates."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from salesflow.operators.conform import as_struct_type, conform_schema
+from salesflow.operators.conform import as_struct_type, conform_schema, empty_frame
 from salesflow.operators.dedup import first_per_key
-from salesflow.sinks.parquet import read_or_empty, replace_partitions
+from salesflow.sinks.parquet import replace_partitions
+from salesflow.storage import list_folders
 
 SHARD = "shard"
 MAX_SHARDS = 4096
@@ -47,22 +48,28 @@ class KeyedTable:
         self.keys = list(keys)
         self.shard = F.pmod(id_ranges(keys[0]) if shard_by is None else shard_by, MAX_SHARDS).cast("int")
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """All stored rows, or those of some shards."""
-        with_shard = StructType([*self.schema, StructField(SHARD, IntegerType())])
-        rows = read_or_empty(self.spark, with_shard, self.path)
-        return (rows if shards is None else rows.where(F.col(SHARD).isin(list(shards)))).drop(SHARD)
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """All stored rows, or those of some shards, which are found without listing the others."""
+        wanted = self.shards() if shards is None else self.shards().intersection(shards)
+        if not wanted:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{SHARD}={shard}" for shard in wanted])
 
-    def shards_of(self, rows: DataFrame) -> list[int]:
+    def shards(self) -> set[int]:
+        """The shards that hold rows."""
+        names = (name.partition("=") for name in list_folders(self.spark, self.path))
+        return {int(value) for column, _, value in names if column == SHARD}
+
+    def shards_of(self, rows: DataFrame) -> set[int]:
         """The shards, at most ``MAX_SHARDS``, to which the keys of ``rows`` belong."""
-        return sorted(shard for (shard,) in rows.select(self.shard).distinct().collect())
+        return {shard for (shard,) in rows.select(self.shard).distinct().collect()}
 
     def replace_shards(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of the shards they belong to."""
         sharded = conform_schema(rows, self.schema).withColumn(SHARD, self.shard)
         replace_partitions(sharded.hint("rebalance", SHARD), self.path, SHARD)
 
-    def merge(self, incoming: DataFrame, order: Sequence[Column]) -> list[int]:
+    def merge(self, incoming: DataFrame, order: Sequence[Column]) -> set[int]:
         """Keep, per key, the first in ``order`` of the stored and incoming rows; return the shards touched.
 
         Merging the same rows again changes nothing. ``incoming`` is evaluated twice.
@@ -70,10 +77,10 @@ class KeyedTable:
         shards = self.shards_of(incoming)
         if shards:
             stored = self.read(shards).withColumn("_incoming", F.lit(False))
-            rows = incoming.select(*self.schema.names, F.lit(True).alias("_incoming")).unionByName(stored)
+            rows = stored.unionByName(incoming.select(*self.schema.names, F.lit(True).alias("_incoming")))
             self.replace_shards(first_per_key(rows, self.keys, order).drop("_incoming"))
         return shards
 
-    def upsert(self, incoming: DataFrame) -> list[int]:
+    def upsert(self, incoming: DataFrame) -> set[int]:
         """Insert the rows of ``incoming``, one per key, or put them in place of the stored ones."""
         return self.merge(incoming, [incoming_first()])

@@ -1,16 +1,14 @@
 """The ways in which Parquet tables are written and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow.operators.conform import empty_frame
-from salesflow.storage import exists
+from salesflow.storage import any_file, exists
 
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of the table at ``path`` and return what was stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+# A table that is replaced as a whole keeps its rows in this one partition.
+SNAPSHOT, CURRENT = "snapshot", "current"
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -23,6 +21,31 @@ def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> N
     writer.partitionBy(*partition_columns).parquet(path)
 
 
+def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Make ``rows``, even if there are none, the content of one partition, and return what was stored."""
+    spark, folder = rows.sparkSession, f"{path}/{column}={value}"
+    earlier_file = any_file(spark, folder)
+    replace_partitions(rows.withColumn(column, F.lit(value)), path, column)
+    if earlier_file and exists(spark, earlier_file):
+        # Without rows, Spark had no new folder to swap in.
+        empty_frame(spark, rows.schema).write.mode("overwrite").parquet(folder)
+    return read_or_empty(spark, rows.schema, folder)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in place of the table at ``path`` and return what was stored.
+
+    A plain overwrite would clear the folder first. This way the previous table outlives a failed build,
+    and nothing else in the folder is touched.
+    """
+    return replace_partition(rows, path, SNAPSHOT, CURRENT)
+
+
+def read_snapshot(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """A table written by `replace_table`; no rows if there is none yet."""
+    return read_or_empty(spark, schema, f"{path}/{SNAPSHOT}={CURRENT}")
+
+
 def read_or_empty(spark: SparkSession, schema: StructType | str, path: str, partition: str = "") -> DataFrame:
     """A table, or one partition folder of it; no rows if nothing has been written there yet."""
     folder = f"{path}/{partition}"

@@ -1,5 +1,6 @@
 """How far each source has been read."""
 
+import logging
 import re
 from collections.abc import Callable
 from datetime import date, datetime
@@ -11,6 +12,8 @@ from salesflow.operators.conform import as_struct_type
 from salesflow.schemas import LOAD_STATE
 from salesflow.sinks.parquet import read_or_empty, replace_partitions
 
+log = logging.getLogger(__name__)
+
 
 class MalformedWatermark(ValueError):
     """A saved watermark cannot be read. Going on would skip or repeat data, so the job stops."""
@@ -62,6 +65,7 @@ class Watermarks:
             F.lit(str(watermark)).alias("watermark"),
         )
         self.restore(self._state_of(table).where(F.col("load_date") != load_date).unionByName(saved))
+        log.info("Saved watermark %s for the %s load of %s", watermark, table, load_date)
 
     def restore(self, state: DataFrame) -> None:
         """Make ``state`` the whole state of the tables that it names."""

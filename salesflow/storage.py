@@ -38,16 +38,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     """The files directly inside ``folder``, by name."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
+    if not exists(spark, folder):
         raise FileNotFoundError(f"no folder at {folder}")
     return sorted(
         StoredFile(status.getPath().getName(), status.getPath().toString(), status.getLen())
-        for status in file_system.listStatus(location)
+        for status in _entries(spark, folder)
         if status.isFile()
     )
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``; none if it is absent."""
+    return sorted(status.getPath().getName() for status in _entries(spark, folder) if status.isDirectory())
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the files directly inside ``folder``, if there are any."""
+    return next((status.getPath().toString() for status in _entries(spark, folder) if status.isFile()), None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without the setting."""
     context = spark.sparkContext
@@ -88,6 +97,11 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+def _entries(spark: SparkSession, folder: str):
+    file_system, location = locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
 def _new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark)}/salesflow-{label}-{uuid.uuid4().hex}"
     make_folder(spark, folder)

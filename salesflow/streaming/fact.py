@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators.rows import union_batches
 from salesflow.plans.refresh import LiveFact
-from salesflow.storage import materialized
 from salesflow.streaming.runner import Progress, start
 
 _SOURCES = ("order", "product", "feedback")
@@ -17,11 +16,9 @@ class StreamedFact(LiveFact):
 
     def follow(self, orders: DataFrame, products: DataFrame, feedback: DataFrame, progress: Progress) -> StreamingQuery:
         """Merge staged rows as they arrive. Products and feedback attach whether they come early or late."""
-        streams = zip(_SOURCES, (orders, products, feedback))
-        return start(union_batches(rows.select(F.struct("*").alias(name)) for name, rows in streams), self.store, progress)
+        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in zip(_SOURCES, (orders, products, feedback))]
+        return start(union_batches(tagged), self.store, progress)
 
     def store(self, arrivals: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, in which each row holds one staged row under the name of its source."""
-        orders, products, feedback = (arrivals.where(F.isnotnull(name)).select(f"{name}.*") for name in _SOURCES)
-        with materialized(self.changes(orders, products, feedback)) as changes:
-            self.apply(changes, products, feedback)
+        self.merge(*[arrivals.where(F.isnotnull(name)).select(f"{name}.*") for name in _SOURCES])

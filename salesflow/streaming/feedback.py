@@ -17,14 +17,14 @@ from salesflow.plans.feedback import (
 from salesflow.schemas import STAGED_FEEDBACK
 from salesflow.sinks.keyed import KeyedTable
 from salesflow.sinks.parquet import read_or_empty, replace_partitions
-from salesflow.sources.csv_files import read_lines, records_from_lines
+from salesflow.sources.csv_files import read_records
 from salesflow.storage import materialized
-from salesflow.streaming.runner import Progress, file_stream, start
+from salesflow.streaming.runner import Progress, arriving_files, files_in, start
 
 
-def feedback_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The lines of the daily files that arrive in ``folder``. A micro-batch always holds whole files."""
-    return read_lines(file_stream(spark, max_bytes_per_batch).option("pathGlobFilter", FEEDBACK_SERIES.glob), folder)
+def arriving_feedback(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """The daily files that arrive in ``folder``, oldest arrival first."""
+    return arriving_files(spark, folder, FEEDBACK_SERIES.glob, max_bytes_per_batch)
 
 
 class StagedFeedbackFiles:
@@ -37,13 +37,13 @@ class StagedFeedbackFiles:
         self.spark = spark
         self.path = path
 
-    def follow(self, lines: DataFrame, progress: Progress) -> StreamingQuery:
-        """Load each file of `feedback_lines` once."""
-        return start(lines, self.store, progress)
+    def follow(self, files: DataFrame, progress: Progress) -> StreamingQuery:
+        """Load each file of `arriving_feedback` once."""
+        return start(files, self.store, progress)
 
-    def store(self, lines: DataFrame, batch_id: int) -> None:
+    def store(self, files: DataFrame, batch_id: int) -> None:
         """Stage the files of one micro-batch."""
-        rows = feedback_per_file(daily_files_only(records_from_lines(lines)), utc_day(F.col("modified_at")))
+        rows = feedback_per_file(_records_of(files), utc_day(F.col("modified_at")))
         replace_partitions(rows.hint("rebalance", "filename"), self.path, "part_dt", "filename")
 
     def read(self) -> DataFrame:
@@ -68,13 +68,13 @@ class FirstFeedback:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, self._SCHEMA, ["order_id"])
 
-    def follow(self, lines: DataFrame, progress: Progress) -> StreamingQuery:
-        """Keep the table up to date from `feedback_lines`. The table and the checkpoint belong together."""
-        return start(lines, self.store, progress)
+    def follow(self, files: DataFrame, progress: Progress) -> StreamingQuery:
+        """Keep the table up to date from `arriving_feedback`. The table and the checkpoint belong together."""
+        return start(files, self.store, progress)
 
-    def store(self, lines: DataFrame, batch_id: int) -> None:
+    def store(self, files: DataFrame, batch_id: int) -> None:
         """Count the files of one micro-batch."""
-        rows = require_keys(readable_feedback(daily_files_only(records_from_lines(lines))), ["order_id"])
+        rows = require_keys(readable_feedback(_records_of(files)), ["order_id"])
         rating = valid_rating(F.col("rating")).alias("rating")
         tallies = rows.select(
             "order_id",
@@ -96,6 +96,10 @@ class FirstFeedback:
         )
 
 
+def _records_of(files: DataFrame) -> DataFrame:
+    return daily_files_only(read_records(files.sparkSession, files_in(files)))
+
+
 def _combined(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("order_id").agg(
         F.min("first").alias("first"),

@@ -18,7 +18,7 @@ from salesflow.operators.rows import require_keys, union_batches
 from salesflow.plans.current import change_preference
 from salesflow.plans.orders import valid_orders
 from salesflow.sinks.keyed import KeyedTable
-from salesflow.sinks.parquet import read_or_empty, replace_table
+from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.streaming.runner import Progress, start
 
 
@@ -81,7 +81,7 @@ class HourlySales:
 
     def read(self) -> DataFrame:
         """One row per hour with orders."""
-        return read_or_empty(self.spark, self._HOURS, self.hours_path)
+        return read_snapshot(self.spark, self._HOURS, self.hours_path)
 
 
 class OrderPayments:

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from salesflow.storage import StoredFile
+
 # By default a file source silently skips files a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -33,6 +37,21 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str, max_bytes_per_
     return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(folder)
 
 
+def arriving_files(spark: SparkSession, folder: str, glob: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """One row per matching file that arrives in ``folder``.
+
+    The stream tracks which files are new and leaves their contents unread. That suits formats whose reader
+    needs windows or the order of lines, which only a batch plan can have.
+    """
+    listing = file_stream(spark, max_bytes_per_batch).load(folder, "binaryFile", _FILE_LISTING, pathGlobFilter=glob)
+    return listing.select("path", "length")
+
+
+def files_in(batch: DataFrame) -> list[StoredFile]:
+    """The files of one micro-batch of `arriving_files`."""
+    return sorted(StoredFile(path.rpartition("/")[2], path, size) for path, size in batch.collect())
+
+
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], progress: Progress, mode: str = "append"
 ) -> StreamingQuery:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.sinks.keyed import KeyedTable
-from salesflow.sinks.parquet import read_or_empty, replace_table
+from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.sources.responses import with_failure_reason
 from salesflow.storage import materialized
 from salesflow.streaming.runner import Progress, start
@@ -67,4 +67,4 @@ class ServiceAlerts:
 
     def alerts(self) -> DataFrame:
         """One row per quarter hour with too many failures."""
-        return read_or_empty(self.spark, self._SCHEMA, self.alerts_path)
+        return read_snapshot(self.spark, self._SCHEMA, self.alerts_path)
