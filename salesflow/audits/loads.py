@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.audits.orders import judged_items, judged_orders
 from salesflow.functions.dates import date_series, format_date
 from salesflow.operators.joins import flag_matches
+from salesflow.operators.rows import union_batches
 from salesflow.plans.current import FEEDBACK_KEYS, current_feedback, current_orders
-from salesflow.plans.feedback import FEEDBACK
+from salesflow.plans.feedback import FEEDBACK, parse_feedback
 from salesflow.plans.orders import ORDERS
+from salesflow.plans.products import catalogue_records
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.parquet import replace_table
+from salesflow.sources.responses import with_failure_reason
 
 BASELINE_DAYS = 7
 LOW_VOLUME, HIGH_VOLUME = 0.5, 1.5
@@ -82,6 +86,44 @@ def fact_coverage(staged_orders: DataFrame, staged_products: DataFrame, staged_f
     )
 
 
+def control_totals(orders: DataFrame, items: DataFrame, responses: DataFrame, records: DataFrame) -> DataFrame:
+    """Per source, how many rows pass validation and how many fail it for each reason.
+
+    A source's counts add up to its size, so no row goes unaccounted for.
+    """
+    judged = {
+        "orders": judged_orders(orders, items),
+        "order_items": judged_items(orders, items),
+        "product_calls": with_failure_reason(responses),
+        "products": catalogue_records(responses),
+        "feedback": parse_feedback(records),
+    }
+    outcomes = union_batches(
+        rows.select(F.lit(name).alias("source"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+        for name, rows in judged.items()
+    )
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("source"))
+    return outcomes.groupBy("source", "outcome").agg(F.count("*").alias("row_count")).withColumn("share", share)
+
+
+def load_lag(staged_orders: DataFrame) -> DataFrame:
+    """Per order month, how many orders were first loaded how many days after their day.
+
+    ``share_loaded`` is the share that had arrived by that lag. It tells how long a day's figures stay
+    provisional, and how many days of overlap an incremental load needs.
+    """
+    order_day, orders = F.col("order_day"), F.col("order_count")
+    in_month = Window.partitionBy("order_month")
+    return (
+        staged_orders.groupBy("order_id")
+        .agg(F.max("order_date").cast("date").alias("order_day"), F.min("part_dt").alias("first_load"))
+        .withColumns({"order_month": F.trunc(order_day, "month"), "lag_days": F.datediff("first_load", order_day)})
+        .groupBy("order_month", "lag_days")
+        .agg(F.count("*").alias("order_count"))
+        .withColumn("share_loaded", F.sum(orders).over(in_month.orderBy("lag_days")) / F.sum(orders).over(in_month))
+    )
+
+
 def _loads(staged_orders: DataFrame, staged_feedback: DataFrame) -> DataFrame:
     """One row per table and load that staged rows: their number, and the watermark it should have saved."""
 

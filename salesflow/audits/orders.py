@@ -16,15 +16,15 @@ from salesflow.plans.orders import order_totals, valid_items, valid_orders
 from salesflow.schemas import MONEY_SUM
 
 
-def order_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The source rows that the order load drops, unchanged, each with the first ``reason`` that applies."""
+def judged_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The source rows, unchanged, each with the first ``reason`` for which the load drops it, or null."""
     reason = F.coalesce(_row_problem(orders), F.when(~F.col("has_items"), "no_items"))
-    judged = flag_matches(orders, valid_items(items), ["order_id"], "has_items")
-    return require_keys(judged.select(*orders.columns, reason.alias("reason")), ["reason"])
+    flagged = flag_matches(orders, valid_items(items), ["order_id"], "has_items")
+    return flagged.select(*orders.columns, reason.alias("reason"))
 
 
-def item_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The items that the order load drops, unchanged, each with the first ``reason`` that applies."""
+def judged_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The items, unchanged, each with the first ``reason`` for which the load drops it, or null."""
     known = orders.groupBy("order_id").agg(F.bool_or(_row_problem(orders).isNull()).alias("has_valid_row"))
     reason = (
         F.when(F.isnull("order_id"), "missing_order_id")
@@ -32,8 +32,17 @@ def item_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:
         .when(F.isnull("has_valid_row"), "unknown_order")
         .when(~F.col("has_valid_row"), "rejected_order")
     )
-    judged = skew_join(items, known, ["order_id"], "left")
-    return require_keys(judged.select(*items.columns, reason.alias("reason")), ["reason"])
+    return skew_join(items, known, ["order_id"], "left").select(*items.columns, reason.alias("reason"))
+
+
+def order_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The `judged_orders` that the load drops."""
+    return require_keys(judged_orders(orders, items), ["reason"])
+
+
+def item_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The `judged_items` that the load drops."""
+    return require_keys(judged_items(orders, items), ["reason"])
 
 
 def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -108,3 +108,15 @@ def load_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_fact_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per order day, how complete the fact table is."""
     return loads.fact_coverage(*read_tables(spark, sf_dir, "stg_orders", "stg_product", "stg_feedback"))
+
+
+def load_control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, the rows that pass validation and those that fail it for each reason."""
+    records = archived_records(*read_tables(spark, sf_dir, "feedback_files", "feedback_records"))
+    sources = read_tables(spark, sf_dir, "src_orders", "src_order_items", "product_responses")
+    return loads.control_totals(*sources, records)
+
+
+def order_load_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per order month, how many days orders took to reach the warehouse."""
+    return loads.load_lag(read_table(spark, sf_dir, "stg_orders"))

@@ -208,3 +208,25 @@ FROM ({CURRENT_ORDERS})
 JOIN (SELECT order_id, min(part_dt) AS first_load FROM stg_orders GROUP BY order_id) USING (order_id)
 LEFT JOIN ({CURRENT_FEEDBACK}) f USING (order_id, customer_id)
 GROUP BY order_day"""
+
+LOAD_CONTROL_TOTALS = f"""
+WITH counts AS (
+    SELECT 'orders' AS source, reason, count(*) AS n FROM ({ORDER_REJECTS}) GROUP BY reason
+    UNION ALL SELECT 'orders', NULL, count(*) FROM ({VALID_ORDERS}) SEMI JOIN ({VALID_ITEMS}) USING (order_id)
+    UNION ALL SELECT 'order_items', reason, count(*) FROM ({ORDER_ITEM_REJECTS}) GROUP BY reason
+    UNION ALL SELECT 'order_items', NULL, count(*) FROM ({VALID_ITEMS}) SEMI JOIN ({VALID_ORDERS}) USING (order_id)
+    UNION ALL SELECT 'product_calls', reason, count(*) FROM ({JUDGED_RESPONSES}) GROUP BY reason
+    UNION ALL SELECT 'products', reason, count(*) FROM ({CATALOGUE_RECORDS}) GROUP BY reason
+    UNION ALL SELECT 'feedback', reason, count(*) FROM ({PARSED_FEEDBACK}) GROUP BY reason)
+SELECT source, coalesce(reason, 'accepted') AS outcome, n AS row_count, n / sum(n) OVER (PARTITION BY source) AS share
+FROM counts
+WHERE n > 0"""
+
+ORDER_LOAD_LAG = f"""
+WITH lags AS (
+    SELECT date_trunc('month', order_date)::DATE AS order_month, (first_load - order_date::DATE)::INT AS lag_days
+    FROM ({CURRENT_ORDERS})
+    JOIN (SELECT order_id, min(part_dt) AS first_load FROM stg_orders GROUP BY order_id) USING (order_id))
+SELECT DISTINCT *, count(*) OVER (PARTITION BY order_month, lag_days) AS order_count,
+    cume_dist() OVER (PARTITION BY order_month ORDER BY lag_days) AS share_loaded
+FROM lags"""

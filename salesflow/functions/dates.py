@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAINS = ("day", "month")
-SECONDS_PER_DAY = 86_400
 
 # Spark's conversions accept many more shapes than these, so text is matched before it is converted.
 _YEAR = r"(?!0000)\d{4}"
@@ -57,9 +56,9 @@ def to_utc(wall_clock: Column, source_zone: str) -> Column:
     return F.convert_timezone(F.lit(source_zone), F.lit("UTC"), wall_clock)
 
 
-def utc_day(moment: Column) -> Column:
-    """The day in UTC on which a zoned timestamp falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+def utc_clock(moment: Column) -> Column:
+    """The time that a clock in UTC shows at a zoned timestamp."""
+    return time_literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
 
 
 def start_of_hour(wall_clock: Column) -> Column:

@@ -1,7 +1,7 @@
 """Which orders will be cancelled, and how many will be placed."""
 
 from datetime import date, timedelta
-from statistics import median
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,7 @@ def _weekly_rhythm(totals: dict[date, int], start: date) -> tuple[list[float], l
     span = (start - min(totals)).days if totals else 1
     days = [start - timedelta(age) for age in range(1, span + 1)]
     by_weekday = [[totals.get(day, 0) for day in days if day.weekday() == weekday] for weekday in range(7)]
-    usual = [float(median(seen) or sum(seen) / len(seen)) if seen else sum(totals.values()) / span for seen in by_weekday]
+    usual = [float(median(seen) or fmean(seen)) if seen else sum(totals.values()) / span for seen in by_weekday]
     expected = [usual[day.weekday()] for day in days]
     fading = [0.5 ** (age / HALF_LIFE_DAYS) for age in range(span)]
     weights = [

@@ -1,12 +1,18 @@
-"""Staging a source as it is."""
+"""Storing sources as they are."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.operators.conform import warehouse_schema
+from salesflow.functions.dates import utc_clock
+from salesflow.operators.conform import conform_schema, warehouse_schema
+from salesflow.plans.feedback import FEEDBACK_SERIES
 from salesflow.plans.warehouse import Warehouse
+from salesflow.sinks.parquet import replace_table
 from salesflow.sinks.partitioned import PartitionedTable
+from salesflow.sources.csv_files import read_records
+from salesflow.sources.extract import TABLES, table_path
 
 
 def land(source: DataFrame, warehouse: Warehouse, name: str, load_date: date) -> PartitionedTable:
@@ -17,3 +23,21 @@ def land(source: DataFrame, warehouse: Warehouse, name: str, load_date: date) ->
     table = warehouse.table(f"raw/{name}", warehouse_schema(source.schema))
     table.replace_day(source, load_date)
     return table
+
+
+def mirror(source: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Replace the warehouse's copy of the source table ``name``, which the audits read instead of the source."""
+    replace_table(conform_schema(source, TABLES[name]), table_path(warehouse.root, name))
+
+
+def archive_feedback(folder: str, warehouse: Warehouse) -> None:
+    """Mirror the daily feedback files as a listing and their unparsed records."""
+    spark = warehouse.spark
+    files = FEEDBACK_SERIES.present(spark, folder)
+    records = read_records(spark, files).select("row_seq", "filename", "record_text", "header_line")
+    stored = replace_table(records, table_path(warehouse.root, "feedback_records"))
+    listing = spark.read.load([file.path for file in files], "binaryFile").select(
+        F.col("_metadata.file_name").alias("filename"), utc_clock(F.col("modificationTime")).alias("arrived_at")
+    )
+    headers = stored.select("filename", "header_line").distinct()
+    mirror(listing.join(headers, "filename", "left").fillna({"header_line": ""}), warehouse, "feedback_files")

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.plans import fact, history, orders, products
-from salesflow.plans.current import current_products
+from salesflow.plans.current import current_feedback, current_orders, current_products
 from salesflow.plans.landing import land
 from salesflow.plans.refresh import refresh_order_fact
 from salesflow.plans.upserts import merge_products, product_table
@@ -63,6 +63,26 @@ def land_customers(spark: SparkSession, sf_dir: str, load_date: date = DEFAULT_L
     return land(read_table(spark, sf_dir, "src_customers"), Warehouse.scratch(spark), "customers", load_date).read()
 
 
+def order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each order's total as its items add up."""
+    return orders.order_totals(read_table(spark, sf_dir, "src_order_items"))
+
+
+def latest_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staged row that stands for each order."""
+    return current_orders(read_table(spark, sf_dir, "stg_orders"))
+
+
+def latest_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last staged version of each product."""
+    return current_products(read_table(spark, sf_dir, "stg_product"))
+
+
+def latest_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The newest staged feedback per order and customer."""
+    return current_feedback(read_table(spark, sf_dir, "stg_feedback"))
+
+
 def order_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored order fact table."""
     target = Warehouse.scratch(spark).path("facts/orders")

@@ -10,6 +10,7 @@ from salesflow import schemas
 from salesflow.sinks.parquet import replace_partition
 from salesflow.sinks.partitioned import DAY, PartitionedTable
 from salesflow.sinks.watermarks import Watermarks
+from salesflow.sources.extract import table_path
 from salesflow.storage import scratch_folder
 
 
@@ -19,10 +20,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.orders = self.table("staging/orders", schemas.STAGED_ORDERS)
-        self.products = self.table("staging/products", schemas.STAGED_PRODUCTS)
-        self.feedback = self.table("staging/feedback", schemas.STAGED_FEEDBACK)
-        self.watermarks = Watermarks(spark, self.path("load_state"))
+        self.orders = PartitionedTable(spark, table_path(self.root, "stg_orders"), schemas.STAGED_ORDERS)
+        self.products = PartitionedTable(spark, table_path(self.root, "stg_product"), schemas.STAGED_PRODUCTS)
+        self.feedback = PartitionedTable(spark, table_path(self.root, "stg_feedback"), schemas.STAGED_FEEDBACK)
+        self.responses = PartitionedTable(spark, table_path(self.root, "product_responses"), schemas.RESPONSES)
+        self.watermarks = Watermarks(spark, table_path(self.root, "load_state"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -37,6 +39,10 @@ class Warehouse:
         """A table partitioned by day."""
         return PartitionedTable(self.spark, self.path(name), schema)
 
+    def staged(self) -> list[DataFrame]:
+        """All staged orders, products and feedback."""
+        return [table.read() for table in (self.orders, self.products, self.feedback)]
+
     def quarantine(self, name: str, rejects: DataFrame, load_date: date | None = None) -> DataFrame:
         """Store ``rejects`` in ``rejects/<name>``, replacing their days so that a rerun logs nothing twice.
 

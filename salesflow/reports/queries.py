@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.plans.warehouse import Warehouse
-from salesflow.reports import baskets, customers, sales, satisfaction, sketches
+from salesflow.reports import baskets, customers, payments, sales, satisfaction, sketches
 from salesflow.sources.extract import read_table, read_tables
 
 
@@ -32,6 +32,11 @@ def order_status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.status_transitions(read_table(spark, sf_dir, "stg_orders"))
 
 
+def payment_method_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly attempts, failures, takings and refunds by payment method."""
+    return payments.payment_methods(read_table(spark, sf_dir, "src_payments"))
+
+
 def customer_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's recency, frequency and revenue scores."""
     return customers.customer_value(read_table(spark, sf_dir, "stg_orders"))

@@ -55,6 +55,16 @@ FROM moves
 WHERE from_status <> to_status
 GROUP BY ALL"""
 
+PAYMENT_METHOD_SUMMARY = """
+SELECT paid_month, pay_method, count(*) FILTER (status IN ('captured', 'failed')) AS attempts,
+    count(*) FILTER (status = 'failed') AS failures, coalesce(sum(amount) FILTER (status = 'captured'), 0) AS captured,
+    coalesce(sum(amount) FILTER (status = 'refunded'), 0) AS refunded, failures / nullif(attempts, 0) AS failure_rate
+FROM (
+    SELECT date_trunc('month', paid_at)::DATE AS paid_month, amount, lower(trim(status, ' ')) AS status,
+        coalesce(nullif(lower(trim(pay_method, ' ')), ''), 'unknown') AS pay_method
+    FROM src_payments)
+GROUP BY paid_month, pay_method"""
+
 CUSTOMER_TOTALS = f"""
 SELECT customer_id, max(order_date)::DATE AS last_order_day, count(*) AS order_count,
     coalesce(sum(total_amount), 0) AS revenue

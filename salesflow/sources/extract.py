@@ -1,10 +1,15 @@
-"""An extract: a folder with a Parquet copy of each source and staging table, named ``<table>.parquet``."""
+"""An extract: a folder with a Parquet copy of each source and staging table, named ``<table>.parquet``.
+
+A table may be one file or a partitioned folder. A warehouse names its tables in the same way, so whatever reads
+an extract also reads a warehouse.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schemas
+from salesflow.operators.conform import as_struct_type
 
 # The load date of the queries over an extract, unless the caller gives another.
 DEFAULT_LOAD_DATE = date(2025, 2, 17)
@@ -24,9 +29,16 @@ TABLES = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an extract keeps the table ``name``."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared schema. Fails at once if the table is not there."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of one table. Fails at once if the table is not there."""
+    schema = as_struct_type(TABLES[name])
+    rows = spark.read.schema(schema).parquet(table_path(folder, name))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

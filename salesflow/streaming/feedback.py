@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.functions.dates import utc_day
+from salesflow.functions.dates import utc_clock
 from salesflow.operators.conform import as_struct_type
 from salesflow.operators.rows import require_keys
 from salesflow.plans.feedback import (
@@ -43,7 +43,7 @@ class StagedFeedbackFiles:
 
     def store(self, files: DataFrame, batch_id: int) -> None:
         """Stage the files of one micro-batch."""
-        rows = feedback_per_file(_records_of(files), utc_day(F.col("modified_at")))
+        rows = feedback_per_file(_records_of(files), utc_clock(F.col("modified_at")).cast("date"))
         replace_partitions(rows.hint("rebalance", "filename"), self.path, "part_dt", "filename")
 
     def read(self) -> DataFrame:

@@ -12,8 +12,15 @@ from salesflow.reports import queries as report_queries
 from salesflow.reports import sql as report_sql
 from tests.support import assert_matches_sql
 
+# A statement has its query's name in upper case, except for these.
+SQL_NAMES = {
+    "latest_order": "CURRENT_ORDERS",
+    "latest_product": "CURRENT_PRODUCTS",
+    "latest_feedback": "CURRENT_FEEDBACK",
+}
+
 EXACT_QUERIES = [
-    pytest.param(query, getattr(sql, name.upper()), id=name)
+    pytest.param(query, getattr(sql, SQL_NAMES.get(name, name.upper())), id=name)
     for queries, sql in [(plan_queries, plan_sql), (audit_queries, audit_sql), (report_queries, report_sql)]
     for name, query in inspect.getmembers(queries, inspect.isfunction)
     if query.__module__ == queries.__name__ and not name.startswith("approx_")
