@@ -48,7 +48,7 @@ ITEMS = [
 ]
 
 CUSTOMERS = [
-    (10, "A. Test", "a@example.invalid", "555-0100", "North", 2**31 - 1, 0.1, True, "2020-01-01", "2025-03-09 02:30:00"),
+    (10, "Test", "a@example.invalid", "555-0100", "North", 2**31 - 1, 0.1, True, "2020-01-01", "2025-03-09 02:30:00"),
     (11, "", " A@EXAMPLE.invalid ", None, "", -1, 0.25, False, None, None),
     (12, None, "b@example.invalid", "(555) 0100", None, None, None, None, None, None),
     (13, "Zoë 测试", "", "none", "north", 0, 0.0, True, "2024-02-29", "2025-01-01 00:00:00.000001"),
@@ -143,7 +143,10 @@ _CONTENTS = {
         f'101,11,"{"long, " * 4000}end",2,2025-02-11',
     ],
     "feedback_2025_02_18.csv": ["6,14,from the future,3,2025-02-18"],
-    "feedback_2024_12_28.csv": ["100,10,same day as the stored row,3,2024-12-28", "103,12,older than the stored row,3,"],
+    "feedback_2024_12_28.csv": [
+        "100,10,same day as the stored row,3,2024-12-28",
+        "103,12,older than the stored row,3,",
+    ],
     "feedback_2025_02_30.csv": ["6,14,no such day,3,2025-02-11"],
     "feedback_2025_2_13.csv": ["6,14,stray name,3,2025-02-11"],
     "feedback_2025_02_14.csv": ["6,14,not in the listing,3,2025-02-11"],

@@ -27,6 +27,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def inbox(tmp_path_factory):
+    """An empty feedback folder."""
+    return str(tmp_path_factory.mktemp("inbox"))
+
+
 @pytest.fixture(scope="session")
 def shop_extract():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

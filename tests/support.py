@@ -1,27 +1,33 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesflow.schemas import FEEDBACK_CSV_COLUMNS
 from salesflow.sources.extract import TABLES
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """A table from tuples in which dates, times and money may be written as text."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [{field.name: _typed(value, field.type) for field, value in zip(fields, row, strict=True)} for row in rows]
+    records = [
+        {field.name: _typed(value, field.type) for field, value in zip(fields, row, strict=True)} for row in rows
+    ]
     return pa.Table.from_pylist(records, fields)
 
 
@@ -37,6 +43,40 @@ def write_extract(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
+def write_feedback(folder: str, day: str, *records: str, arrived: str | None = None) -> None:
+    """Write the feedback file of ``day``, optionally as having arrived at a time in UTC."""
+    file = Path(folder, f"feedback_{day.replace('-', '_')}.csv")
+    file.write_text("\n".join([",".join(FEEDBACK_CSV_COLUMNS), *records, ""]))
+    if arrived:
+        moment = datetime.fromisoformat(arrived).replace(tzinfo=UTC).timestamp()
+        os.utime(file, (moment, moment))
+
+
+def data_files(folder: str, partitions: str = "*") -> set[Path]:
+    """The Parquet files in a table's matching partitions. Every write names its files anew."""
+    return set(Path(folder).glob(f"{partitions}/**/*.parquet"))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """``rows``, such that the task that computes ``column`` fails."""
+    return rows.withColumn(column, F.when(F.rand() < 0, F.col(column)).otherwise(F.raise_error("made to fail")))
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool] = lambda *arguments: True) -> Iterator[None]:
+    """Stop the block at its first matching call of a method, as if the process had died there."""
+    original = getattr(owner, method)
+
+    def stop_or_proceed(*arguments):
+        if when(*arguments):
+            raise InterruptedError
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, method, stop_or_proceed)
+        yield
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order and with dates, times and money as text."""
     chosen = result.select(*columns) if columns else result
@@ -54,7 +94,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns, types and rows, in any order; floats agree to about nine digits."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = _counted(actual), _counted(expected)
     assert got == wanted, f"surplus {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
 
@@ -74,8 +114,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def executed_plan(result: DataFrame) -> str:
     """Run ``result`` and return the plan that adaptive execution settled on."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result.collect()
+        return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def _typed(value: object, data_type: pa.DataType) -> object:

@@ -21,7 +21,8 @@ from tests.support import assert_matches_sql, frame, rows_of, run_sql
 
 CUTOFF = queries.DEFAULT_CUTOFF
 PURCHASES = f"SELECT DISTINCT customer_id, product_id, order_date < '{CUTOFF}' AS is_past FROM ({CURRENT_LINES})"
-DEMAND = f"SELECT category, order_date::DATE AS day, count(DISTINCT order_id) AS n FROM ({CATEGORIZED_LINES}) GROUP BY ALL"
+DEMAND = f"""
+SELECT category, order_date::DATE AS day, count(DISTINCT order_id) AS n FROM ({CATEGORIZED_LINES}) GROUP BY ALL"""
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -56,7 +57,8 @@ def propensity_auc(spark, folder):
 
 
 def forecast_error_ratio(spark, folder):
-    means = f"SELECT category, sum(n) / 91 AS mean FROM ({DEMAND}) WHERE DATE '2024-12-18' - day BETWEEN 1 AND 91 GROUP BY 1"
+    means = f"""SELECT category, sum(n) / 91 AS mean FROM ({DEMAND})
+        WHERE DATE '2024-12-18' - day BETWEEN 1 AND 91 GROUP BY category"""
     days = queries.category_demand_forecast(spark, folder).toPandas().merge(run_sql(means, folder).to_pandas())
     return (days.actual_orders - days.forecast_orders).abs().sum() / (days.actual_orders - days["mean"]).abs().sum()
 
@@ -182,14 +184,15 @@ class TestNoLeaks:
                 "feedback_text": F.translate("feedback_text", "aeiou", "AEIOU"),
             }
         )
-        keys = ["order_id", "part_dt"]
-        assert_same_scores(estimate_ratings(staged, CUTOFF), estimate_ratings(altered, CUTOFF), keys, "predicted_rating")
+        estimates = [estimate_ratings(rows, CUTOFF) for rows in (staged, altered)]
+        assert_same_scores(*estimates, ["order_id", "part_dt"], "predicted_rating")
 
     def test_held_out_categories(self, spark, shop_extract):
         staged = read_table(spark, shop_extract, "stg_product")
         is_held_out = (F.col("product_id") % 5 == 0) & (F.trim("category") != "")
         altered = staged.withColumn("category", F.when(is_held_out, "other").otherwise(F.col("category")))
-        assert_same_scores(suggest_categories(staged), suggest_categories(altered), ["product_id"], "predicted_category")
+        suggestions = [suggest_categories(rows) for rows in (staged, altered)]
+        assert_same_scores(*suggestions, ["product_id"], "predicted_category")
 
     def test_later_statuses(self, spark, shop_extract):
         staged = read_table(spark, shop_extract, "stg_orders")
@@ -224,8 +227,8 @@ def test_recommendations_come_from_the_same_taste_and_reach_the_end_of_the_catal
     tastes = [(customer, 10 * (customer % 2) + n) for customer in range(16) for n in range(4) if n != customer // 2 % 4]
     has_nearly_all = [(99, product) for product in [*range(4), *range(10, 14), *range(100, 130)]]
     purchases = [*tastes, *has_nearly_all, (98, 500)]
-    staged = frame(spark, schemas.ORDER_HISTORY, [order_line(n, *pair, "2024-11-01") for n, pair in enumerate(purchases)])
-    picks = rows_of(recommend_products(staged, CUTOFF))
+    lines = [order_line(n, *pair, "2024-11-01") for n, pair in enumerate(purchases)]
+    picks = rows_of(recommend_products(frame(spark, schemas.ORDER_HISTORY, lines), CUTOFF))
     assert [pick for pick in picks if pick[0] < 16 and pick[1] == 1] == [
         (customer, 1, 10 * (customer % 2) + customer // 2 % 4) for customer in range(16)
     ]
@@ -235,8 +238,12 @@ def test_recommendations_come_from_the_same_taste_and_reach_the_end_of_the_catal
 def test_themes_separate_two_vocabularies(spark):
     vocabularies = {1.0: "courier parcel late delivery van doorstep", 5.0: "fabric colour fit seams soft stitching"}
     random = np.random.default_rng(0)
-    texts = [(" ".join(random.choice(words.split(), 4)), rating) for rating, words in vocabularies.items() for _ in range(200)]
-    rows = [(n, n, text, rating, None, "feedback_2024_11_01.csv", "2024-11-01") for n, (text, rating) in enumerate(texts)]
+    rated = [
+        (" ".join(random.choice(words.split(), 4)), rating)
+        for rating, words in vocabularies.items()
+        for _ in range(200)
+    ]
+    rows = [(n, n, *feedback, None, "feedback_2024_11_01.csv", "2024-11-01") for n, feedback in enumerate(rated)]
     themes = feedback_themes(frame(spark, schemas.STAGED_FEEDBACK, rows), themes=2, words_per_theme=6).collect()
     assert {row.mean_rating: (row.feedback_count, set(row.top_words.split(", "))) for row in themes} == {
         rating: (200, set(words.split())) for rating, words in vocabularies.items()

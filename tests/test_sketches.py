@@ -23,7 +23,8 @@ def many_lines(spark, count, product_id):
 
 def test_distinct_buyers(spark, extract):
     periods = "unnest([strftime(order_date, '%Y-%m-%d'), strftime(order_date, '%Y-%m'), 'all'])"
-    counts = f"SELECT period, count(DISTINCT customer_id) FROM (SELECT *, {periods} AS period FROM stg_orders) GROUP BY 1"
+    dated = f"SELECT *, {periods} AS period FROM stg_orders"
+    counts = f"SELECT period, count(DISTINCT customer_id) FROM ({dated}) GROUP BY period"
     exact = dict(zip(*run_sql(counts, extract).to_pydict().values()))
     estimates = dict(rows_of(queries.approx_distinct_buyers(spark, extract)))
     assert estimates.keys() == exact.keys()
