@@ -28,13 +28,3 @@ def json_kind(value: Column) -> Column:
         .when(sql_type.startswith("DECIMAL") | (sql_type == "DOUBLE"), "float")
         .otherwise(F.lower(F.substring_index(sql_type, "<", 1)))
     )
-
-
-def as_object(value: Column) -> Column:
-    """The fields of a JSON object by name; null for any other value."""
-    return value.try_cast("map<string,variant>")
-
-
-def as_array(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")

@@ -21,6 +21,10 @@ from salesflow.storage import materialize
 VOCABULARY_SIZE = 2**16
 MIN_TEXTS_PER_WORD = 3
 
+# Themes are learned in steps that add up to one pass over many texts, or to several passes over few.
+LEARNING_STEPS = 20
+MIN_TEXTS_PER_STEP = 5000
+
 
 def estimate_ratings(staged_feedback: DataFrame, cutoff: date) -> DataFrame:
     """A ``predicted_rating`` from the text alone, for feedback that has no valid rating.
@@ -59,8 +63,9 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
     if not vocabulary:
         return empty_frame(texts.sparkSession, "theme int, top_words string, feedback_count bigint, mean_rating double")
     counted = counter.transform(texts)
-    # Every step learns from a random share of the texts, and the steps together cover them several times.
-    model = LDA(k=themes, seed=1, maxIter=20, subsamplingRate=0.2, learningOffset=2.0).fit(counted)
+    share_per_step = min(1.0, max(1 / LEARNING_STEPS, MIN_TEXTS_PER_STEP / text_count))
+    lda = LDA(k=themes, seed=1, maxIter=LEARNING_STEPS, subsamplingRate=share_per_step, learningOffset=2.0)
+    model = lda.fit(counted)
     typical = sorted(model.describeTopics(words_per_theme).collect())
     top_words = [", ".join(vocabulary[index] for index in theme.termIndices) for theme in typical]
     return (

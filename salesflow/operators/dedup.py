@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import skew_join
+from salesflow.storage import materialize
+
+HOT_KEY_ROWS = 20_000
+SAMPLE_SHARE = 0.001
 
 
 def lowest(*columns: str) -> list[Column]:
@@ -33,11 +37,28 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return top_per_key(frame, keys, order, 1, "_position").drop("_position")
 
 
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that seem to have ``HOT_KEY_ROWS`` rows or more. It is an estimate, fit only for choosing a plan."""
+    counts = frame.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    return counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).drop("count")
+
+
 def newest_rows(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows that have their key's greatest ``version``. Keys and versions must not be null.
 
-    ``rank() = 1`` would send every tied row of a hot key through one task. Here the newest version
-    is found first and its rows are picked by a join that can be split.
+    A window finds them in one shuffle, but would send all tied rows of a hot key through one task. So the key
+    columns are scanned for hot keys at once. Those keys' newest versions go to a small table, and their rows
+    are picked by a join to it, where they lie.
     """
-    newest = first_per_key(frame.select(*keys, *version), keys, latest(*version))
-    return skew_join(frame, newest, [*keys, *version], "left_semi")
+    hot = hot_keys(frame, keys)
+    if hot.isEmpty():
+        return _tied_for_first(frame, keys, latest(*version))
+    hot_versions = skew_join(frame.select(*keys, *version), materialize(hot), keys, "left_semi")
+    newest = materialize(first_per_key(hot_versions.distinct(), keys, latest(*version)))
+    ordinary = _tied_for_first(skew_join(frame, newest, keys, "left_anti"), keys, latest(*version))
+    return ordinary.unionByName(skew_join(frame, newest, [*keys, *version], "left_semi"))
+
+
+def _tied_for_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    position = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")

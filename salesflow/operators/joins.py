@@ -17,7 +17,7 @@ def skew_join(
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and nothing later
     relies on the join's partitioning. That fails in the commonest case, where ``right`` has just
-    been grouped by the join key. Joining on a private hash of the keys as well rules out the reuse
+    been grouped by the join key. Joining on a private tag made from the keys rules out the reuse
     of a partitioning on either end, at the price of one more shuffle of the reduced side. Spark
     still broadcasts a side whose measured size is under its threshold.
 
@@ -26,17 +26,21 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split")
-    for key in keys:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise TypeError(f"join key {key} has a different type on each side")
-    key_hash = F.xxhash64(*keys)
-    on_right = {name: f"_right_{name}" for name in (*keys, "_key_hash")}
-    same_keys = F.expr(" AND ".join(f"{quoted(name)} = {quoted(other)}" for name, other in on_right.items()))
-    tagged_right = right.withColumn("_key_hash", key_hash).withColumnsRenamed(on_right)
+    key_types = [left.schema[key].dataType.simpleString() for key in keys]
+    if key_types != [right.schema[key].dataType.simpleString() for key in keys]:
+        raise TypeError(f"the join keys {', '.join(keys)} have different types on each side")
+    if key_types == ["bigint"]:
+        # The tag stands for the id, so there is still one integer key, which Spark sorts and looks up fastest.
+        tag, compared = F.bitwise_not(keys[0]), ["_tag"]
+    else:
+        tag, compared = F.xxhash64(*keys), [*keys, "_tag"]
+    on_right = {name: f"_right_{name}" for name in (*keys, "_tag")}
+    same_keys = F.expr(" AND ".join(f"{quoted(name)} = {quoted(on_right[name])}" for name in compared))
+    tagged_right = right.withColumn("_tag", tag).withColumnsRenamed(on_right)
     return (
-        left.withColumn("_key_hash", key_hash)
+        left.withColumn("_tag", tag)
         .join(tagged_right, same_keys if condition is None else same_keys & condition, how)
-        .drop("_key_hash", *on_right.values())
+        .drop("_tag", *on_right.values())
     )
 
 

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class StoredFile(NamedTuple):
     """A file in a folder listing."""
@@ -19,7 +21,7 @@ class StoredFile(NamedTuple):
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesflow.session import settings
 from salesflow.sinks.keyed import KeyedTable
 from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.sources.responses import with_failure_reason
@@ -15,6 +16,9 @@ WINDOW = "15 minutes"
 # An alert is raised when more than one call in this many fails.
 TOLERATED_ONE_IN = 5
 
+# A stream keeps one state store per shuffle partition, and a few are plenty for one row per quarter hour.
+STATE_PARTITIONS = 4
+
 
 def call_health(responses: DataFrame) -> DataFrame:
     """Calls and failures per quarter hour, and whether they warrant an ``alert``; for a batch or a stream."""
@@ -53,7 +57,8 @@ class ServiceAlerts:
 
     def follow(self, responses: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep both tables up to date from a stream of the call log."""
-        return start(call_health(responses), self.store, progress, mode="update")
+        with settings(responses.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return start(call_health(responses), self.store, progress, mode="update")
 
     def store(self, windows: DataFrame, batch_id: int) -> None:
         """Store the new totals of the quarter hours that one micro-batch changed."""

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesflow.schemas import FEEDBACK_CSV_COLUMNS
+from salesflow.session import settings
 from salesflow.sources.extract import TABLES
 
 
@@ -99,19 +100,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert got == wanted, f"surplus {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that hold for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """Run ``result`` and return the plan that adaptive execution settled on."""
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import dates, numbers, text, variants
 from salesflow.schemas import MONEY
-from tests.support import frame, rows_of, settings
+from salesflow.session import settings
+from tests.support import frame, rows_of
 
 
 def assert_maps(spark, function, cases, sql_type="string"):

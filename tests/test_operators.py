@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.components import connected_components
 from salesflow.operators.conform import conform_schema
-from salesflow.operators.dedup import first_per_key, latest, lowest, newest_rows
+from salesflow.operators.dedup import HOT_KEY_ROWS, first_per_key, hot_keys, latest, lowest, newest_rows
 from salesflow.operators.itemsets import frequent_pairs, frequent_sets
 from salesflow.operators.joins import as_of_join, flag_matches, skew_join
 from salesflow.operators.profile import profile_columns
 from salesflow.operators.ranking import quantile_scores, rank_rows
 from salesflow.operators.rows import drop_invalid_dates, union_batches
-from tests.support import frame, rows_of, settings
+from salesflow.session import settings
+from tests.support import frame, rows_of
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -62,6 +63,13 @@ def test_choosing_rows_per_key(spark):
     assert rows_of(newest_rows(table.dropna(subset="k"), ["k"], ["version"])) == [(1, 2, 9), (1, 2, 9), (1, 2, None)]
 
 
+def test_newest_rows_of_hot_and_ordinary_keys(spark):
+    size = 6 * HOT_KEY_ROWS
+    table = spark.range(size, numPartitions=4).selectExpr("if(id % 2 = 0, -1, id div 10) AS k", "id % 3 AS v", "id")
+    assert rows_of(hot_keys(table, ["k"])) == [(-1,)]
+    assert rows_of(newest_rows(table, ["k"], ["v"]), "id") == [(n,) for n in range(2, size, 3)]
+
+
 def test_connected_components_follow_long_chains(spark):
     nodes = Random(2).sample(range(-500, 500), 260)
     chain, star, pair = nodes[:200], nodes[200:258], nodes[258:]

@@ -12,11 +12,12 @@ from salesflow.operators.joins import skew_join
 from salesflow.plans import fact, feedback, history, orders, products
 from salesflow.plans.current import current_lines, current_orders
 from salesflow.reports import customers, sales, satisfaction, sketches
+from salesflow.session import settings
 from salesflow.sources.csv_files import read_records
 from salesflow.sources.extract import read_table, read_tables
 from salesflow.sources.incremental import incremental_scan
 from salesflow.storage import list_files
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of
 
 ROWS = 150_000
 
