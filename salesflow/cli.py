@@ -25,6 +25,7 @@ JOBS = (
     jobs.merge_products,
     jobs.backfill_feedback,
     jobs.compact_orders,
+    jobs.publish,
     jobs.mirror_sources,
     jobs.quarantine,
     jobs.check_volumes,
@@ -58,6 +59,7 @@ OPTIONS = {
     "allow_empty": {"action": "store_true", "help": "succeed even if none of the due files is there"},
     "only_ordered": {"action": "store_true", "help": "quarantine products that occur in no order item"},
     "source_zone": {"help": "standardize the fact, converting order times from this zone to UTC"},
+    "database": {"help": "the metastore's database for the tables (default: %(default)s)"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of ending when caught up"},
     "max_bytes_per_batch": {"type": int, "help": "work through a backlog in micro-batches of about this size"},
     "show": {"type": int, "metavar": "ROWS", "help": "also print this many rows"},

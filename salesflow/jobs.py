@@ -158,6 +158,13 @@ def compact_orders(warehouse: Warehouse, load_date: date) -> None:
     replace_table(history.compact_orders(warehouse.orders.read(), target), warehouse.path("audits/compaction"))
 
 
+def publish(warehouse: Warehouse, database: str = "default") -> None:
+    """Register the staging tables and their new partitions in the metastore as orders, product and feedback."""
+    tables = {"orders": warehouse.orders, "product": warehouse.products, "feedback": warehouse.feedback}
+    for name, table in tables.items():
+        table.publish(f"{database}.{name}")
+
+
 def mirror_sources(warehouse: Warehouse, feedback_folder: str, extract: str | None = None) -> None:
     """Copy the database and the feedback folder into the warehouse, for the audits to read."""
     for table in extraction.DATABASE_TABLES:

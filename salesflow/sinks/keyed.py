@@ -21,11 +21,6 @@ def id_ranges(column: str, width: int = IDS_PER_SHARD) -> Column:
     return F.floor(F.col(column) / width)
 
 
-def incoming_first() -> Column:
-    """The place in a `KeyedTable.merge` order at which an incoming row beats a stored one."""
-    return F.desc("_incoming")
-
-
 class KeyedTable:
     """A table partitioned into shards, of which a change rewrites only those that it touches.
 
@@ -72,15 +67,21 @@ class KeyedTable:
     def merge(self, incoming: DataFrame, order: Sequence[Column]) -> set[int]:
         """Keep, per key, the first in ``order`` of the stored and incoming rows; return the shards touched.
 
-        Merging the same rows again changes nothing. ``incoming`` is evaluated twice.
+        Merging the same rows again changes nothing. ``incoming`` is evaluated twice, unless the table is empty.
         """
+        if not self.shards():
+            self._merge_into(set(), incoming, order)
+            return self.shards()
         shards = self.shards_of(incoming)
         if shards:
-            stored = self.read(shards).withColumn("_incoming", F.lit(False))
-            rows = stored.unionByName(incoming.select(*self.schema.names, F.lit(True).alias("_incoming")))
-            self.replace_shards(first_per_key(rows, self.keys, order).drop("_incoming"))
+            self._merge_into(shards, incoming, order)
         return shards
 
     def upsert(self, incoming: DataFrame) -> set[int]:
         """Insert the rows of ``incoming``, one per key, or put them in place of the stored ones."""
-        return self.merge(incoming, [incoming_first()])
+        return self.merge(incoming, [F.desc("_incoming")])
+
+    def _merge_into(self, shards: set[int], incoming: DataFrame, order: Sequence[Column]) -> None:
+        stored = self.read(shards).withColumn("_incoming", F.lit(False))
+        rows = stored.unionByName(incoming.select(*self.schema.names, F.lit(True).alias("_incoming")))
+        self.replace_shards(first_per_key(rows, self.keys, order).drop("_incoming"))

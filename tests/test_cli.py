@@ -97,6 +97,12 @@ def test_audits_read_what_the_loads_wrote(shop):
     assert states == [("late", 2), ("missing", 0), ("on_time", 0)]
 
 
+def test_published_tables_answer_sql(spark, shop):
+    shop.run("publish")
+    joined = "orders JOIN product USING (product_id) JOIN feedback USING (order_id, customer_id)"
+    assert spark.sql(f"SELECT order_id, name, rating FROM {joined}").collect() == [(1, "Item 1", 5.0)]
+
+
 def test_quarantining_twice_logs_nothing_twice(shop):
     for _ in range(2):
         shop.run("quarantine --load-date 2025-02-17")
