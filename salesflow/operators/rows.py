@@ -17,15 +17,24 @@ def require_keys(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def is_text(frame: DataFrame, column: str) -> bool:
+    """Whether the source gives ``column`` as text instead of in a type of its own."""
+    return isinstance(frame.schema[column].dataType, StringType)
+
+
 def wall_clock_time(frame: DataFrame, column: str) -> Column:
     """``column`` as a time without zone: parsed if the source gives text, passed through if typed."""
-    is_text = isinstance(frame.schema[column].dataType, StringType)
-    return parse_timestamp(F.col(column)) if is_text else strip_timezone(F.col(column))
+    return parse_timestamp(F.col(column)) if is_text(frame, column) else strip_timezone(F.col(column))
 
 
 def drop_invalid_dates(frame: DataFrame, column: str) -> DataFrame:
-    """Turn ``column`` into a wall-clock time and drop the rows where it is not one."""
-    return require_keys(frame.withColumn(column, wall_clock_time(frame, column)), [column])
+    """Turn ``column`` into a wall-clock time and drop the rows where it is not one.
+
+    Text is parsed once however many filters follow, whereas filters on a typed time still reach the source.
+    """
+    time = wall_clock_time(frame, column)
+    timed = with_column_once(frame, column, time) if is_text(frame, column) else frame.withColumn(column, time)
+    return require_keys(timed, [column])
 
 
 def flag_constant(frame: DataFrame, name: str, value: bool = True) -> DataFrame:

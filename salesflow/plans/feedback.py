@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import on_all_cores
 from salesflow.functions.dates import normalize_date
 from salesflow.functions.numbers import null_outside_range, parse_id, parse_number
 from salesflow.functions.quoting import header_names
@@ -40,7 +41,7 @@ def folder_records(spark: SparkSession, folder: str) -> DataFrame:
 def archived_records(files: DataFrame, records: DataFrame) -> DataFrame:
     """The raw records of the daily files, from an archive of the folder's listing and contents."""
     headers = daily_files_only(files).withColumn("header", header_names(F.col("header_line")))
-    filled = records.where(F.col("record_text") != "")
+    filled = on_all_cores(records.where(F.col("record_text") != ""))
     return skew_join(filled, headers.select("filename", "file_date", "header"), ["filename"])
 
 

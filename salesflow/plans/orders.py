@@ -5,13 +5,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from salesflow import schemas
 from salesflow.functions.numbers import line_total, money_sum
 from salesflow.functions.text import standardize_status
 from salesflow.operators.joins import skew_join
-from salesflow.operators.rows import drop_invalid_dates, keep_valid, require_keys, stamp_event_date, wall_clock_time
+from salesflow.operators.rows import (
+    drop_invalid_dates,
+    is_text,
+    keep_valid,
+    require_keys,
+    stamp_event_date,
+    wall_clock_time,
+)
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.partitioned import PartitionedTable
 from salesflow.sinks.watermarks import parse_time_strict
@@ -71,7 +77,7 @@ def orders_after(orders: DataFrame, watermark: date | None, overlap_days: int =
     A typed order time is filtered in the source. Text with optional padding sorts by date only as far
     as the year, so that much of the filter is pushed down and the rest follows the parsing.
     """
-    if watermark is not None and isinstance(orders.schema["order_date"].dataType, StringType):
+    if watermark is not None and is_text(orders, "order_date"):
         orders = orders.where(F.col("order_date") >= f"{(watermark - timedelta(overlap_days)).year:04d}")
     return incremental_scan(valid_orders(orders), "order_date", watermark, overlap_days)
 

@@ -84,7 +84,8 @@ def refresh_order_fact(
 
     Only those loads' partitions are read. The first refresh builds the table. ``through`` is the last load
     date to merge, by default the newest staged. Progress is recorded last, and for each staging table on its
-    own, so one table's load may finish later than another's.
+    own, so one table's load may finish later than another's. A load dated today may yet be run again with more
+    rows, so it is merged but stays due until the day is over.
     """
     staged = dict(zip(MERGED_LOADS, (staged_orders, staged_products, staged_feedback)))
     due = {}
@@ -92,9 +93,9 @@ def refresh_order_fact(
         loads = incremental_scan(table, "part_dt", warehouse.watermarks.before(name, date.max))
         due[name] = loads if through is None else loads.where(F.col("part_dt") <= through)
 
-    fact, now = LiveFact(warehouse.spark, warehouse.path("facts/refreshed")), F.lit(datetime.now(UTC))
-    fact.merge(*due.values(), stamp=now)
-    run_together(warehouse.spark, *[partial(_record_merged, warehouse, name, loads) for name, loads in due.items()])
+    fact, now = LiveFact(warehouse.spark, warehouse.path("facts/refreshed")), datetime.now(UTC)
+    fact.merge(*due.values(), stamp=F.lit(now))
+    run_together(warehouse.spark, *[partial(_record_merged, warehouse, name, due[name], now.date()) for name in due])
 
     change_type = F.when(F.col("last_change.made_at") == now, F.col("last_change.type")).otherwise("unchanged")
     return fact.facts.read().select(*FACT_COLUMNS, change_type.alias("change_type"))
@@ -109,6 +110,6 @@ def _stamped(rows: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
     return compared.select(*rows.columns, F.coalesce(noted, "last_change").alias("last_change"))
 
 
-def _record_merged(warehouse: Warehouse, name: str, loads: DataFrame) -> None:
-    if last_load := high_watermark(loads, "part_dt"):
+def _record_merged(warehouse: Warehouse, name: str, loads: DataFrame, today: date) -> None:
+    if last_load := high_watermark(loads.where(F.col("part_dt") != today), "part_dt"):
         warehouse.watermarks.commit(name, last_load, last_load)

@@ -15,6 +15,9 @@ SHARD = "shard"
 MAX_SHARDS = 4096
 IDS_PER_SHARD = 2**24
 
+# Most changes touch a single shard, which is written in pieces so that several tasks share the work.
+PIECES_PER_SHARD = 16
+
 
 def id_ranges(column: str, width: int = IDS_PER_SHARD) -> Column:
     """Shard by runs of consecutive ids. Changes gather on recent ids, so they touch few shards."""
@@ -61,13 +64,15 @@ class KeyedTable:
 
     def replace_shards(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of the shards they belong to."""
-        sharded = conform_schema(rows, self.schema).withColumn(SHARD, self.shard)
-        replace_partitions(sharded.hint("rebalance", SHARD), self.path, SHARD)
+        piece = F.pmod(F.xxhash64(*self.keys), PIECES_PER_SHARD)
+        sharded = conform_schema(rows, self.schema).withColumns({SHARD: self.shard, "_piece": piece})
+        replace_partitions(sharded.hint("rebalance", SHARD, "_piece").drop("_piece"), self.path, SHARD)
 
     def merge(self, incoming: DataFrame, order: Sequence[Column]) -> set[int]:
         """Keep, per key, the first in ``order`` of the stored and incoming rows; return the shards touched.
 
-        Merging the same rows again changes nothing. ``incoming`` is evaluated twice, unless the table is empty.
+        An incoming row wins a tie. Merging the same rows again changes nothing. ``incoming`` is evaluated twice,
+        unless the table is empty.
         """
         if not self.shards():
             self._merge_into(set(), incoming, order)
@@ -79,9 +84,9 @@ class KeyedTable:
 
     def upsert(self, incoming: DataFrame) -> set[int]:
         """Insert the rows of ``incoming``, one per key, or put them in place of the stored ones."""
-        return self.merge(incoming, [F.desc("_incoming")])
+        return self.merge(incoming, order=[])
 
     def _merge_into(self, shards: set[int], incoming: DataFrame, order: Sequence[Column]) -> None:
         stored = self.read(shards).withColumn("_incoming", F.lit(False))
         rows = stored.unionByName(incoming.select(*self.schema.names, F.lit(True).alias("_incoming")))
-        self.replace_shards(first_per_key(rows, self.keys, order).drop("_incoming"))
+        self.replace_shards(first_per_key(rows, self.keys, [*order, F.desc("_incoming")]).drop("_incoming"))

@@ -59,7 +59,7 @@ class PartitionedTable:
     def append(self, batch: DataFrame) -> None:
         """Add ``batch`` and remove nothing, so that loading it again adds its rows again."""
         self.create()
-        rows = self._laid_out(batch).hint("rebalance", self.partition_column)
+        rows = self._laid_out(batch).hint("rebalance", DAY)
         rows.write.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
     def replace_days(self, batch: DataFrame) -> None:
@@ -72,7 +72,7 @@ class PartitionedTable:
         rows = self._laid_out(batch)
         if self.grain == "month":
             rows = rows.unionByName(self._rest_of_months(rows))
-        replace_partitions(rows.hint("rebalance", self.partition_column), self.path, self.partition_column)
+        replace_partitions(rows.hint("rebalance", DAY), self.path, self.partition_column)
 
     def replace_day(self, batch: DataFrame, day: date) -> DataFrame:
         """Store ``batch`` as the load of ``day`` and return that day's stored rows.

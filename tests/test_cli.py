@@ -29,6 +29,7 @@ class Shop:
         self.extract = f"--extract {write_extract(folder, SOURCES)}"
         self.feedback = f"--feedback-folder {folder}"
         self.service = f"--url file://{folder}/page{{page}}.json --pages 4"
+        # The corrupt second record is made up for the tests.
         write_feedback(str(folder), "2025-02-16", "1,10,Fine!,5,2025-02-16", "cut,short", arrived="2025-02-17 01:00:00")
         write_feedback(str(folder), "2025-02-17", arrived="2025-02-17 02:00:00")
         for page in (1, 2, 3):

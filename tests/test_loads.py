@@ -1,6 +1,6 @@
 """The loads over several runs: watermarks, reruns, failures and the fact that results."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -175,3 +175,9 @@ class TestRefresh:
         }
         assert self.refreshed(spark, warehouse, **late) == ["unchanged", "unchanged", "updated", "unchanged"]
         assert self.refreshed(spark, warehouse, **late) == ["unchanged"] * 4
+
+    def test_todays_load_is_merged_again_after_a_rerun(self, spark, warehouse):
+        today = datetime.now(UTC).date()
+        rerun = [(order_id, 1, "fine", 4.0, None, "day.csv", today) for order_id in self.IDS[:2]]
+        self.refreshed(spark, warehouse, feedback=rerun[:1])
+        assert self.refreshed(spark, warehouse, feedback=rerun) == ["unchanged", "updated", "unchanged", "unchanged"]

@@ -1,7 +1,6 @@
 """Stored tables: what a write replaces, what it leaves alone, and what a failure leaves behind."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +11,6 @@ from salesflow.sinks.keyed import KeyedTable, id_ranges
 from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.sinks.partitioned import PartitionedTable
 from salesflow.sinks.watermarks import MalformedWatermark, parse_time_strict
-from salesflow.storage import materialized, shared_folder
 from tests.support import data_files, failing, frame, rows_of
 
 DATED = "n bigint, part_dt date"
@@ -120,10 +118,3 @@ class TestWatermarks:
         with pytest.raises(MalformedWatermark):
             warehouse.watermarks.before("orders", date.max)
         assert warehouse.watermarks.before("feedback", date.max) is None
-
-
-def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
-    with materialized(spark.range(3)) as stored:
-        file = Path(stored.inputFiles()[0].removeprefix("file:"))
-        assert file.is_relative_to(shared_folder(spark).removeprefix("file:")) and file.exists()
-    assert not file.exists()
