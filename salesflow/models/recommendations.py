@@ -9,6 +9,7 @@ from salesflow.operators.communities import find_communities
 from salesflow.operators.dedup import top_per_key
 from salesflow.operators.joins import skew_join
 from salesflow.operators.ranking import rank_rows
+from salesflow.operators.rows import require_keys
 from salesflow.plans.current import current_lines
 from salesflow.storage import materialize
 
@@ -34,14 +35,15 @@ def recommend_products(staged_orders: DataFrame, cutoff: date, picks: int = 10)
     members = find_communities(history, "customer_id", "product_id")
     best_first = [F.desc("score"), F.asc("product_id")]
     charts = rank_rows(_scores(history, members), _CHART, best_first, "place")
+    # Spark underestimates exploded rows and would broadcast the places; a left join rules that out.
     candidates = (
-        skew_join(_places_to_read(members, picks), charts, [*_CHART, "place"])
+        skew_join(_places_to_read(members, picks), charts, [*_CHART, "place"], "left")
         .join(history, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
     )
     best = top_per_key(candidates, ["customer_id"], best_first, picks, "pick_no")
-    return best.select("customer_id", "pick_no", "product_id")
+    return require_keys(best, ["product_id"]).select("customer_id", "pick_no", "product_id")
 
 
 def _scores(history: DataFrame, members: DataFrame) -> DataFrame:

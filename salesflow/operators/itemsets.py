@@ -26,7 +26,7 @@ def frequent_pairs(items: DataFrame, min_support: int, block_items: int = BLOCK_
     meetings are added afterwards by intersecting their two short lists, which keeps the counts exact.
     """
     large = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_items)
-    sized = skew_join(items, large, ["basket"], "left")
+    sized = skew_join(items, materialize(large), ["basket"], "left")
     largest = top_per_key(
         sized.where(F.isnotnull("size")),
         ["item"],

@@ -41,25 +41,25 @@ def daily_sales(staged_orders: DataFrame) -> DataFrame:
 def category_rollup(staged_orders: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Orders, units and revenue by month and category, with subtotals for each and a grand total.
 
-    An order lies in one month but in several categories. So distinct orders are counted only per month,
-    with and without the category, and those few rows are then summed over the months.
+    An order lies in one month but in several categories. Marking it once in the first of them makes every
+    figure a plain sum, so the subtotals need only one row per month and category.
     """
-    lines = with_category(current_lines(staged_orders), staged_products).withColumn("month", _order_period("month"))
-    monthly = lines.groupingSets([["month", "category"], ["month"]], "month", "category").agg(
-        F.count_distinct("order_id").alias("order_count"), *_line_sums()
-    )
-    order_month, category = F.col("order_month"), F.col("category")
-    grain = (
-        F.when(order_month.isNotNull() & category.isNotNull(), "month_category")
-        .when(order_month.isNotNull(), "month")
-        .when(category.isNotNull(), "category")
-        .otherwise("total")
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    sums = [F.sum(name).alias(name) for name in ("units", "revenue")]
+    cells = (
+        with_category(current_lines(staged_orders), staged_products)
+        .groupBy("order_id", _order_period("month").alias("order_month"), "category")
+        .agg(*_line_sums())
+        .withColumn("is_first", is_first)
+        .groupBy("order_month", "category")
+        .agg(F.count("*").alias("orders"), F.count_if("is_first").alias("first_orders"), *sums)
     )
+    grain = F.get(F.lit(["month_category", "month", "category", "total"]), F.grouping_id().cast("int"))
+    order_count = F.when(F.grouping("category") == 0, F.sum("orders")).otherwise(F.sum("first_orders"))
     return (
-        monthly.withColumn("order_month", F.explode(F.array("month", F.lit(None))))
-        .groupBy(order_month, category)
-        .agg(*[F.sum(name).alias(name) for name in ("order_count", "units", "revenue")])
-        .select(grain.alias("grain"), "*")
+        cells.cube("order_month", "category")
+        .agg(grain.alias("grain"), order_count.alias("order_count"), *sums)
+        .select("grain", "order_month", "category", "order_count", "units", "revenue")
     )
 
 
