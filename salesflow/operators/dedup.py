@@ -46,8 +46,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def newest_rows(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows that have their key's greatest ``version``. Keys and versions must not be null.
 
-    A window finds them in one shuffle, but would send all tied rows of a hot key through one task. So the key
-    columns are scanned for hot keys at once. Those keys' newest versions go to a small table, and their rows
+    A window finds them in one shuffle, but would send all tied rows of a hot key through one task. So this
+    first runs a small job that looks for hot keys. Their newest versions go to a small table, and their rows
     are picked by a join to it, where they lie.
     """
     hot = hot_keys(frame, keys)

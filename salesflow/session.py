@@ -13,14 +13,12 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# No result depends on these, and each gives way to a value set for the cluster or the application.
+# The rows of one key compress so well that Spark's default thresholds let tens of millions into one task.
+# No result depends on these values, and each gives way to one set for the cluster or the application.
 TUNING = {
-    # The rows of one key compress so well that the default thresholds let tens of millions into one task.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
 
