@@ -10,7 +10,7 @@ before each. A file holds whole documents. Its numbers are little-endian and, af
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.arrays import as_binaries, bytes_of, chunks, offsets_of, spans
+from salesflow.llm.frames import plain_text
 from salesflow.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from salesflow.llm.tokenizing import ID_TYPE, encode_documents
+from salesflow.llm.tokenizing import ID_TYPE, text_encoder
 from salesflow.operators.ranking import running_total
 from salesflow.storage import exists, locate, make_folder, materialized
 
@@ -55,11 +56,11 @@ def write_token_files(
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus")
     make_folder(spark, folder)
-    address = _address(spark, folder)
+    address, encode = _address(spark, folder), text_encoder(spark, tokenizer_file, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(address)
-        part, pending = TaskContext.get().partitionId(), _bounded(batches)
+        part, pending = TaskContext.get().partitionId(), _encoded(batches, encode)
         for number, first in enumerate(pending):
             name = f"tokens-{part:08}-{number:06}-{uuid.uuid4().hex}.pfor"
             with file_system.open_output_stream(f"{path}/{name}") as stream:
@@ -68,9 +69,9 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order)
-    encoded = encode_documents(ordered.sortWithinPartitions(*order), tokenizer_file, end_id)
-    with materialized(encoded.mapInArrow(write, "file string, documents long, tokens long, bytes long")) as files:
+    texts = documents.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    with materialized(ordered.mapInArrow(write, "file string, documents long, tokens long, bytes long")) as files:
         totals = running_total(files, [], [F.asc("file")], F.col("tokens"))
         totals.selectExpr(*files.columns, "running_total - tokens AS start").write.parquet(f"{folder}/manifest")
 
@@ -161,12 +162,12 @@ class TokenFile:
         return np.frombuffer(self._stream.read_at(count * dtype.itemsize, place), dtype)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         start = 0
-        for chunk in chunks(batch["ids"]):
-            yield batch.slice(start, len(chunk))
-            start += len(chunk)
+        for texts in chunks(batch["text"]):
+            yield pa.record_batch({"doc_id": batch["doc_id"].slice(start, len(texts)), "ids": encode(texts)})
+            start += len(texts)
 
 
 def _address(spark: SparkSession, folder: str) -> str:

@@ -5,11 +5,12 @@ the JVM as a plain copy.
 """
 
 import os
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from salesflow.llm.arrays import as_binaries, bytes_of, distinct
@@ -36,12 +37,18 @@ def tokenizer_path(name: str) -> str:
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` of each row, in the rows' order: those of its ``text``, then ``end_id``.
+    """``doc_id`` and ``ids`` of each row: those of its ``text``, then ``end_id``.
 
     The tokenizer adds no special tokens, and neither truncates nor pads. A null or empty text has only the
-    end id. The file is read where the job is started and broadcast from there.
+    end id.
     """
-    shared = documents.sparkSession.sparkContext.broadcast({"file": Tokenizer.from_file(tokenizer_file).to_str()})
+    encode = text_encoder(documents.sparkSession, tokenizer_file, end_id)
+    return documents.select("doc_id", map_texts("text", encode, "binary").alias("ids"))
+
+
+def text_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    """What tasks call to turn texts into ids. The file is read where the job is started, and broadcast."""
+    shared = spark.sparkContext.broadcast({"file": Tokenizer.from_file(tokenizer_file).to_str()})
 
     def encode(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
@@ -50,7 +57,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         ids, offsets = shared.value["encoder"].encode(texts)
         return as_binaries(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return documents.select("doc_id", map_texts("text", encode, "binary").alias("ids"))
+    return encode
 
 
 class Encoder:

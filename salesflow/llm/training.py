@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.frames import uniform
 
+# A fixed number, so that the order of a sample does not depend on the cluster.
+SAMPLE_PARTITIONS = 16
+
 
 class SampleBound(NamedTuple):
     """A classifier is fitted on at most so many labelled rows, with at most so many bytes of text."""
@@ -49,8 +52,9 @@ def draw_examples(documents: DataFrame, labels: DataFrame, features: Column, bou
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("text", "doc_id").alias("order"), "label", features.alias("features"))
+        .repartition(SAMPLE_PARTITIONS, "order")
+        .sortWithinPartitions("order")
         .toArrow()
-        .sort_by("order")
     )
     found = sample["label"].to_numpy()
     kinds, kind_of, counts = np.unique(found, return_inverse=True, return_counts=True)
