@@ -1,29 +1,30 @@
 """Ratings and themes learned from the text of feedback."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.concurrency import on_all_cores
 from salesflow.functions.text import words
 from salesflow.operators.conform import empty_frame
+from salesflow.operators.dedup import first_per_key
 from salesflow.operators.rows import require_keys, with_column_once
 from salesflow.plans.current import current_feedback
 from salesflow.plans.feedback import HIGHEST_RATING, LOWEST_RATING, NO_FEEDBACK
 from salesflow.storage import materialize
 
-# The commonest words that a model knows. This bounds the size of the model, not the rows or texts read.
-VOCABULARY_SIZE = 2**16
-MIN_TEXTS_PER_WORD = 3
+# Words are hashed into this many terms. That bounds the size of a model without leaving any word out.
+TERMS = 2**18
+MIN_TEXTS_PER_TERM = 3
 
-# Themes are learned in steps that add up to one pass over many texts, or to several passes over few.
-LEARNING_STEPS = 20
-MIN_TEXTS_PER_STEP = 5000
+# Themes are learned in this many passes over the texts, however many there are.
+LEARNING_PASSES = 20
 
 
 def estimate_ratings(staged_feedback: DataFrame, cutoff: date) -> DataFrame:
@@ -32,7 +33,7 @@ def estimate_ratings(staged_feedback: DataFrame, cutoff: date) -> DataFrame:
     The model is a ridge regression on the shares of a text's words, trained on the ratings loaded before
     ``cutoff``. Rated rows loaded later are predicted too, so that its error can be measured.
     """
-    rows = require_keys(staged_feedback, ["order_id"]).withColumn("words", words(F.col("feedback_text")))
+    rows = require_keys(staged_feedback, ["order_id"]).withColumn("terms", _terms(words(F.col("feedback_text"))))
     is_rated = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
     is_example = F.coalesce(is_rated & (F.col("part_dt") < cutoff), F.lit(False))
     predicted = _with_prediction(rows.where(is_example), rows.where(~is_example))
@@ -50,24 +51,22 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
     written = current_feedback(staged_feedback).where(F.col("feedback_text") != NO_FEEDBACK)
     tokens = written.select("rating", words(F.col("feedback_text")).alias("tokens"))
     telling = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens).drop("tokens")
-    texts = on_all_cores(materialize(telling))
+    texts = on_all_cores(materialize(telling.withColumn("terms", _terms(F.col("words")))))
     text_count = texts.count()
     counter = CountVectorizer(
-        inputCol="words",
+        inputCol="terms",
         outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_TEXTS_PER_WORD,
-        maxDF=max(MIN_TEXTS_PER_WORD, text_count / themes),
+        vocabSize=TERMS,
+        minDF=MIN_TEXTS_PER_TERM,
+        maxDF=max(MIN_TEXTS_PER_TERM, text_count / themes),
     ).fit(texts)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return empty_frame(texts.sparkSession, "theme int, top_words string, feedback_count bigint, mean_rating double")
     counted = counter.transform(texts)
-    share_per_step = min(1.0, max(1 / LEARNING_STEPS, MIN_TEXTS_PER_STEP / text_count))
-    lda = LDA(k=themes, seed=1, maxIter=LEARNING_STEPS, subsamplingRate=share_per_step, learningOffset=2.0)
-    model = lda.fit(counted)
+    model = LDA(k=themes, seed=1, maxIter=LEARNING_PASSES, subsamplingRate=1.0, learningOffset=2.0).fit(counted)
     typical = sorted(model.describeTopics(words_per_theme).collect())
-    top_words = [", ".join(vocabulary[index] for index in theme.termIndices) for theme in typical]
+    top_words = _spelled_out([[vocabulary[index] for index in theme.termIndices] for theme in typical], texts)
     return (
         with_column_once(model.transform(counted), "shares", vector_to_array(F.col("topicDistribution")))
         .where(F.array_max("shares") > 0)
@@ -78,10 +77,21 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
     )
 
 
+def _terms(text_words: Column) -> Column:
+    return F.transform(text_words, lambda word: F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string"))
+
+
+def _spelled_out(term_lists: list[list[str]], texts: DataFrame) -> list[str]:
+    """Each list of terms as the words that they most often stand for."""
+    uses = texts.select(F.inline(F.arrays_zip("terms", "words"))).where(F.col("terms").isin(*chain(*term_lists)))
+    commonest = first_per_key(uses.groupBy("terms", "words").count(), ["terms"], [F.desc("count"), F.asc("words")])
+    word_of = dict(commonest.drop("count").collect())
+    return [", ".join(word_of[term] for term in terms) for terms in term_lists]
+
+
 def _with_prediction(examples: DataFrame, rows: DataFrame) -> DataFrame:
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_TEXTS_PER_WORD
-    ).fit(examples)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=TERMS, minDF=MIN_TEXTS_PER_TERM)
+    counter = vectorizer.fit(examples)
     if not counter.vocabulary:
         mean = examples.agg(F.coalesce(F.avg("rating"), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)))
         return rows.withColumn("prediction", mean.scalar())

@@ -248,3 +248,14 @@ def test_themes_separate_two_vocabularies(spark):
     assert {row.mean_rating: (row.feedback_count, set(row.top_words.split(", "))) for row in themes} == {
         rating: (200, set(words.split())) for rating, words in vocabularies.items()
     }
+
+
+def test_themes_cover_all_texts_however_many_words_there_are(spark):
+    staged = spark.range(240_000).selectExpr(
+        "id AS order_id",
+        "id AS customer_id",
+        "translate(string(id % 80000 + 100000), '0123456789', 'bcdfghjklm') AS feedback_text",
+        "3D AS rating",
+        "DATE '2024-11-01' AS part_dt",
+    )
+    assert sum(row.feedback_count for row in feedback_themes(staged, themes=2).collect()) == 240_000
