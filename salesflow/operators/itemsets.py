@@ -44,9 +44,10 @@ def frequent_pairs(items: DataFrame, min_support: int, block_items: int = BLOCK_
         "basket",
         "item",
         F.coalesce(F.array_contains("set_aside", F.col("basket")), F.lit(False)).alias("is_aside"),
+        F.coalesce(F.array_size("set_aside"), F.lit(0)).alias("aside_count"),
         F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1)).alias("blocks"),
     )
-    pairs = _meetings(members).where(F.col("count") >= min_support - MAX_SET_ASIDE)
+    pairs = _meetings(members).where(F.col("count") + F.col("most_aside") >= min_support)
     for side in "ab":
         described = frequent_items.toDF(*[f"{name}_{side}" for name in frequent_items.columns])
         pairs = skew_join(pairs, described, [f"item_{side}"])
@@ -75,18 +76,21 @@ def frequent_sets(items: DataFrame, min_support: int, block_items: int = BLOCK_I
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Per pair, the ``count`` of shared baskets that at least one of the two has not set aside."""
-    visitors = members.where(~F.col("is_aside")).select(
-        "basket", "item", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block")
+    """Per pair, the ``count`` of shared baskets that at least one of the two has not set aside.
+
+    ``most_aside`` is the most that both can have set aside.
+    """
+    visitors = members.where(~F.col("is_aside")).selectExpr(
+        "basket", "item", "aside_count", "explode(sequence(0L, blocks - 1)) AS block"
     )
-    hosts = members.select(
-        "basket", F.col("item").alias("host"), "is_aside", F.pmod(F.xxhash64("item"), "blocks").alias("block")
+    hosts = members.selectExpr(
+        "basket", "item AS host", "is_aside", "aside_count AS host_aside_count", "pmod(xxhash64(item), blocks) AS block"
     )
     return (
         visitors.join(hosts, ["basket", "block"])
         .where(F.col("is_aside") | (F.col("item") < F.col("host")))
         .groupBy(F.least("item", "host").alias("item_a"), F.greatest("item", "host").alias("item_b"))
-        .count()
+        .agg(F.count("*").alias("count"), F.min(F.least("aside_count", "host_aside_count")).alias("most_aside"))
     )
 
 
