@@ -40,6 +40,20 @@ def conform_schema(frame: DataFrame, target: T.StructType | str | None = None) -
     return frame.select([_converted(field, present.get(field.name)) for field in target])
 
 
+def with_declared_types(frame: DataFrame, declared: T.StructType | str) -> DataFrame:
+    """The ``declared`` columns, matched in any case, under their names and types, and then all others as they are.
+
+    A time that the source gives typed is not turned into text.
+    """
+    fields = {field.name.lower(): field for field in as_struct_type(declared)}
+    others = [name for name in frame.columns if name.lower() not in fields]
+    names = [*(field.name for field in fields.values()), *others]
+    ordered = frame.select(*map(quoted, names)).toDF(*names)
+    is_kept = [found.name in others or found.dataType == T.TimestampNTZType() for found in ordered.schema]
+    target = [found if kept else fields[found.name.lower()] for found, kept in zip(ordered.schema, is_kept)]
+    return conform_schema(ordered, T.StructType(target))
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return conform_schema(spark.range(0).limit(0).select(), schema)

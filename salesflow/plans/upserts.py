@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
+from salesflow.operators.key_sets import KeySet
 from salesflow.plans.current import FEEDBACK_KEYS, PRODUCT_VALUES, current_feedback, current_products
 from salesflow.plans.feedback import feedback_per_file, folder_records
 from salesflow.sinks.keyed import KeyedTable
@@ -49,12 +50,12 @@ def with_change_type(rows: DataFrame, changes: DataFrame, keys: Sequence[str], d
 
 def _merge_newer(newest: DataFrame, table: KeyedTable, if_stored: Column) -> DataFrame:
     """Upsert the rows that are no older than the stored ones, and return them with their ``change_type``."""
-    stored = table.read().select(*table.keys, F.struct(*table.schema.names).alias("stored"))
-    is_new = F.isnull("stored")
+    newest, is_new = materialize(newest), F.isnull("stored")
+    stored = table.lookup(KeySet(newest.select(*table.keys)))
     changes = materialize(
-        newest.join(stored, table.keys, "left")
+        newest.join(stored.select(*table.keys, F.struct(*table.schema.names).alias("stored")), table.keys, "left")
         .where(is_new | (F.col("part_dt") >= F.col("stored.part_dt")))
         .select(*table.schema.names, F.when(is_new, "inserted").otherwise(if_stored).alias("change_type"))
     )
-    table.upsert(changes)
+    table.upsert(changes.drop("change_type"))
     return changes

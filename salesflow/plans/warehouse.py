@@ -1,17 +1,19 @@
 """Where the warehouse keeps its tables."""
 
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesflow import schemas
+from salesflow.concurrency import run_together
 from salesflow.sinks.parquet import replace_partition
 from salesflow.sinks.partitioned import DAY, PartitionedTable
 from salesflow.sinks.watermarks import Watermarks
 from salesflow.sources.extract import table_path
-from salesflow.storage import scratch_folder
+from salesflow.storage import exists, scratch_folder
 
 
 class Warehouse:
@@ -23,7 +25,10 @@ class Warehouse:
         self.orders = PartitionedTable(spark, table_path(self.root, "stg_orders"), schemas.STAGED_ORDERS)
         self.products = PartitionedTable(spark, table_path(self.root, "stg_product"), schemas.STAGED_PRODUCTS)
         self.feedback = PartitionedTable(spark, table_path(self.root, "stg_feedback"), schemas.STAGED_FEEDBACK)
-        self.responses = PartitionedTable(spark, table_path(self.root, "product_responses"), schemas.RESPONSES)
+        self.responses = PartitionedTable(spark, table_path(self.root, "product_responses"), schemas.LOGGED_CALLS)
+        self.calls_past_end = self.table("raw/calls_past_end", schemas.LOGGED_CALLS)
+        self.caught_up_feedback = self.table("staging/caught_up_feedback", schemas.STAGED_FEEDBACK)
+        self.fact_path = self.path("facts/orders")
         self.watermarks = Watermarks(spark, table_path(self.root, "load_state"))
 
     @classmethod
@@ -40,17 +45,26 @@ class Warehouse:
         return PartitionedTable(self.spark, self.path(name), schema)
 
     def staged(self) -> list[DataFrame]:
-        """All staged orders, products and feedback."""
-        return [table.read() for table in (self.orders, self.products, self.feedback)]
+        """All staged orders, products and feedback. Feedback that was caught up on displaces that of the same day."""
+        feedback = self.feedback.read()
+        if exists(self.spark, self.caught_up_feedback.path):
+            caught_up = self.caught_up_feedback.read()
+            feedback = caught_up.unionByName(feedback.join(caught_up, ["order_id", "customer_id", DAY], "left_anti"))
+        return [self.orders.read(), self.products.read(), feedback]
 
-    def quarantine(self, name: str, rejects: DataFrame, load_date: date | None = None) -> DataFrame:
-        """Store ``rejects`` in ``rejects/<name>``, replacing their days so that a rerun logs nothing twice.
+    def import_history(self, orders: DataFrame, products: DataFrame, feedback: DataFrame) -> None:
+        """Add loads that were made elsewhere to the staging tables."""
+        tables = (self.orders, orders), (self.products, products), (self.feedback, feedback)
+        run_together(self.spark, *[partial(table.append, rows) for table, rows in tables])
 
-        With a ``load_date`` they are that day's, and that day's stored rows are returned. Without, they go
-        by their own ``part_dt``, and the whole table is returned.
+    def quarantine(self, name: str, rejects: DataFrame, load: date | DataFrame) -> DataFrame:
+        """Store ``rejects`` in ``rejects/<name>`` in place of those of their load, even if there are none now.
+
+        If ``load`` is a date they are that day's, and that day's stored rows are returned. If it is the rows
+        that were checked, they go by their own ``part_dt``, and the whole table is returned.
         """
-        if load_date is not None:
-            return replace_partition(rejects, self.path(f"rejects/{name}"), DAY, str(load_date))
+        if isinstance(load, date):
+            return replace_partition(rejects, self.path(f"rejects/{name}"), DAY, str(load))
         table = self.table(f"rejects/{name}", rejects.schema)
-        table.replace_days(rejects)
+        table.replace_days(rejects, load)
         return table.read()

@@ -28,7 +28,7 @@ class BuyerSketches:
     """A stored HyperLogLog sketch of each day's buyers, from which any span of days can be answered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "order_day date, sketch binary", ["order_day"], F.year("order_day"))
+        self.table = KeyedTable(spark, path, "order_day date, sketch binary", ["order_day"])
 
     def add(self, staged_orders: DataFrame) -> None:
         """Add loads to the sketches of their order days. Adding a load twice counts nobody twice."""
@@ -36,7 +36,7 @@ class BuyerSketches:
             F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("sketch")
         )
         days = self.table.read().unionByName(added).groupBy("order_day")
-        self.table.replace_shards(days.agg(F.hll_union_agg("sketch").alias("sketch")))
+        self.table.overwrite(days.agg(F.hll_union_agg("sketch").alias("sketch")))
 
     def buyers(self) -> DataFrame:
         """Estimated distinct ``buyers`` per ``period``: each day, each month and all time."""

@@ -24,6 +24,7 @@ RESPONSES = (
     "response_id bigint, fetched_at timestamp_ntz, url string, http_status int, body string, "
     "error_text string"
 )
+LOGGED_CALLS = f"{RESPONSES}, page_no bigint, attempt int, succeeded boolean, is_end boolean"
 
 # The feedback folder: the columns of its CSV files, and its archive as a listing and raw records
 FEEDBACK_CSV_COLUMNS = ("order_id", "customer_id", "feedback_text", "rating", "feedback_date")

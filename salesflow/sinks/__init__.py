@@ -1 +1 @@
-"""Stored tables. All are plain Parquet folders that any engine can read, with one writer at a time."""
+"""Stored tables. All are folders of Parquet files, with one writer at a time."""

@@ -1,92 +1,140 @@
-"""Tables with one row per key that are kept up to date by inserts and updates."""
+"""Tables with one row per key that are kept up to date by inserts, updates and deletes."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from salesflow.operators.conform import as_struct_type, conform_schema, empty_frame
 from salesflow.operators.dedup import first_per_key
-from salesflow.sinks.parquet import replace_partitions
-from salesflow.storage import list_folders
+from salesflow.operators.key_sets import KeySet
+from salesflow.operators.rows import union_batches
+from salesflow.sinks.parquet import replace_partition
+from salesflow.sinks.state import State
+from salesflow.storage import folder_bytes, materialized
 
-SHARD = "shard"
-MAX_SHARDS = 4096
-IDS_PER_SHARD = 2**24
+LAYER = "layer"
+DELETED = "_deleted"
 
-# Most changes touch a single shard, which is written in pieces so that several tasks share the work.
-PIECES_PER_SHARD = 16
-
-
-def id_ranges(column: str, width: int = IDS_PER_SHARD) -> Column:
-    """Shard by runs of consecutive ids. Changes gather on recent ids, so they touch few shards."""
-    return F.floor(F.col(column) / width)
+# With more layers than this, the newest ones are compacted.
+MAX_LAYERS = 8
 
 
 class KeyedTable:
-    """A table partitioned into shards, of which a change rewrites only those that it touches.
+    """A table to which a change adds only its own rows, as a layer that hides the older rows of the same keys.
 
-    ``shard_by`` is a whole number computed from the keys alone, so that a row never moves, and must
-    stay the same for the life of the table. It defaults to `id_ranges` of the first key, which must
-    not be null, and wraps around at ``MAX_SHARDS``.
+    Layers are Parquet folders of files sorted by key. A small state lists them and is written last, so a change is
+    stored entirely or not at all. Layers of like size are compacted together, which rewrites a row only a few
+    times in its life. The folder of a layer that is no longer listed is used again for a later one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        shard_by: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.schema = as_struct_type(schema)
         self.keys = list(keys)
-        self.shard = F.pmod(id_ranges(keys[0]) if shard_by is None else shard_by, MAX_SHARDS).cast("int")
-
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """All stored rows, or those of some shards, which are found without listing the others."""
-        wanted = self.shards() if shards is None else self.shards().intersection(shards)
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{SHARD}={shard}" for shard in wanted])
-
-    def shards(self) -> set[int]:
-        """The shards that hold rows."""
-        names = (name.partition("=") for name in list_folders(self.spark, self.path))
-        return {int(value) for column, _, value in names if column == SHARD}
-
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards, at most ``MAX_SHARDS``, to which the keys of ``rows`` belong."""
-        return {shard for (shard,) in rows.select(self.shard).distinct().collect()}
-
-    def replace_shards(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole content of the shards they belong to."""
-        piece = F.pmod(F.xxhash64(*self.keys), PIECES_PER_SHARD)
-        sharded = conform_schema(rows, self.schema).withColumns({SHARD: self.shard, "_piece": piece})
-        replace_partitions(sharded.hint("rebalance", SHARD, "_piece").drop("_piece"), self.path, SHARD)
-
-    def merge(self, incoming: DataFrame, order: Sequence[Column]) -> set[int]:
-        """Keep, per key, the first in ``order`` of the stored and incoming rows; return the shards touched.
-
-        An incoming row wins a tie. Merging the same rows again changes nothing. ``incoming`` is evaluated twice,
-        unless the table is empty.
+        self._stored_schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
+        self._state = State(spark, path, "layers")
+
+    def version(self) -> int:
+        """How many changes have been stored."""
+        return self._state.read().get("version", 0)
+
+    def mark(self) -> int | None:
+        """The number that was stored with the last change, if any."""
+        return self._state.read().get("mark")
+
+    def read(self) -> DataFrame:
+        """All rows. The oldest layer, as a rule by far the largest, is only filtered by the keys of the others."""
+        oldest, *newer = self._layers()
+        if not newer:
+            return self._visible([oldest])
+        hiding = union_batches(newer).select(F.struct(*self.keys).alias("_hidden"))
+        is_hidden = [F.col(key).eqNullSafe(F.col("_hidden")[key]) for key in self.keys]
+        return self._visible([oldest.join(hiding, is_hidden, "left_anti")]).unionByName(self._visible(newer))
+
+    def lookup(self, wanted: KeySet) -> DataFrame:
+        """The rows of some keys, or of some values of the first key columns."""
+        return self._visible(self._layers(), wanted)
+
+    def winners(self, batch: DataFrame, order: Sequence[Column], still_counts: Column | None = None) -> DataFrame:
+        """Those rows of a stored ``batch`` that no row of their key precedes in ``order``; they win a tie.
+
+        With ``still_counts``, only the table's rows that meet that condition compete.
+        """
+        batch = conform_schema(batch, self.schema)
+        rivals = self.lookup(KeySet(batch.select(*self.keys)))
+        rivals = rivals if still_counts is None else rivals.where(still_counts)
+        rows = rivals.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+        return first_per_key(rows, self.keys, [*order, F.desc("_is_new")]).where("_is_new").drop("_is_new")
+
+    def merge(self, incoming: DataFrame, order: Sequence[Column]) -> None:
+        """Keep, per key, the first in ``order`` of the stored and incoming rows, whose keys must not be null.
+
+        Merging the same rows again changes nothing. ``incoming`` is evaluated once.
+        """
+        best = first_per_key(incoming.select(*self.schema.names), self.keys, order)
+        if not self.version():
+            self.overwrite(best)
+        else:
+            with materialized(best) as batch:
+                self.upsert(self.winners(batch, order))
+
+    def upsert(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Insert ``rows``, one per key, or put them in place of the stored ones.
+
+        A row with a true `DELETED` column deletes its key. ``mark`` is stored in the same step as the rows.
         """
-        if not self.shards():
-            self._merge_into(set(), incoming, order)
-            return self.shards()
-        shards = self.shards_of(incoming)
-        if shards:
-            self._merge_into(shards, incoming, order)
-        return shards
-
-    def upsert(self, incoming: DataFrame) -> set[int]:
-        """Insert the rows of ``incoming``, one per key, or put them in place of the stored ones."""
-        return self.merge(incoming, order=[])
-
-    def _merge_into(self, shards: set[int], incoming: DataFrame, order: Sequence[Column]) -> None:
-        stored = self.read(shards).withColumn("_incoming", F.lit(False))
-        rows = stored.unionByName(incoming.select(*self.schema.names, F.lit(True).alias("_incoming")))
-        self.replace_shards(first_per_key(rows, self.keys, [*order, F.desc("_incoming")]).drop("_incoming"))
+        self._commit([*self._listed(), self._write_layer(rows)], self.version() + 1, mark)
+        if len(self._listed()) > MAX_LAYERS:
+            self._compact()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        self._commit([self._write_layer(rows)], self.version() + 1, None)
+
+    def replace(self, scope: KeySet, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for the keys of ``scope``."""
+        both = self.lookup(scope).withColumn(DELETED, F.lit(True)).unionByName(rows.withColumn(DELETED, F.lit(False)))
+        self.upsert(first_per_key(both, self.keys, [F.asc(DELETED)]))
+
+    def _listed(self) -> list[dict[str, int]]:
+        """Each layer's ``number`` and ``bytes``, oldest first."""
+        return self._state.read().get("layers", [])
+
+    def _layers(self) -> list[DataFrame]:
+        folders = [self._folder(layer["number"]) for layer in self._listed()]
+        layers = [self.spark.read.schema(self._stored_schema).parquet(folder) for folder in folders]
+        return layers or [empty_frame(self.spark, self._stored_schema)]
+
+    def _topmost(self, layers: list[DataFrame], wanted: KeySet | None = None) -> DataFrame:
+        rows = union_batches(layer.withColumn("_height", F.lit(height)) for height, layer in enumerate(layers))
+        rows = rows if wanted is None else wanted.pick(rows)
+        return (first_per_key(rows, self.keys, [F.desc("_height")]) if len(layers) > 1 else rows).drop("_height")
+
+    def _visible(self, layers: list[DataFrame], wanted: KeySet | None = None) -> DataFrame:
+        return self._topmost(layers, wanted).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+    def _compact(self) -> None:
+        """Merge the newest layers, down to one that is more than twice their size."""
+        layers = self._listed()
+        first = len(layers) - 2
+        while first and layers[first - 1]["bytes"] <= 2 * sum(layer["bytes"] for layer in layers[first:]):
+            first -= 1
+        rows = self._topmost(self._layers()[first:]) if first else self.read()
+        self._commit([*layers[:first], self._write_layer(rows)], self.version(), self.mark())
+
+    def _write_layer(self, rows: DataFrame) -> dict[str, int]:
+        in_use = {layer["number"] for layer in self._listed()}
+        number = next(number for number in count() if number not in in_use)
+        laid_out = conform_schema(rows, self._stored_schema).sortWithinPartitions(*self.keys)
+        replace_partition(laid_out, self.path, LAYER, str(number))
+        return {"number": number, "bytes": folder_bytes(self.spark, self._folder(number))}
+
+    def _commit(self, layers: list[dict[str, int]], version: int, mark: int | None) -> None:
+        self._state.write({"layers": [layer for layer in layers if layer["bytes"]], "version": version, "mark": mark})
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{LAYER}={number}"

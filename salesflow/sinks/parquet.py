@@ -1,11 +1,14 @@
 """The ways in which Parquet tables are written and read back."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesflow.operators.conform import empty_frame
-from salesflow.storage import any_file, exists
+from salesflow.operators.conform import empty_frame, quoted
+from salesflow.storage import any_file, exists, locate
 
 # A table that is replaced as a whole keeps its rows in this one partition.
 SNAPSHOT, CURRENT = "snapshot", "current"
@@ -24,14 +27,28 @@ def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> N
 def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> DataFrame:
     """Make ``rows``, even if there are none, the content of one partition, and return what was stored."""
     spark, folder = rows.sparkSession, f"{path}/{column}={value}"
-    earlier_file = any_file(spark, folder)
-    replace_partitions(rows.withColumn(column, F.lit(value)), path, column)
-    if earlier_file and exists(spark, earlier_file):
-        # Without rows, Spark had no new folder to swap in.
-        empty_frame(spark, rows.schema).write.mode("overwrite").parquet(folder)
+    with clearing_unwritten(spark, rows.schema, [folder]):
+        replace_partitions(rows.withColumn(column, F.lit(value)), path, column)
     return read_or_empty(spark, rows.schema, folder)
 
 
+@contextmanager
+def clearing_unwritten(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> Iterator[None]:
+    """Empty those partition ``folders`` that the block leaves as they were because it had no rows for them."""
+    earlier_files = {folder: any_file(spark, folder) for folder in folders}
+    yield
+    for folder, file in earlier_files.items():
+        if file and exists(spark, file):
+            empty_frame(spark, schema).write.mode("overwrite").parquet(folder)
+
+
+def publish_folder(spark: SparkSession, name: str, folder: str, columns: Iterable[str]) -> None:
+    """Make ``name`` a view of a Parquet folder. Unlike a table, it lists the files anew for every query."""
+    file_system, location = locate(spark, folder)
+    view, source = ".".join(map(quoted, name.split("."))), quoted(file_system.makeQualified(location).toString())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(quoted, columns))} FROM parquet.{source}")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of the table at ``path`` and return what was stored.
 

@@ -1,51 +1,58 @@
 """Tables that grow by daily loads."""
 
+from collections.abc import Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from salesflow.functions.dates import checked_grain, time_partition
-from salesflow.operators.conform import as_struct_type, conform_schema
+from salesflow.operators.conform import as_struct_type, conform_schema, empty_frame, warehouse_schema
 from salesflow.operators.rows import stamp_load_date
-from salesflow.sinks.parquet import read_or_empty, replace_partitions
-from salesflow.storage import make_folder
+from salesflow.sinks.parquet import clearing_unwritten, publish_folder, read_or_empty, replace_partitions
+from salesflow.storage import list_folders, make_folder
 
 DAY = "part_dt"
+CHOSEN_DAY = "part_day"
 MONTH = "part_month"
 
 
 class PartitionedTable:
-    """A table whose rows belong to a day, ``part_dt``, and are loaded a whole day at a time.
+    """A table whose rows belong to a day and are loaded a whole day at a time.
 
-    With ``grain="month"`` the folders are months, named in a further column ``part_month``, but loads
-    still replace days. ``part_dt`` is added to ``schema`` if it is not there.
+    By default that day is ``part_dt``, which must not be null. ``by`` may name any other date or time, whose day
+    then goes in a further column ``part_day``; its nulls share a partition. With ``grain="month"`` the folders
+    are months, named in ``part_month``, but loads still replace days. ``schema`` need not have these columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, grain: str = "day"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, grain: str = "day", by: str = DAY):
         self.spark = spark
         self.path = path
         self.grain = checked_grain(grain)
-        self.partition_column = DAY if self.grain == "day" else MONTH
-        dates = list(dict.fromkeys([DAY, self.partition_column]))
+        self.by = by
+        self.day_column = DAY if by == DAY else CHOSEN_DAY
+        self.partition_column = self.day_column if self.grain == "day" else MONTH
+        dates = list(dict.fromkeys([self.day_column, self.partition_column]))
         values = [field for field in as_struct_type(schema) if field.name not in dates]
         self.schema = StructType(values + [StructField(name, DateType()) for name in dates])
 
+    def widened(self, batch: DataFrame) -> Self:
+        """The same table with the further columns of ``batch``. Days stored without them read as null there."""
+        further = [field for field in warehouse_schema(batch.schema) if field.name not in self.schema.names]
+        return type(self)(self.spark, self.path, StructType([*self.schema, *further]), self.grain, self.by)
+
     def create(self) -> None:
         """Create the table if it is absent. Every load does this first."""
         make_folder(self.spark, self.path)
 
-    def publish(self, name: str) -> None:
-        """Make the table and its present partitions known to SQL users under ``name``."""
-        self.create()
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.partition_column}) LOCATION '{location}'",
-            args={"name": name},
-        )
-        self.spark.catalog.recoverPartitions(name)
+    def publish(self, name: str, columns: Sequence[str] | None = None) -> None:
+        """Make the table, as it is whenever they ask, known to SQL users under ``name``."""
+        if not list_folders(self.spark, self.path):
+            # SQL takes the schema from the files, so an empty table needs an empty partition.
+            empty_frame(self.spark, self.schema[:-1]).write.parquet(self._folder_of(date(1970, 1, 1)))
+        publish_folder(self.spark, name, self.path, columns or self.schema.names)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -54,31 +61,30 @@ class PartitionedTable:
     def read_day(self, day: date) -> DataFrame:
         """The stored rows of one day, found without listing the other partitions."""
         partition = f"{self.partition_column}={self._partition_of(day)}"
-        return read_or_empty(self.spark, self.schema, self.path, partition).where(F.col(DAY) == day)
+        return read_or_empty(self.spark, self.schema, self.path, partition).where(F.col(self.day_column) == day)
 
     def append(self, batch: DataFrame) -> None:
         """Add ``batch`` and remove nothing, so that loading it again adds its rows again."""
         self.create()
-        rows = self._laid_out(batch).hint("rebalance", DAY)
+        rows = self._laid_out(batch).hint("rebalance", self.day_column)
         rows.write.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
-    def replace_days(self, batch: DataFrame) -> None:
+    def replace_days(self, batch: DataFrame, loaded: DataFrame | None = None) -> None:
         """Replace all stored rows of every day that ``batch`` holds, and no others.
 
-        Rebalancing brings each day's rows together and splits days too large for one task, which keeps
-        the number of files in proportion to the data.
+        The days in ``loaded``, typically the rows that the batch was filtered from, count as held too, so one
+        that has no rows left is cleared. Rebalancing brings each day's rows together and splits days too large
+        for one task, which keeps the number of files in proportion to the data.
         """
-        self.create()
-        rows = self._laid_out(batch)
-        if self.grain == "month":
-            rows = rows.unionByName(self._rest_of_months(rows))
-        replace_partitions(rows.hint("rebalance", DAY), self.path, self.partition_column)
+        self._replace(batch, [] if loaded is None else self._stored_days_among(loaded))
 
     def replace_day(self, batch: DataFrame, day: date) -> DataFrame:
         """Store ``batch`` as the load of ``day`` and return that day's stored rows.
 
         A daily table takes the batch without a shuffle. An empty batch changes nothing.
         """
+        if self.by != DAY:
+            raise ValueError(f"the rows of this table take their day from {self.by}")
         rows = stamp_load_date(batch, day)
         if self.grain == "month":
             self.replace_days(rows)
@@ -87,15 +93,39 @@ class PartitionedTable:
             replace_partitions(self._laid_out(rows), self.path, DAY)
         return self.read_day(day)
 
+    def clear_day(self, day: date) -> None:
+        """Leave ``day`` without rows."""
+        self._replace(empty_frame(self.spark, self.schema), [day])
+
+    def _replace(self, batch: DataFrame, further_days: list[date]) -> None:
+        self.create()
+        rows = self._laid_out(batch)
+        if self.grain == "month":
+            rows = rows.unionByName(self._rest_of_months([*self._days_of(rows), *further_days]))
+        with clearing_unwritten(self.spark, self.schema[:-1], map(self._folder_of, further_days)):
+            replace_partitions(rows.hint("rebalance", self.day_column), self.path, self.partition_column)
+
     def _partition_of(self, day: date) -> date:
         return day if self.grain == "day" else day.replace(day=1)
 
+    def _folder_of(self, day: date) -> str:
+        return f"{self.path}/{self.partition_column}={self._partition_of(day)}"
+
     def _laid_out(self, batch: DataFrame) -> DataFrame:
-        day = F.coalesce(F.col(DAY), F.raise_error(f"a row to be loaded has no {DAY}"))
-        return conform_schema(batch.withColumn(self.partition_column, time_partition(day, self.grain)), self.schema)
+        time = F.coalesce(DAY, F.raise_error(f"a row to be loaded has no {DAY}")) if self.by == DAY else F.col(self.by)
+        dates = {self.day_column: time_partition(time, "day"), self.partition_column: time_partition(time, self.grain)}
+        return conform_schema(batch.withColumns(dates), self.schema)
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return [day for (day,) in rows.select(time_partition(F.col(self.by), "day")).distinct().collect() if day]
+
+    def _stored_days_among(self, rows: DataFrame) -> list[date]:
+        """The days of ``rows`` whose partition exists. Rows of other days are not computed."""
+        stored = [folder.partition("=")[2] for folder in list_folders(self.spark, self.path)]
+        partition = time_partition(F.col(self.by), self.grain).cast("string")
+        return self._days_of(rows.where(partition.isin(stored))) if stored else []
 
-    def _rest_of_months(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a month with ``rows`` but not a day."""
-        days = [row[DAY] for row in rows.select(self.partition_column, DAY).distinct().collect()]
+    def _rest_of_months(self, days: list[date]) -> DataFrame:
+        """The stored rows that share a month with ``days`` but not a day."""
         months = sorted({self._partition_of(day) for day in days})
-        return self.read().where(F.col(MONTH).isin(months) & ~F.col(DAY).isin(days))
+        return self.read().where(F.col(MONTH).isin(months) & ~F.col(self.day_column).isin(days))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,12 @@ _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 class StoredFile(NamedTuple):
-    """A file in a folder listing."""
+    """A file in a folder listing, with its last change in milliseconds since 1970 if that is known."""
 
     name: str
     path: str
     size: int
+    modified: int | None = None
 
 
 def locate(spark: SparkSession, path: str):
@@ -43,7 +44,7 @@ def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     if not exists(spark, folder):
         raise FileNotFoundError(f"no folder at {folder}")
     return sorted(
-        StoredFile(status.getPath().getName(), status.getPath().toString(), status.getLen())
+        StoredFile((path := status.getPath()).getName(), path.toString(), status.getLen(), status.getModificationTime())
         for status in _entries(spark, folder)
         if status.isFile()
     )
@@ -59,6 +60,30 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return next((status.getPath().toString() for status in _entries(spark, folder) if status.isFile()), None)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``; 0 if it is absent."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when it is whole."""
+    file_system, location = locate(spark, path)
+    draft, hadoop = location.suffix(".draft"), spark._jvm.org.apache.hadoop.fs
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without the setting."""
     context = spark.sparkContext

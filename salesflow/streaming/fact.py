@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators.rows import union_batches
-from salesflow.plans.refresh import LiveFact
+from salesflow.plans.refresh import SOURCES, LiveFact
+from salesflow.sinks.state import Loads
 from salesflow.streaming.runner import Progress, start
 
-_SOURCES = ("order", "product", "feedback")
-
 
 class StreamedFact(LiveFact):
     """A `LiveFact` fed by one query over all three streams, so that its tables have a single writer."""
 
     def follow(self, orders: DataFrame, products: DataFrame, feedback: DataFrame, progress: Progress) -> StreamingQuery:
         """Merge staged rows as they arrive. Products and feedback attach whether they come early or late."""
-        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in zip(_SOURCES, (orders, products, feedback))]
+        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in zip(SOURCES, (orders, products, feedback))]
         return start(union_batches(tagged), self.store, progress)
 
     def store(self, arrivals: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, in which each row holds one staged row under the name of its source."""
-        self.merge(*[arrivals.where(F.isnotnull(name)).select(f"{name}.*") for name in _SOURCES])
+        self.merge({name: Loads(arrivals.where(F.isnotnull(name)).select(f"{name}.*")) for name in SOURCES})

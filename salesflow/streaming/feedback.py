@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.dates import utc_clock
 from salesflow.operators.conform import as_struct_type
+from salesflow.operators.key_sets import KeySet
 from salesflow.operators.rows import require_keys
 from salesflow.plans.feedback import (
     FEEDBACK_SERIES,
@@ -84,9 +85,9 @@ class FirstFeedback:
             F.lit(batch_id).alias("batch_id"),
         )
         with materialized(_combined(tallies)) as arrived:
-            stored = self.table.read(self.table.shards_of(arrived))
+            stored = self.table.lookup(KeySet(arrived.select("order_id")))
             uncounted = arrived.join(stored.where(F.col("batch_id") >= batch_id), "order_id", "left_anti")
-            self.table.replace_shards(_combined(stored.unionByName(uncounted)))
+            self.table.upsert(_combined(stored.unionByName(uncounted)))
 
     def read(self) -> DataFrame:
         """One row per order."""

@@ -1,7 +1,7 @@
 """Streams of order changes and payments.
 
 A correction may come any time after its order, so no watermark could ever release an order from Spark's state
-store. These jobs keep their state in the stored tables instead, and read only the shards that a batch touches.
+store. These jobs keep their state in the stored tables instead, and look up only the orders that a batch names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,14 @@ from salesflow import schemas
 from salesflow.functions.dates import start_of_hour
 from salesflow.functions.numbers import money_sum
 from salesflow.functions.text import fold_label
-from salesflow.operators.dedup import latest, lowest
+from salesflow.operators.dedup import first_per_key, latest, lowest
 from salesflow.operators.joins import skew_join
+from salesflow.operators.key_sets import KeySet
 from salesflow.operators.rows import require_keys, union_batches
 from salesflow.plans.current import change_preference
 from salesflow.plans.orders import valid_orders
 from salesflow.sinks.keyed import KeyedTable
-from salesflow.sinks.parquet import read_snapshot, replace_table
+from salesflow.storage import materialized
 from salesflow.streaming.runner import Progress, start
 
 
@@ -44,25 +45,17 @@ class CurrentOrders:
 class HourlySales:
     """Orders and revenue per clock hour, where each order counts once, at its latest order time.
 
-    A corrected time moves an order out of one hour and into another. Instead of adding and subtracting, which
-    a replay would repeat, the hourly subtotals of the touched shards of orders are computed afresh and the
-    subtotals of all shards are summed.
+    A corrected time moves an order out of one hour and into another, so a micro-batch subtracts what it displaces
+    and adds what it brings. The hours are written first, marked with the version of the orders that they were
+    compared with. A replay finds that mark, or finds the orders merged, and in neither case counts them again.
     """
 
     _HOURS = f"hour_start timestamp_ntz, order_count bigint, revenue {schemas.MONEY_SUM}"
+    _ORDERS = f"order_id bigint, order_date timestamp_ntz, total_amount {schemas.MONEY}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.hours_path = f"{path}/hours"
-        orders = f"order_id bigint, order_date timestamp_ntz, total_amount {schemas.MONEY}"
-        self.orders = KeyedTable(spark, f"{path}/orders", orders, ["order_id"])
-        self.subtotals = KeyedTable(
-            spark,
-            f"{path}/subtotals",
-            f"order_shard int, {self._HOURS}",
-            ["order_shard", "hour_start"],
-            shard_by=F.col("order_shard"),
-        )
+        self.orders = KeyedTable(spark, f"{path}/orders", self._ORDERS, ["order_id"])
+        self.hours = KeyedTable(spark, f"{path}/hours", self._HOURS, ["hour_start"])
 
     def follow(self, orders: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the hourly table up to date from a stream of source order rows."""
@@ -70,24 +63,27 @@ class HourlySales:
 
     def store(self, orders: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of valid orders."""
-        shards = self.orders.merge(orders, latest("order_date") + lowest("total_amount"))
-        self.subtotals.replace_shards(
-            self.orders.read(shards)
-            .groupBy(self.orders.shard.alias("order_shard"), start_of_hour(F.col("order_date")).alias("hour_start"))
-            .agg(F.count("*").alias("order_count"), money_sum(F.col("total_amount")).alias("revenue"))
-        )
-        totals = [F.sum(name).alias(name) for name in ("order_count", "revenue")]
-        replace_table(self.subtotals.read().groupBy("hour_start").agg(*totals), self.hours_path)
+        preference, version = latest("order_date") + lowest("total_amount"), self.orders.version()
+        with (
+            materialized(first_per_key(orders, ["order_id"], preference)) as batch,
+            materialized(self.orders.winners(batch, preference)) as newer,
+        ):
+            if self.hours.mark() != version:
+                displaced = self.orders.lookup(KeySet(newer.select("order_id")))
+                with materialized(_hourly_sums(_counted(newer, 1), _counted(displaced, -1))) as moved:
+                    stored = self.hours.lookup(KeySet(moved.select("hour_start")))
+                    self.hours.upsert(_hourly_sums(stored, moved), mark=version)
+            self.orders.upsert(newer)
 
     def read(self) -> DataFrame:
         """One row per hour with orders."""
-        return read_snapshot(self.spark, self._HOURS, self.hours_path)
+        return self.hours.read().where("order_count > 0")
 
 
 class OrderPayments:
     """Each placement of an order with the payments captured within a day of it, or with nulls if there are none.
 
-    Placements and payments are stored in one table, sharded like the result. A payment that comes after its
+    Placements and payments are stored in one table beside the result. A payment that comes after its
     order was shown as unpaid replaces that row.
     """
 
@@ -108,10 +104,14 @@ class OrderPayments:
         return start(events, self.store, progress)
 
     def store(self, events: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch of placements and payments, and match the shards that it touches anew."""
-        known = self.events.read(self.events.upsert(events))
-        placed = require_keys(known, ["order_date"]).select("order_id", "order_date")
-        self.matches.replace_shards(payments_within_a_day(placed, require_keys(known, ["paid_at"]).drop("order_date")))
+        """Add one micro-batch of placements and payments, and match the orders that it names anew."""
+        with materialized(events.dropDuplicates(list(self._KEYS))) as batch:
+            self.events.upsert(batch)
+            named = KeySet(batch.select("order_id"))
+            known = self.events.lookup(named)
+            placed = require_keys(known, ["order_date"]).select("order_id", "order_date")
+            paid = require_keys(known, ["paid_at"]).drop("order_date")
+            self.matches.replace(named, payments_within_a_day(placed, paid))
 
     def read(self) -> DataFrame:
         """One row per placement and matching payment."""
@@ -133,3 +133,16 @@ def payments_within_a_day(placements: DataFrame, payments: DataFrame) -> DataFra
         "left",
         in_time,
     ).drop("order_day")
+
+
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
+        start_of_hour(F.col("order_date")).alias("hour_start"),
+        F.lit(sign).alias("order_count"),
+        (sign * F.col("total_amount")).alias("revenue"),
+    )
+
+
+def _hourly_sums(*parts: DataFrame) -> DataFrame:
+    sums = F.sum("order_count").alias("order_count"), money_sum(F.col("revenue")).alias("revenue")
+    return union_batches(parts).groupBy("hour_start").agg(*sums)

@@ -8,7 +8,6 @@ from salesflow.session import settings
 from salesflow.sinks.keyed import KeyedTable
 from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.sources.responses import with_failure_reason
-from salesflow.storage import materialized
 from salesflow.streaming.runner import Progress, start
 
 WINDOW = "15 minutes"
@@ -53,7 +52,7 @@ class ServiceAlerts:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.alerts_path = f"{path}/alerts"
-        self.windows = KeyedTable(spark, f"{path}/windows", self._SCHEMA, ["window_start"], F.year("window_start"))
+        self.windows = KeyedTable(spark, f"{path}/windows", self._SCHEMA, ["window_start"])
 
     def follow(self, responses: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep both tables up to date from a stream of the call log."""
@@ -62,8 +61,7 @@ class ServiceAlerts:
 
     def store(self, windows: DataFrame, batch_id: int) -> None:
         """Store the new totals of the quarter hours that one micro-batch changed."""
-        with materialized(windows) as changed:
-            self.windows.upsert(changed)
+        self.windows.upsert(windows)
         replace_table(self.read().where("alert"), self.alerts_path)
 
     def read(self) -> DataFrame:

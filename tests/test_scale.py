@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from salesflow.audits import catalogue, loads
 from salesflow.operators.itemsets import frequent_pairs
 from salesflow.operators.joins import skew_join
+from salesflow.operators.key_sets import within_id_ranges
 from salesflow.plans import fact, feedback, history, orders, products
 from salesflow.plans.current import current_lines, current_orders
 from salesflow.reports import customers, sales, satisfaction, sketches
 from salesflow.session import settings
+from salesflow.sinks.state import State, due_loads
 from salesflow.sources.csv_files import read_records
 from salesflow.sources.extract import read_table, read_tables
-from salesflow.sources.incremental import incremental_scan
 from salesflow.storage import list_files
 from tests.support import executed_plan, rows_of
 
@@ -98,8 +99,16 @@ def test_each_staging_table_is_thinned_out_before_its_shuffle(spark, shop_extrac
 
 def test_a_refresh_reads_only_the_new_partitions(spark, shop_extract, warehouse):
     warehouse.products.append(read_table(spark, shop_extract, "stg_product"))
-    plan = executed_plan(incremental_scan(warehouse.products.read(), "part_dt", date(2024, 12, 24)))
-    assert re.search(r"PartitionFilters: \[.*part_dt#\d+ > 2024-12-24", plan)
+    merged, staged = State(spark, warehouse.root, "merged"), {"products": warehouse.products.read()}
+    for through in (date(2024, 12, 24), None):
+        with due_loads(merged, staged, through) as loads:
+            due = loads["products"].rows
+    assert re.search(r"PartitionFilters: \[.*part_dt#\d+ = 2024-12-30", executed_plan(due))
+
+
+def test_an_old_id_among_new_ones_does_not_widen_the_read_to_the_history(spark):
+    ids = spark.range(99_000, 100_000).union(spark.range(5, 6))
+    assert spark.range(100_000).where(within_id_ranges(ids, "id")).count() == 1001
 
 
 def staged_feedback(files, records):

@@ -1,17 +1,21 @@
 """Stored tables: what a write replaces, what it leaves alone, and what a failure leaves behind."""
 
 from datetime import date, datetime
+from os.path import getsize
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from salesflow import schemas
 from salesflow.operators.dedup import latest
-from salesflow.sinks.keyed import KeyedTable, id_ranges
+from salesflow.operators.key_sets import KeySet
+from salesflow.sinks.keyed import DELETED, KeyedTable
 from salesflow.sinks.parquet import read_snapshot, replace_table
 from salesflow.sinks.partitioned import PartitionedTable
+from salesflow.sinks.state import State
 from salesflow.sinks.watermarks import MalformedWatermark, parse_time_strict
-from tests.support import data_files, failing, frame, rows_of
+from tests.support import data_files, failing, frame, rows_of, stopping
 
 DATED = "n bigint, part_dt date"
 START = [(1, "2025-01-31"), (2, "2025-02-16"), (3, "2025-02-17")]
@@ -42,6 +46,10 @@ class TestPartitionedTable:
         assert rows_of(stored, "n", "part_dt") == [(9, "2025-02-16")]
         assert content(table) == [START[0], START[2], (9, "2025-02-16")]
 
+    def test_a_loaded_day_without_rows_is_cleared(self, spark, table):
+        table.replace_days(frame(spark, DATED, [(4, "2025-03-01")]), loaded=frame(spark, DATED, START[:2]))
+        assert content(table) == [START[2], (4, "2025-03-01")]
+
     def test_an_append_removes_nothing(self, spark, table):
         before = data_files(table.path)
         table.append(frame(spark, DATED, START[2:]))
@@ -83,20 +91,56 @@ class TestKeyedTable:
 
     @pytest.fixture
     def keyed(self, spark, tmp_path):
-        stored = KeyedTable(spark, str(tmp_path / "keyed"), self.SCHEMA, ["k"], id_ranges("k", 10))
+        stored = KeyedTable(spark, str(tmp_path / "keyed"), self.SCHEMA, ["k"])
         stored.upsert(frame(spark, self.SCHEMA, [(-1, 2, "a"), (1, 2, "b"), (2, 2, "c"), (11, 2, "d")]))
         return stored
 
-    def test_a_merge_rewrites_only_the_shards_it_touches(self, spark, keyed):
-        untouched = data_files(keyed.path, "shard=1")
-        incoming = frame(spark, self.SCHEMA, [(1, 1, "older"), (2, 3, None), (25, 1, "x"), (25, 2, "y")])
-        assert [keyed.merge(incoming, latest("version")) for _ in range(2)] == [{0, 2}] * 2
-        assert rows_of(keyed.read()) == [(-1, 2, "a"), (1, 2, "b"), (2, 3, None), (11, 2, "d"), (25, 2, "y")]
-        assert untouched and data_files(keyed.path, "shard=1") == untouched
+    def test_a_merge_keeps_the_first_in_order_and_prefers_the_incoming_row(self, spark, keyed):
+        rows = [(1, 1, "older"), (2, 3, None), (11, 2, "tied"), (25, 1, "x"), (25, 2, "y")]
+        for _ in range(2):
+            keyed.merge(frame(spark, self.SCHEMA, rows), latest("version"))
+        assert rows_of(keyed.read()) == [(-1, 2, "a"), (1, 2, "b"), (2, 3, None), (11, 2, "tied"), (25, 2, "y")]
+
+    def test_a_change_that_stops_before_its_last_step_does_not_show(self, spark, keyed):
+        before = rows_of(keyed.read())
+        with stopping(State, "write"):
+            keyed.upsert(frame(spark, self.SCHEMA, [(11, 0, "lost")]))
+        keyed.upsert(frame(spark, self.SCHEMA, []))
+        assert rows_of(keyed.read()) == before
+
+    def test_upserts_and_deletes_outlast_compactions(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("salesflow.sinks.keyed.MAX_LAYERS", 2)
+        table, expected, random = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["k"]), {}, Random(1)
+        for version, size in enumerate([3000, 30, 30, 30, 3000, 30]):
+            keys = random.sample(range(size * 2), size)
+            rows = [(key, version, str(random.random()), random.random() < 0.3) for key in keys]
+            table.upsert(frame(spark, f"{self.SCHEMA}, {DELETED} boolean", rows).coalesce(1))
+            expected |= {row[0]: row for row in rows}
+            assert rows_of(table.read()) == sorted(row[:3] for row in expected.values() if not row[3])
+        wanted = KeySet(spark.range(60).toDF("k"))
+        assert rows_of(table.lookup(wanted)) == rows_of(table.read().where("k < 60"))
+        assert len(list(tmp_path.glob("layer=*"))) <= 4
+
+    @pytest.mark.parametrize("key", ["id", "xxhash64(id)"], ids=["dense", "random"])
+    def test_a_small_merge_into_a_large_table_writes_little(self, spark, tmp_path, key):
+        def rows(step, version):
+            columns = f"{key} AS k", f"{version} AS version", "string(hash(id)) AS value"
+            return spark.range(0, 10**6, step).selectExpr(*columns)
+
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["k"])
+        table.overwrite(rows(1, 1))
+        before = data_files(table.path)
+        table.merge(rows(10**4, 2), latest("version"))
+        assert sum(map(getsize, data_files(table.path) - before)) < 0.01 * sum(map(getsize, before))
+        assert rows_of(table.read().groupBy("version").count()) == [(1, 10**6 - 100), (2, 100)]
+
 
-    def test_an_upsert_prefers_the_incoming_row(self, spark, keyed):
-        keyed.upsert(frame(spark, self.SCHEMA, [(11, 0, "new")]))
-        assert rows_of(keyed.read({1, 7})) == [(11, 0, "new")]
+def test_a_table_can_be_partitioned_by_any_time(spark, tmp_path):
+    schema = "n bigint, at timestamp_ntz"
+    table = PartitionedTable(spark, str(tmp_path), schema, by="at")
+    table.replace_days(frame(spark, schema, [(1, "2025-02-16 10:00:00"), (2, "2025-02-17 10:00:00"), (3, None)]))
+    table.replace_days(frame(spark, schema, [(4, "2025-02-17 23:00:00"), (5, None)]))
+    assert rows_of(table.read(), "n", "part_day") == [(1, "2025-02-16"), (4, "2025-02-17"), (5, None)]
 
 
 class TestWatermarks:
