@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.json_text import json_kind, member_value
 from salesflow.functions.numbers import line_total, money_sum
-from salesflow.functions.variants import json_kind
 from salesflow.operators.joins import as_of_join, skew_join
-from salesflow.operators.rows import require_keys, stamp_event_date
+from salesflow.operators.rows import require_keys
 from salesflow.plans.current import current_lines, product_snapshots
 from salesflow.plans.products import RECORD_FIELDS, catalogue_records
 from salesflow.schemas import MONEY_SUM
-from salesflow.sources.responses import response_records, with_failure_reason
+from salesflow.sources.responses import response_records, with_failure_reason, with_load_date
 from salesflow.storage import materialize
 
 
@@ -20,19 +20,19 @@ def api_failures(responses: DataFrame) -> DataFrame:
     The verdicts are stored without the good bodies, so that every body is parsed only once.
     """
     failed = F.isnotnull("reason")
-    judged = with_failure_reason(stamp_event_date(responses, "fetched_at"))
+    judged = with_failure_reason(with_load_date(responses))
     calls = materialize(judged.withColumn("body", F.when(failed, F.col("body"))))
     moment = F.struct("fetched_at", "response_id")
     successes = calls.where(~failed).groupBy("url", "part_dt").agg(F.max(moment).alias("last_success"))
     recovered = F.coalesce(F.col("last_success") > moment, F.lit(False)).alias("recovered")
     failures = skew_join(calls.where(failed), successes, ["url", "part_dt"], "left")
-    return failures.select(*responses.columns, "reason", recovered, "part_dt")
+    return failures.select(*responses.drop("part_dt").columns, "reason", recovered, "part_dt")
 
 
 def product_rejects(responses: DataFrame) -> DataFrame:
     """The catalogue records that fail the price check, each with its ``reason`` and its JSON."""
     return require_keys(catalogue_records(responses), ["reason"]).select(
-        "response_id", "record_no", "product_id", "reason", F.to_json("record").alias("record_json"), "part_dt"
+        "response_id", "record_no", "product_id", "reason", F.col("record").alias("record_json"), "part_dt"
     )
 
 
@@ -47,9 +47,10 @@ def catalogue_schema(responses: DataFrame) -> DataFrame:
         .otherwise("STRING")
     )
     return (
-        response_records(stamp_event_date(responses, "fetched_at"))
-        .select("part_dt", F.inline(F.map_entries("record")))
-        .groupBy("part_dt", F.col("key").alias("field_name"), json_kind(F.col("value")).alias("kind"))
+        response_records(responses)
+        .withColumn("field_name", F.explode(F.array_distinct("field_names")))
+        .withColumn("value", member_value(F.col("field_names"), F.col("field_values"), F.col("field_name")))
+        .groupBy("part_dt", "field_name", json_kind(F.col("value")).alias("kind"))
         .count()
         .groupBy("part_dt", "field_name")
         .agg(

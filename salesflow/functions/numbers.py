@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.schemas import MONEY_SUM
+from salesflow.schemas import MONEY, MONEY_SUM
 
 
 def parse_id(text: Column) -> Column:
@@ -21,6 +21,30 @@ def parse_number(text: Column) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
+def is_below_zero(number: Column) -> Column:
+    """Whether the text of a decimal number, with or without an exponent, is negative, however slightly."""
+    return number.rlike(r"\A-[0.]*+[1-9]")
+
+
+def parse_money(number: Column) -> Column:
+    """The text of a decimal number, with or without an exponent, rounded half up to cents; null if too large.
+
+    A long or scientific number is first brought to the form ``0.digits`` times a power of ten, and cut to the
+    digits that can matter, so that neither its length nor its exponent can upset the cast.
+    """
+    mantissa, exponent = (F.regexp_extract(number, r"([\d.]++)[eE]?+(.*+)", group) for group in (1, 2))
+    digits = F.regexp_replace(mantissa, r"\A[0.]++|\.", "")
+    decimals = F.length(F.regexp_extract(mantissa, r"\.(\d*+)", 1))
+    power = F.length(digits) - decimals + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    start = F.when(number.startswith("-"), "-0.").otherwise("0.")
+    return (
+        F.when(number.rlike(r"\A[\d.]{1,20}+\z"), number)
+        .when((digits == "") | (power < -2), "0")
+        .when(power <= 20, F.concat(start, F.left(digits, F.lit(24)), F.lit("e"), power.try_cast("int").cast("string")))
+        .try_cast(MONEY)
+    )
+
+
 def null_outside_range(value: Column, low: float, high: float) -> Column:
     """``value`` if it lies from ``low`` through ``high``, else null."""
     return F.when(value.between(low, high), value)

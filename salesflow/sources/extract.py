@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schemas
-from salesflow.operators.conform import as_struct_type
+from salesflow.operators.conform import as_struct_type, with_declared_types
 
 # The load date of the queries over an extract, unless the caller gives another.
 DEFAULT_LOAD_DATE = date(2025, 2, 17)
@@ -41,6 +41,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def read_whole_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table with the columns that no schema declares too, for the jobs that copy or stage it."""
+    rows = spark.read.option("recursiveFileLookup", True).parquet(table_path(folder, name))
+    return with_declared_types(rows, TABLES[name])
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order of their names."""
     return [read_table(spark, folder, name) for name in names]

@@ -6,16 +6,18 @@ shipped with the task and this package need not be installed there.
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-ANSWER = "http_status int, body string, error_text string"
+ANSWER = "http_status int, body string, error_text string, fetched_at timestamp_ntz"
 
 # A task holds the bodies of this many calls at a time.
 CALLS_PER_BATCH = 256
@@ -40,26 +42,26 @@ def http_transport(timeout_seconds: float = 30, headers: Mapping[str, str] | Non
     return send
 
 
-def page_requests(spark: SparkSession, url_template: str, pages: int) -> DataFrame:
-    """One ``url`` per page, with the numbers from 1 in place of ``{page}``."""
-    page = F.col("id").cast("string")
-    return spark.range(1, pages + 1).select(F.replace(F.lit(url_template), F.lit("{page}"), page).alias("url"))
+def call_id() -> Column:
+    """An id for a row of `rest_source`."""
+    return F.xxhash64("url", "fetched_at")
 
 
 def rest_source(requests: DataFrame, send: Transport, tasks: int | None = None, calls_per_task: int = 4) -> DataFrame:
-    """Call ``send`` once per row of ``requests`` and add ``http_status``, ``body`` and ``error_text``.
+    """Call ``send`` once per row of ``requests`` and add the `ANSWER`, with the call's time in UTC.
 
-    A call that raises becomes a row with only ``error_text``. At most ``tasks * calls_per_task`` calls
+    A call that raises has ``error_text`` in place of status and body. At most ``tasks * calls_per_task`` calls
     are under way at once; ``tasks`` defaults to the cluster's cores. Every action on the result makes
     the calls again, so store it before using it.
     """
-    answer_type = pa.struct([("http_status", pa.int32()), ("body", pa.string()), ("error_text", pa.string())])
+    answer_type = to_arrow_type(StructType.fromDDL(ANSWER))
 
-    def call(request: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
+    def call(request: Mapping[str, Any]) -> tuple[int | None, str | None, str | None, datetime]:
+        now = datetime.now(UTC).replace(tzinfo=None)
         try:
-            return *send(request), None
+            return *send(request), None, now
         except Exception as error:
-            return None, None, str(error) if error.args else type(error).__name__
+            return None, None, str(error) if error.args else type(error).__name__, now
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.functions import dates, numbers, text, variants
+from salesflow.functions import dates, json_text, numbers, text
 from salesflow.schemas import MONEY
 from salesflow.session import settings
 from tests.support import frame, rows_of
@@ -127,11 +127,11 @@ def test_json_values_keep_their_own_type(spark):
         '"7"': "string",
         "true": "boolean",
         "null": "null",
+        "1" * 40: "integer",
+        "100000000000000000000.0": "float",
         "[7]": "array",
         '{"a": 7}': "object",
     }
-    assert_maps(spark, lambda value: variants.json_kind(F.parse_json(value)), kinds)
-    numeric = {value: kind in ("integer", "float") for value, kind in kinds.items()}
-    assert_maps(spark, lambda value: variants.is_number(F.parse_json(value)), numeric)
+    assert_maps(spark, json_text.json_kind, kinds)
     as_ids = dict.fromkeys(kinds) | {"7": 7}
-    assert_maps(spark, lambda value: variants.typed_value(F.parse_json(value), "bigint"), as_ids)
+    assert_maps(spark, lambda value: json_text.typed_value(value, "bigint"), as_ids)

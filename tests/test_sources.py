@@ -22,8 +22,7 @@ from salesflow.sources.daily_files import DailyFiles
 from salesflow.sources.database import Database, DatabaseUnavailable, balanced_cuts, jdbc_scan
 from salesflow.sources.extract import read_table
 from salesflow.sources.incremental import incremental_scan, updated_since_scan
-from salesflow.sources.responses import json_records
-from salesflow.sources.rest import http_transport, page_requests, rest_source
+from salesflow.sources.rest import http_transport, rest_source
 from tests import awkward
 from tests.support import executed_plan, frame, rows_of
 
@@ -56,7 +55,7 @@ class TestDatabase:
 
     @pytest.mark.parametrize(("start", "rows"), [(None, 1001), (600, 401)])
     def test_connections_share_the_rows_despite_a_gap_in_the_ids(self, spark, database_with, start, rows):
-        database = database_with(ids=spark.range(1000).union(spark.range(100_000, 100_001)))
+        database = database_with(ids=spark.range(1000).union(spark.range(10**12, 10**12 + 1)))
         shares = jdbc_scan(spark, database, "ids", "id", start).groupBy(F.spark_partition_id()).count()
         sizes = [size for _, size in rows_of(shares)]
         assert sum(sizes) == rows and len(sizes) == 4 and max(sizes) < 0.3 * rows
@@ -102,7 +101,8 @@ class TestService:
                 raise TimeoutError("timed out")
             return 200, request["url"].upper()
 
-        assert rows_of(rest_source(page_requests(spark, "page {page}", 3), send, tasks=2)) == [
+        requests = frame(spark, "url string", [(f"page {page}",) for page in (1, 2, 3)])
+        assert rows_of(rest_source(requests, send, tasks=2).drop("fetched_at")) == [
             ("page 1", 200, "PAGE 1", None),
             ("page 2", None, None, "timed out"),
             ("page 3", 200, "PAGE 3", None),
@@ -118,19 +118,12 @@ class TestService:
     def test_logged_answers_are_not_requested_again(self, spark, warehouse, tmp_path):
         page = tmp_path / "1.json"
         page.write_text("[]")
-        requests = page_requests(spark, f"file://{tmp_path}/{{page}}.json", 2)
+        requests = frame(spark, "url string", [(f"file://{tmp_path}/{number}.json",) for number in (1, 2)])
         fetch_catalogue(requests.withColumn("load_date", F.lit(date(2025, 1, 6))), warehouse, http_transport(), tasks=2)
         page.write_text("changed")
         logged = warehouse.responses.read().withColumn("failed", F.isnotnull("error_text"))
         assert rows_of(logged, "http_status", "body", "failed") == [(200, "[]", False), (None, None, True)]
 
-    def test_only_a_whole_json_array_or_object_gives_records(self, spark):
-        # The broken bodies are made up for the test.
-        bodies = ['[{"a": 1}, 5, {"a": 2, "a": 3}]', ' {"a": 4} ', '[{"a": 5}', '{"a": 6} x', '{"a": 7}]', '"{}"', None]
-        records = json_records(frame(spark, "call int, body string", enumerate(bodies)), "body")
-        values = records.select("call", "record_no", F.col("record")["a"].cast("int"))
-        assert rows_of(values) == [(0, 1, 1), (0, 3, 3), (1, 1, 4)]
-
 
 @pytest.mark.parametrize(("saved", "first"), [(None, 10), (1, 10), (9, 10), (10, 11), (16, 17), (17, 18), (28, 18)])
 def test_lookback_covers_at_most_a_week_and_the_load_date(saved, first):
