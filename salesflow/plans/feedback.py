@@ -17,6 +17,7 @@ from salesflow.operators.joins import skew_join
 from salesflow.operators.rows import require_keys, with_column_once
 from salesflow.plans.warehouse import Warehouse
 from salesflow.schemas import FEEDBACK_CSV_COLUMNS
+from salesflow.sinks.state import State
 from salesflow.sources.csv_files import parse_records, read_records
 from salesflow.sources.daily_files import LOOKBACK_DAYS, DailyFiles
 
@@ -90,6 +91,19 @@ def feedback_per_file(records: DataFrame, part_dt: Column) -> DataFrame:
     return cleaned.select(*FEEDBACK_CSV_COLUMNS, "filename", part_dt.alias("part_dt"))
 
 
+def due_records(
+    folder: str, warehouse: Warehouse, load_date: date, lookback_days: int = LOOKBACK_DAYS, allow_empty: bool = True
+) -> DataFrame:
+    """The raw records of the files due since the watermark."""
+    watermark = warehouse.watermarks.before(FEEDBACK, load_date)
+    due = FEEDBACK_SERIES.lookback_manifest(watermark, load_date, lookback_days)
+    files = FEEDBACK_SERIES.present(warehouse.spark, folder, due)
+    log.info("Feedback for %s: %d of %d due files are present", load_date, len(files), len(due))
+    if due and not files and not allow_empty:
+        raise FileNotFoundError(f"none of the files from {due[0]} to {due[-1]} is in {folder}")
+    return daily_files_only(read_records(warehouse.spark, files))
+
+
 def load_feedback(
     folder: str, warehouse: Warehouse, load_date: date, lookback_days: int = LOOKBACK_DAYS, allow_empty: bool = False
 ) -> DataFrame:
@@ -97,17 +111,30 @@ def load_feedback(
 
     Absent files are skipped, but if all are absent the feed is probably broken and the load fails, unless
     ``allow_empty`` is set. The load date becomes the watermark once rows have been written, so a file that
-    turns up after that is left to the backfill or the stream.
+    turns up after that is left to `catch_up_feedback` or the stream.
     """
-    watermark = warehouse.watermarks.before(FEEDBACK, load_date)
-    due = FEEDBACK_SERIES.lookback_manifest(watermark, load_date, lookback_days)
-    files = FEEDBACK_SERIES.present(warehouse.spark, folder, due)
-    log.info("Loading feedback for %s: %d of %d due files are present", load_date, len(files), len(due))
-    if due and not files and not allow_empty:
-        raise FileNotFoundError(f"none of the files from {due[0]} to {due[-1]} is in {folder}")
-    records = daily_files_only(read_records(warehouse.spark, files))
+    records = due_records(folder, warehouse, load_date, lookback_days, allow_empty)
     batch = clean_feedback(first_feedback(readable_feedback(records)))
     staged = warehouse.feedback.replace_day(batch.select(*FEEDBACK_CSV_COLUMNS, "filename"), load_date)
     if not staged.isEmpty():
         warehouse.watermarks.commit(FEEDBACK, load_date, load_date)
     return staged
+
+
+def catch_up_feedback(folder: str, warehouse: Warehouse) -> None:
+    """Stage each daily file, however old, as a load of its own date, where refreshes and rebuilds of the fact see it.
+
+    A late file therefore never displaces feedback from a later one. Files that an earlier catch-up read, and
+    that have not changed since, are skipped.
+    """
+    table = warehouse.caught_up_feedback
+    state = State(warehouse.spark, table.path, "files")
+    known = state.read()
+    present = FEEDBACK_SERIES.present(warehouse.spark, folder)
+    if files := [file for file in present if known.get(file.name) != [file.size, file.modified]]:
+        names = warehouse.spark.range(1).select(F.explode(F.lit([file.name for file in files])).alias("filename"))
+        table.replace_days(
+            feedback_per_file(daily_files_only(read_records(warehouse.spark, files)), F.col("file_date")),
+            loaded=daily_files_only(names).withColumnRenamed("file_date", "part_dt"),
+        )
+        state.write(known | {file.name: [file.size, file.modified] for file in files})

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesflow.functions.dates import utc_clock
-from salesflow.operators.conform import conform_schema, warehouse_schema
+from salesflow.operators.conform import as_struct_type, conform_schema, warehouse_schema
 from salesflow.plans.feedback import FEEDBACK_SERIES
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.parquet import replace_table
@@ -27,7 +28,9 @@ def land(source: DataFrame, warehouse: Warehouse, name: str, load_date: date) ->
 
 def mirror(source: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Replace the warehouse's copy of the source table ``name``, which the audits read instead of the source."""
-    replace_table(conform_schema(source, TABLES[name]), table_path(warehouse.root, name))
+    declared = as_struct_type(TABLES[name])
+    others = [field for field in warehouse_schema(source.schema) if field.name not in declared.names]
+    replace_table(conform_schema(source, StructType([*declared, *others])), table_path(warehouse.root, name))
 
 
 def archive_feedback(folder: str, warehouse: Warehouse) -> None:

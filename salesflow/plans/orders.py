@@ -9,30 +9,38 @@ from pyspark.sql import functions as F
 from salesflow import schemas
 from salesflow.functions.numbers import line_total, money_sum
 from salesflow.functions.text import standardize_status
+from salesflow.operators.conform import warehouse_schema
+from salesflow.operators.dedup import newest_rows
 from salesflow.operators.joins import skew_join
+from salesflow.operators.key_sets import within_id_ranges
 from salesflow.operators.rows import (
     drop_invalid_dates,
     is_text,
     keep_valid,
     require_keys,
     stamp_event_date,
+    stamp_load_date,
     wall_clock_time,
 )
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.partitioned import PartitionedTable
 from salesflow.sinks.watermarks import parse_time_strict
 from salesflow.sources.incremental import high_watermark, incremental_scan, updated_since_scan
+from salesflow.storage import materialized
 
 log = logging.getLogger(__name__)
 
 ORDER_KEYS = ("order_id", "customer_id")
 ITEM_KEYS = ("order_id", "product_id")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status")
+ITEM_COLUMNS = (*ITEM_KEYS, "quantity", "price")
+SUFFIXES = ("_x", "_y")
 CANCELLED = "CANCELLED"
 
-# Names under which the two kinds of order load save their watermarks.
+# Names under which the kinds of order load save their watermarks.
 ORDERS = "orders"
 ORDER_CHANGES = "order_changes"
+CHANGED_ORDERS = "changed_orders"
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 
 def valid_items(items: DataFrame) -> DataFrame:
     """The source items that name an order and a product."""
-    return require_keys(items, ITEM_KEYS).select(*ITEM_KEYS, "quantity", "price")
+    return require_keys(items, ITEM_KEYS).select(*ITEM_COLUMNS)
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -60,15 +68,22 @@ def flag_total_correct(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``calculated_total`` and ``is_total_correct`` to valid orders. Orders without items vanish."""
     totals = order_totals(items).select("order_id", F.col("calculated_total").try_cast(schemas.MONEY))
     is_correct = F.coalesce(F.col("total_amount") == F.col("calculated_total"), F.lit(False))
-    return skew_join(orders.select(*ORDER_COLUMNS), totals, ["order_id"]).withColumn("is_total_correct", is_correct)
+    return skew_join(orders.drop("calculated_total"), totals, ["order_id"]).withColumn("is_total_correct", is_correct)
 
 
 def order_lines(orders: DataFrame, items: DataFrame, only_reconciled: bool = False) -> DataFrame:
-    """One row per pair of valid order row and item, with the order's total checked against its items."""
+    """One row per pair of valid order row and item, with the order's total checked against its items.
+
+    All columns of both are kept. A name that they share, other than ``order_id``, ends in ``_x`` for the
+    order's column and in ``_y`` for the item's.
+    """
     checked = flag_total_correct(orders, items)
     if only_reconciled:
         checked = keep_valid(checked, ["is_total_correct"])
-    return skew_join(checked, valid_items(items), ["order_id"])
+    sides = [checked, require_keys(items, ITEM_KEYS)]
+    if shared := {*checked.columns} & {*items.columns} - {"order_id"}:
+        sides = [side.withColumnsRenamed({name: name + end for name in shared}) for side, end in zip(sides, SUFFIXES)]
+    return skew_join(*sides, ["order_id"])
 
 
 def orders_after(orders: DataFrame, watermark: date | None, overlap_days: int = 0) -> DataFrame:
@@ -92,26 +107,74 @@ def load_orders(
 ) -> DataFrame:
     """Stage the orders dated after the saved watermark, all on a first load, and return the load's partition.
 
-    Items have no date, but ids rise with time, so a routine load reads them only from its lowest order id on.
+    Items have no date, so a routine load reads them only in the ranges of ids that its orders lie in.
 
-    The new watermark is the latest order day in the stored partition and is saved last. A run that stops
-    at any point can therefore simply be started again, and an empty batch changes nothing.
+    The new watermark is the latest order day in the stored partition, but never an earlier one, and is saved
+    last. A run that stops at any point can therefore simply be started again, and an empty batch changes nothing.
     """
     watermark = warehouse.watermarks.before(ORDERS, load_date)
     log.info("Loading orders for %s from watermark %s", load_date, watermark)
     due = orders_after(orders, watermark, overlap_days)
     if watermark is not None:
-        items = items.where(F.col("order_id") >= lowest_order_id(due))
-    staged = warehouse.orders.replace_day(order_lines(due, items), load_date)
+        items = items.where(within_id_ranges(due, "order_id"))
+    lines = _staging_lines(due, items)
+    staged = warehouse.orders.widened(lines).replace_day(lines, load_date)
     if latest := high_watermark(staged, "order_date"):
-        warehouse.watermarks.commit(ORDERS, load_date, latest.date())
+        warehouse.watermarks.commit(ORDERS, load_date, max(latest.date(), watermark or date.min))
+    return staged
+
+
+def changes_due(orders: DataFrame, warehouse: Warehouse, load_date: date) -> DataFrame:
+    """The source rows changed after those that earlier runs of `load_changed_orders` read, up to the load date."""
+    watermark = warehouse.watermarks.before(CHANGED_ORDERS, load_date, parse_time_strict)
+    return updated_since_scan(orders, "last_updated", watermark).where(F.col("last_updated").cast("date") <= load_date)
+
+
+def load_changed_orders(orders: DataFrame, items: DataFrame, warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Stage the newest state of each order that is due by its last change, however old, and return the partition.
+
+    Use it in place of `load_orders`, whose partitions it shares, to get later shipments, cancellations and late
+    entries into the fact. It has a watermark of its own, the last change read, which is saved last.
+    """
+    with materialized(changes_due(orders, warehouse, load_date)) as changed:
+        newest = newest_rows(valid_orders(changed), ["order_id"], ["last_updated"])
+        lines = _staging_lines(newest, items.where(within_id_ranges(changed, "order_id")))
+        staged = warehouse.orders.widened(lines).replace_day(lines, load_date)
+        if latest := high_watermark(changed, "last_updated"):
+            warehouse.watermarks.commit(CHANGED_ORDERS, load_date, latest)
     return staged
 
 
+def load_orders_by(orders: DataFrame, items: DataFrame, path: str, load_date: date, column: str) -> PartitionedTable:
+    """Stage all valid orders with every column of their sources, in a table partitioned by the day of ``column``.
+
+    The table's schema follows from the batch. The days that the batch holds are replaced.
+    """
+    lines = stamp_load_date(order_lines(valid_orders(orders), items), load_date)
+    table = PartitionedTable(orders.sparkSession, path, warehouse_schema(lines.schema), by=column)
+    table.replace_days(lines)
+    return table
+
+
 def load_reconciled_orders(orders: DataFrame, items: DataFrame, table: PartitionedTable) -> None:
     """The strict load: stage only orders whose total matches their items, under the day of the order."""
-    lines = order_lines(valid_orders(orders), items, only_reconciled=True)
-    table.replace_days(stamp_event_date(lines, "order_date"))
+    lines = _staging_lines(valid_orders(orders), items, only_reconciled=True)
+    table.widened(lines).replace_days(stamp_event_date(lines, "order_date"))
+
+
+def order_arrivals(staged_orders: DataFrame, load_date: date, watermark: date | None) -> DataFrame:
+    """Per order, how many of its rows are ``in_batch`` of a load from ``watermark``, and its ``arrival``.
+
+    That is ``not_read``, ``reread`` if an earlier load had it, ``late`` if only the overlap caught it, or ``new``.
+    """
+    in_batch = F.col("in_batch")
+    arrival = (
+        F.when(~F.bool_or(in_batch), "not_read")
+        .when(F.min("part_dt") < load_date, "reread")
+        .when(F.bool_or(in_batch & (F.col("order_date").cast("date") <= watermark)), "late")
+        .otherwise("new")
+    )
+    return staged_orders.groupBy("order_id").agg(F.count_if(in_batch).alias("batch_rows"), arrival.alias("arrival"))
 
 
 def load_order_changes(orders: DataFrame, warehouse: Warehouse, load_date: date) -> DataFrame:
@@ -129,3 +192,10 @@ def load_order_changes(orders: DataFrame, warehouse: Warehouse, load_date: date)
     if latest := high_watermark(staged, "last_updated"):
         warehouse.watermarks.commit(ORDER_CHANGES, load_date, latest)
     return staged
+
+
+def _staging_lines(orders: DataFrame, items: DataFrame, only_reconciled: bool = False) -> DataFrame:
+    """`order_lines` for the table that the facts read: declared columns keep their names, and undeclared ones stay."""
+    sides = zip((ORDER_COLUMNS, ITEM_COLUMNS), SUFFIXES)
+    declared = {name + suffix: name for names, suffix in sides for name in names}
+    return order_lines(orders.drop("last_updated"), items, only_reconciled).withColumnsRenamed(declared)

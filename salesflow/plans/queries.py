@@ -1,20 +1,29 @@
 """The loads and table builds as trial runs: each reads an extract and writes to a scratch warehouse."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.plans import fact, history, orders, products
 from salesflow.plans.current import current_feedback, current_orders, current_products
 from salesflow.plans.landing import land
-from salesflow.plans.refresh import refresh_order_fact
+from salesflow.plans.nightly import rebuild_fact
+from salesflow.plans.publishing import describe_tables, publish_tables
+from salesflow.plans.refresh import compare_facts, refresh_order_fact, refreshed_fact
 from salesflow.plans.upserts import merge_products, product_table
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.parquet import replace_table
 from salesflow.sources.extract import DEFAULT_LOAD_DATE, read_table, read_tables
+from salesflow.storage import materialize
 
 STAGING_TABLES = ("stg_orders", "stg_product", "stg_feedback")
 
+# The trial loads by last change. The last runs twice, which must change nothing.
+CHANGE_LOADS = (date(2025, 1, 15), date(2025, 1, 31), DEFAULT_LOAD_DATE, DEFAULT_LOAD_DATE)
+
 
 def ingest_orders(spark: SparkSession, sf_dir: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
     """A first, full load of orders and their items: the staged table."""
@@ -103,15 +112,55 @@ def order_item_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_fact_refresh(spark: SparkSession, sf_dir: str, last_refresh: date = date(2024, 12, 24)) -> DataFrame:
     """The fact after the loads since ``last_refresh`` were merged into it, with what happened to each order."""
-    staged, warehouse = read_tables(spark, sf_dir, *STAGING_TABLES), Warehouse.scratch(spark)
-    refresh_order_fact(*staged, warehouse, through=last_refresh)
-    return refresh_order_fact(*staged, warehouse)
+    warehouse = _loaded_warehouse(spark, sf_dir)
+    refresh_order_fact(warehouse, through=last_refresh)
+    return refresh_order_fact(warehouse)
+
+
+def changed_orders_to_fact(spark: SparkSession, sf_dir: str, load_dates: Sequence[date] = CHANGE_LOADS) -> DataFrame:
+    """The fact after loads by last change and their refreshes, with each order's load and what happened to it."""
+    warehouse = _loaded_warehouse(spark, sf_dir)
+    sources, stored = read_tables(spark, sf_dir, "src_orders", "src_order_items"), refreshed_fact(warehouse)
+    refresh_order_fact(warehouse)
+    start = materialize(stored.read())
+    for load_date in load_dates:
+        orders.load_changed_orders(*sources, warehouse, load_date)
+        refresh_order_fact(warehouse)
+    dated = compare_facts(start, stored.read()).join(stored.orders.read().select("order_id", "part_dt"), "order_id")
+    return dated.select(*fact.FACT_COLUMNS, "part_dt", "change_type")
+
+
+def ingest_orders_overlap(
+    spark: SparkSession, sf_dir: str, load_date: date = DEFAULT_LOAD_DATE, overlap_days: int = 7
+) -> DataFrame:
+    """The fact after an order load that reads the last loaded days again, with how each order arrived."""
+    warehouse = _loaded_warehouse(spark, sf_dir)
+    warehouse.watermarks.restore(read_table(spark, sf_dir, "load_state"))
+    files_before = warehouse.orders.read_day(load_date).inputFiles()
+    sources = read_tables(spark, sf_dir, "src_orders", "src_order_items")
+    was_empty = {*orders.load_orders(*sources, warehouse, load_date, overlap_days).inputFiles()} == {*files_before}
+    # An empty batch leaves an earlier run's rows in its partition, which it did not read.
+    staged = warehouse.orders.read().withColumn("in_batch", (F.col("part_dt") == load_date) & F.lit(not was_empty))
+    arrivals = orders.order_arrivals(staged, load_date, warehouse.watermarks.before(orders.ORDERS, load_date))
+    return rebuild_fact(warehouse).join(arrivals, "order_id")
+
+
+def publish_warehouse(spark: SparkSession, sf_dir: str, last_refresh: date = date(2024, 12, 24)) -> DataFrame:
+    """What SQL users see of tables that were published on ``last_refresh`` and have been loaded since."""
+    warehouse, database = Warehouse.scratch(spark), f"salesflow_{uuid.uuid4().hex}"
+    staged, is_early = read_tables(spark, sf_dir, *STAGING_TABLES), F.col("part_dt") <= last_refresh
+    warehouse.import_history(*[rows.where(is_early) for rows in staged])
+    rebuild_fact(warehouse)
+    names = publish_tables(warehouse, database, check_columns=False)
+    warehouse.import_history(*[rows.where(~is_early) for rows in staged])
+    rebuild_fact(warehouse)
+    return describe_tables(spark, database, names)
 
 
 def product_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored current products after the call log's loads were merged into them."""
     table = product_table(spark, Warehouse.scratch(spark).path("current/products"))
-    table.replace_shards(current_products(read_table(spark, sf_dir, "stg_product")))
+    table.overwrite(current_products(read_table(spark, sf_dir, "stg_product")))
     return merge_products(products.checked_products(read_table(spark, sf_dir, "product_responses")), table)
 
 
@@ -130,3 +179,9 @@ def staging_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What compacting the staged orders leaves of each load."""
     staged = read_table(spark, sf_dir, "stg_orders")
     return history.compact_orders(staged, Warehouse.scratch(spark).table("staging/compacted_orders", staged.schema))
+
+
+def _loaded_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_history(*read_tables(spark, sf_dir, *STAGING_TABLES))
+    return warehouse

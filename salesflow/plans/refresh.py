@@ -1,115 +1,159 @@
-"""Keeping a stored fact table up to date without reading the staging history again."""
+"""Keeping a stored fact table up to date at the cost of what changed."""
 
-from collections.abc import Collection
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.concurrency import run_together
-from salesflow.operators.dedup import latest
-from salesflow.operators.rows import require_keys
-from salesflow.plans.current import FEEDBACK_KEYS, order_preference, product_preference
-from salesflow.plans.fact import FACT_COLUMNS, PRODUCT_COLUMNS, enrich_feedback, enrich_product
-from salesflow.plans.upserts import feedback_table, product_table
+from salesflow.operators.conform import empty_frame
+from salesflow.operators.dedup import first_per_key, latest
+from salesflow.operators.joins import skew_join
+from salesflow.operators.key_sets import KeySet
+from salesflow.operators.rows import require_keys, union_batches
+from salesflow.plans.current import PRODUCT_VALUES, order_preference, product_preference
+from salesflow.plans.fact import FACT_COLUMNS, enrich_feedback, enrich_product
+from salesflow.plans.upserts import feedback_table, product_table, with_change_type
 from salesflow.plans.warehouse import Warehouse
-from salesflow.sinks.keyed import KeyedTable
-from salesflow.sources.incremental import high_watermark, incremental_scan
+from salesflow.sinks.keyed import DELETED, KeyedTable
+from salesflow.sinks.parquet import read_snapshot, replace_table
+from salesflow.sinks.state import Loads, State, due_loads
+from salesflow.storage import materialized
 
-# The names under which a refresh records the last load that it merged from each staging table.
-MERGED_LOADS = ("fact.orders", "fact.products", "fact.feedback")
+SOURCES = ("orders", "products", "feedback")
 
+_ORDER_IDS = "order_id bigint"
 _ORDER_STATE = f"{schemas.ORDER}, product_id bigint, part_dt date"
-_STORED_FACT = f"{schemas.ORDER_FACT}, product_id bigint, last_change struct<type: string, made_at: timestamp>"
+
+type _Store = Callable[[DataFrame], DataFrame]
 
 
 class LiveFact:
     """An order fact table into which loads can be merged in any order, any number of times.
 
     The current orders, products and feedback are stored beside the fact, so whichever of them arrives last
-    finds the others. Orders, feedback and the fact are sharded alike, and a merge rewrites only the shards
-    that have new orders, new feedback or a product that really changed.
+    finds the others. A merge recomputes only the orders that have a new row, new feedback or a product that
+    really changed, and writes only those that differ.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.orders = KeyedTable(spark, f"{path}/orders", _ORDER_STATE, ["order_id"])
         self.products = product_table(spark, f"{path}/products")
         self.feedback = feedback_table(spark, f"{path}/feedback")
-        self.facts = KeyedTable(spark, f"{path}/facts", _STORED_FACT, ["order_id"])
+        self.facts = KeyedTable(spark, f"{path}/facts", schemas.ORDER_FACT, ["order_id"])
+        self._tables = dict(zip(SOURCES, (self.orders, self.products, self.feedback)))
+        self._preferences = dict(zip(SOURCES, (order_preference(), product_preference(), latest("part_dt"))))
+        self._progress = State(spark, path, "progress")
 
     def read(self) -> DataFrame:
         """The fact as it stands."""
-        return self.facts.read().select(*FACT_COLUMNS)
+        return self.facts.read()
 
-    def merge(self, orders: DataFrame, products: DataFrame, feedback: DataFrame, stamp: Column | None = None) -> None:
-        """Merge newly staged rows. A merge that was cut short is completed by repeating it.
+    def merge(self, loads: Mapping[str, Loads]) -> DataFrame:
+        """Merge loads of some of the `SOURCES`, and return the changed rows with their ``change_type``.
 
-        With a time as ``stamp``, the rows that are inserted or updated note that, and when, in ``last_change``.
+        The orders to recompute are stored before any table changes, and stay due until the fact has them. So
+        a merge that was cut short is completed by repeating it.
         """
-        order_shards, product_shards, feedback_shards = run_together(
-            self.spark,
-            lambda: self.orders.merge(orders, order_preference()),
-            lambda: self.products.merge(require_keys(products, ["product_id"]), product_preference()),
-            lambda: self.feedback.merge(require_keys(feedback, FEEDBACK_KEYS), latest("part_dt")),
-        )
-        shards = {*order_shards, *feedback_shards}
-        if product_shards:
-            shards |= self._with_outdated_products(self.facts.shards() - shards)
-        if shards:
-            with_product = enrich_product(self.orders.read(shards), self.products.read())
-            rows = enrich_feedback(with_product, self.feedback.read(shards)).select(*FACT_COLUMNS, "product_id")
-            self.facts.replace_shards(rows if stamp is None else _stamped(rows, self.facts.read(shards), stamp))
-
-    def _with_outdated_products(self, shards: Collection[int]) -> set[int]:
-        """Those of ``shards`` in which some order shows its product otherwise than the catalogue now does."""
-        if not shards:
-            return set()
-        listing = F.struct(*PRODUCT_COLUMNS)
-        shown = self.facts.read(shards).groupBy(self.facts.shard, "product_id", *PRODUCT_COLUMNS)
-        examples = shown.agg(F.min("order_id").alias("order_id")).select("order_id", "product_id", listing.alias("was"))
-        return self.facts.shards_of(enrich_product(examples, self.products.read()).where(F.col("was") != listing))
-
-
-def refresh_order_fact(
-    staged_orders: DataFrame,
-    staged_products: DataFrame,
-    staged_feedback: DataFrame,
-    warehouse: Warehouse,
-    through: date | None = None,
-) -> DataFrame:
-    """Merge the loads since the last refresh into the stored fact, and return it with ``change_type``.
-
-    Only those loads' partitions are read. The first refresh builds the table. ``through`` is the last load
-    date to merge, by default the newest staged. Progress is recorded last, and for each staging table on its
-    own, so one table's load may finish later than another's. A load dated today may yet be run again with more
-    rows, so it is merged but stays due until the day is over.
+        if not self.facts.version():
+            return self._build(loads)
+        with ExitStack() as scratch:
+
+            def store(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(materialized(rows))
+
+            steps = [partial(self._edits, name, loads[name], store) for name in loads]
+            edits = dict(zip(loads, run_together(self.spark, *steps)))
+            due = replace_table(self._affected_orders(edits, store), f"{self.path}/due")
+            self._progress.write({"orders_are_due": True})
+            run_together(self.spark, *[partial(self._tables[name].upsert, edits[name]) for name in edits])
+            changes = replace_table(self._changes(KeySet(due), store), f"{self.path}/changes")
+        self.facts.upsert(changes.select(*FACT_COLUMNS, (F.col("change_type") == "deleted").alias(DELETED)))
+        self._progress.write({"orders_are_due": False})
+        return changes
+
+    def _build(self, loads: Mapping[str, Loads]) -> DataFrame:
+        steps = [partial(self._tables[name].overwrite, self._best(name, loads[name].rows)) for name in loads]
+        run_together(self.spark, *steps)
+        self.facts.overwrite(_joined(self.orders.read(), self.products.read(), self.feedback.read()))
+        return self.read().withColumn("change_type", F.lit("inserted"))
+
+    def _best(self, name: str, staged: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        keyed = require_keys(staged, table.keys).select(*table.schema.names)
+        return first_per_key(keyed, table.keys, self._preferences[name])
+
+    def _edits(self, name: str, loads: Loads, store: _Store) -> DataFrame:
+        """The rows to upsert in one table. Only a key whose row came from a replaced day is sought in the history."""
+        table, preference = self._tables[name], self._preferences[name]
+        if not loads.replaced:
+            return store(table.winners(store(self._best(name, loads.rows)), preference))
+        is_void = F.col("part_dt").isin(*loads.replaced)
+        void = store(table.read().where(is_void).select(*table.keys))
+        batch = store(self._best(name, loads.rows.unionByName(KeySet(void).pick(loads.history))))
+        gone = void.join(batch, table.keys, "left_anti").withColumn(DELETED, F.lit(True))
+        return store(union_batches([table.winners(batch, preference, ~is_void), gone]))
+
+    def _affected_orders(self, edits: Mapping[str, DataFrame], store: _Store) -> DataFrame:
+        affected = [empty_frame(self.spark, _ORDER_IDS), *(edits[name] for name in edits if name != "products")]
+        if self._progress.read().get("orders_are_due"):
+            affected.append(read_snapshot(self.spark, _ORDER_IDS, f"{self.path}/due"))
+        if "products" in edits:
+            listing = "product_id", *PRODUCT_VALUES
+            relisted = store(edits["products"].select(*listing).subtract(self.products.read().select(*listing)))
+            if not relisted.isEmpty():
+                affected.append(skew_join(self.orders.read(), relisted, ["product_id"], "left_semi"))
+        return union_batches(rows.select("order_id") for rows in affected).distinct()
+
+    def _changes(self, due: KeySet, store: _Store) -> DataFrame:
+        orders = store(self.orders.lookup(due))
+        rows = _joined(orders, self.products.lookup(KeySet(orders.select("product_id"))), self.feedback.lookup(due))
+        return compare_facts(self.facts.lookup(due), rows).where(F.col("change_type") != "unchanged")
+
+
+def refreshed_fact(warehouse: Warehouse) -> LiveFact:
+    """The fact table that `refresh_order_fact` keeps."""
+    return LiveFact(warehouse.spark, warehouse.path("facts/refreshed"))
+
+
+def refresh_order_fact(warehouse: Warehouse, through: date | None = None) -> DataFrame:
+    """Bring the stored fact in line with the staging tables, and return it with the refresh's ``change_type``.
+
+    The refresh finds out itself which days up to ``through`` were loaded, loaded again or cleared since the last
+    one, however old they are, and records them as merged last. The first refresh builds the table. An order with
+    no staged row left is deleted, and returned once more with its former values.
     """
-    staged = dict(zip(MERGED_LOADS, (staged_orders, staged_products, staged_feedback)))
-    due = {}
-    for name, table in staged.items():
-        loads = incremental_scan(table, "part_dt", warehouse.watermarks.before(name, date.max))
-        due[name] = loads if through is None else loads.where(F.col("part_dt") <= through)
-
-    fact, now = LiveFact(warehouse.spark, warehouse.path("facts/refreshed")), datetime.now(UTC)
-    fact.merge(*due.values(), stamp=F.lit(now))
-    run_together(warehouse.spark, *[partial(_record_merged, warehouse, name, due[name], now.date()) for name in due])
-
-    change_type = F.when(F.col("last_change.made_at") == now, F.col("last_change.type")).otherwise("unchanged")
-    return fact.facts.read().select(*FACT_COLUMNS, change_type.alias("change_type"))
+    fact, staged = refreshed_fact(warehouse), dict(zip(SOURCES, warehouse.staged()))
+    with due_loads(State(warehouse.spark, fact.path, "merged_days"), staged, through) as loads:
+        if not loads:
+            return fact.read().withColumn("change_type", F.lit("unchanged"))
+        changes = fact.merge(loads)
+    deleted = changes.where(F.col("change_type") == "deleted")
+    return with_change_type(fact.read(), changes, ["order_id"], "unchanged").unionByName(deleted)
 
 
-def _stamped(rows: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
-    """``rows`` with a new ``last_change`` where they differ from the ``stored`` ones, else with the old one."""
+def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each order of either fact, with its last values: ``inserted``, ``deleted``, ``updated`` or ``unchanged``."""
     shown = F.struct(*FACT_COLUMNS)
-    change = F.when(F.isnull("was"), "inserted").when(F.col("was") != shown, "updated")
-    noted = F.when(change.isNotNull(), F.struct(change.alias("type"), stamp.alias("made_at")))
-    compared = rows.join(stored.select("order_id", shown.alias("was"), "last_change"), "order_id", "left")
-    return compared.select(*rows.columns, F.coalesce(noted, "last_change").alias("last_change"))
-
-
-def _record_merged(warehouse: Warehouse, name: str, loads: DataFrame, today: date) -> None:
-    if last_load := high_watermark(loads.where(F.col("part_dt") != today), "part_dt"):
-        warehouse.watermarks.commit(name, last_load, last_load)
+    change_type = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") != F.col("new"), "updated")
+        .otherwise("unchanged")
+    )
+    return (
+        before.select("order_id", shown.alias("old"))
+        .join(after.select("order_id", shown.alias("new")), "order_id", "full")
+        .select(F.coalesce("new", "old").alias("last"), change_type.alias("change_type"))
+        .select("last.*", "change_type")
+    )
+
+
+def _joined(orders: DataFrame, products: DataFrame, feedback: DataFrame) -> DataFrame:
+    return enrich_feedback(enrich_product(orders, products), feedback).select(*FACT_COLUMNS)

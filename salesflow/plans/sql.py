@@ -160,6 +160,60 @@ SELECT *,
          ELSE 'unchanged' END AS change_type
 FROM merged"""
 
+
+def over(sql: str, **tables: str) -> str:
+    """``sql`` with the named relations in place of the tables that it reads."""
+    return f"WITH {', '.join(f'{name} AS (FROM {other})' for name, other in tables.items())} FROM ({sql})"
+
+
+FACT_CHANGE = """
+CASE WHEN order_id NOT IN (SELECT order_id FROM earlier) THEN 'inserted'
+     WHEN order_id IN (SELECT order_id FROM (FROM later EXCEPT FROM earlier)) THEN 'updated'
+     ELSE 'unchanged' END AS change_type"""
+
+CHANGED_ORDERS_TO_FACT = f"""
+WITH dated AS (
+        SELECT *, list_min(list_filter(
+            [DATE '2025-01-15', DATE '2025-01-31', DATE '2025-02-17'], lambda d: last_updated::DATE <= d)) AS part_dt
+        FROM ({ORDER_LINES})),
+    batches AS (
+        SELECT * EXCLUDE (last_updated, calculated_total, is_total_correct) FROM dated WHERE part_dt IS NOT NULL
+        QUALIFY last_updated = max(last_updated) OVER (PARTITION BY order_id, part_dt)),
+    all_orders AS (FROM batches UNION ALL FROM stg_orders ANTI JOIN batches USING (part_dt)),
+    earlier AS ({ORDER_FACT}),
+    later AS ({over(ORDER_FACT, stg_orders="all_orders")})
+SELECT *, {FACT_CHANGE}
+FROM later JOIN (SELECT order_id, part_dt FROM ({over(CURRENT_ORDERS, stg_orders="all_orders")})) USING (order_id)"""
+
+INGEST_ORDERS_OVERLAP = f"""
+WITH saved AS (SELECT max(watermark) FROM ({WATERMARKS}) WHERE table_name = 'orders'),
+    batch AS (
+        SELECT * EXCLUDE (calculated_total, is_total_correct) FROM ({INGEST_ORDERS})
+        WHERE coalesce(order_date::DATE > (FROM saved) - 7, true)),
+    all_orders AS (FROM batch UNION ALL FROM stg_orders ANTI JOIN batch USING (part_dt))
+SELECT * EXCLUDE (n, first_day), coalesce(n, 0) AS batch_rows,
+    CASE WHEN n IS NULL THEN 'not_read'
+         WHEN order_id IN (SELECT order_id FROM stg_orders WHERE part_dt < DATE '2025-02-17') THEN 'reread'
+         WHEN first_day <= (FROM saved) THEN 'late'
+         ELSE 'new' END AS arrival
+FROM ({over(ORDER_FACT, stg_orders="all_orders")})
+LEFT JOIN (SELECT order_id, count(*) AS n, min(order_date)::DATE AS first_day FROM batch GROUP BY 1) USING (order_id)"""
+
+
+def _described(name: str, table: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, column_name, column_no,
+        replace(replace(lower(column_type), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
+        (SELECT count(*) FROM {table}) AS row_count, (SELECT count(*) FROM {table}) - filled AS null_count
+    FROM (SELECT *, (row_number() OVER ())::INT AS column_no FROM (DESCRIBE FROM {table}))
+    JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE filled)
+    USING (column_name)"""
+
+
+PUBLISH_WAREHOUSE = f"""
+{_described("orders", "stg_orders")} UNION ALL {_described("product", "stg_product")}
+UNION ALL {_described("feedback", "stg_feedback")} UNION ALL {_described("order_fact", f"({ORDER_FACT})")}"""
+
 PRODUCT_UPSERT = f"""
 WITH earlier AS ({CURRENT_PRODUCTS}),
     merged AS (

@@ -1,18 +1,19 @@
 """The loads over several runs: watermarks, reruns, failures and the fact that results."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.plans.fact import order_fact
-from salesflow.plans.feedback import load_feedback
+from salesflow.plans.feedback import catch_up_feedback, load_feedback
 from salesflow.plans.nightly import Sources, rebuild_fact, run_nightly
-from salesflow.plans.orders import load_order_changes, load_orders
+from salesflow.plans.orders import load_changed_orders, load_order_changes, load_orders
 from salesflow.plans.refresh import refresh_order_fact
 from salesflow.plans.upserts import backfill_feedback, feedback_table, merge_products, product_table
-from salesflow.sinks.keyed import IDS_PER_SHARD, KeyedTable
+from salesflow.sinks.keyed import KeyedTable
 from salesflow.sinks.watermarks import Watermarks
 from tests.support import data_files, failing, frame, rows_of, stopping, write_feedback
 
@@ -48,6 +49,17 @@ class TestOrders:
         staged = load_orders(orders_on(spark, 13, 14, 16), items, warehouse, TUESDAY, overlap_days=2)
         assert rows_of(staged, "order_id") == [(14,), (16,)]
 
+    def test_an_overlap_never_moves_the_watermark_back(self, spark, items, warehouse):
+        warehouse.watermarks.commit("orders", MONDAY, date(2025, 2, 15))
+        load_orders(orders_on(spark, 14), items, warehouse, TUESDAY, overlap_days=2)
+        assert saved(warehouse)[-1] == ("2025-02-18", "2025-02-15")
+
+    def test_undeclared_columns_are_staged_without_displacing_declared_ones(self, spark, items, warehouse):
+        orders = orders_on(spark, 15).withColumns({"tags": F.array(F.lit("gift")), "price": F.lit("list")})
+        staged = load_orders(orders, items.withColumn("status", F.lit("picked")), warehouse, MONDAY)
+        shown = rows_of(staged, "tags", "status", "status_y", "price", "price_x")
+        assert shown == [('["gift"]', "PAID", "picked", "1.00", "list")]
+
     def test_empty_and_failed_loads_keep_the_watermark(self, spark, items, warehouse):
         warehouse.watermarks.commit("orders", MONDAY, date(2025, 2, 15))
         assert load_orders(orders_on(spark, 15), items, warehouse, TUESDAY).isEmpty()
@@ -141,43 +153,52 @@ class TestNightly:
 
 
 class TestRefresh:
-    """Four orders, each in a shard of its own and with the product of the same number."""
+    """Four orders, each with the product of the same number."""
 
-    IDS = [n * IDS_PER_SHARD for n in range(4)]
-    ORDERS = [(key, 1, "2025-01-05 10:00:00", "1.00", "PAID", n, 1, "1.00", "2025-01-05") for n, key in enumerate(IDS)]
+    DAY, NEXT_DAY = date(2025, 1, 5), date(2025, 1, 6)
+    ORDERS = [(n, 1, "2025-01-05 10:00:00", "1.00", "PAID", n, 1, "1.00", "2025-01-05") for n in range(4)]
     PRODUCTS = [(n, "Cup", None, "1.00", True, "2025-01-05") for n in range(3)]
 
-    def refreshed(self, spark, warehouse, orders=(), products=(), feedback=()):
-        staged = (
-            frame(spark, schemas.ORDER_HISTORY, [*self.ORDERS, *orders]),
-            frame(spark, schemas.PRODUCT_HISTORY, [*self.PRODUCTS, *products]),
-            frame(spark, schemas.STAGED_FEEDBACK, feedback),
-        )
-        fact = refresh_order_fact(*staged, warehouse)
-        assert rows_of(fact.drop("change_type")) == rows_of(order_fact(*staged))
-        return [change for _, change in rows_of(fact, "order_id", "change_type")]
-
-    def test_a_new_catalogue_rewrites_only_the_shards_it_changes_even_after_a_stop(self, spark, warehouse):
-        assert self.refreshed(spark, warehouse) == ["inserted"] * 4
-        untouched = data_files(warehouse.path("facts/refreshed/facts"), "shard=[02]")
-        prices = {0: "1.00", 1: "2.00", 3: "1.00"}
-        catalogue = [(n, "Cup", None, price, True, "2025-01-12") for n, price in prices.items()]
-        with stopping(KeyedTable, "replace_shards", when=lambda table, rows: table.path.endswith("/facts")):
-            self.refreshed(spark, warehouse, products=catalogue)
-        assert self.refreshed(spark, warehouse, products=catalogue) == ["unchanged", "updated"] * 2
-        assert untouched and data_files(warehouse.path("facts/refreshed/facts"), "shard=[02]") == untouched
-
-    def test_a_load_that_finishes_after_a_refresh_of_its_day_is_not_lost(self, spark, warehouse):
-        self.refreshed(spark, warehouse)
-        late = {
-            "feedback": [(self.IDS[2], 1, "fine", 4.0, None, "day.csv", "2025-01-05")],
-            "orders": [(self.IDS[0], 9, "2025-01-01 10:00:00", "5.00", "EARLIER", 1, 1, "5.00", "2025-01-06")],
-        }
-        assert self.refreshed(spark, warehouse, **late) == ["unchanged", "unchanged", "updated", "unchanged"]
-        assert self.refreshed(spark, warehouse, **late) == ["unchanged"] * 4
-
-    def test_todays_load_is_merged_again_after_a_rerun(self, spark, warehouse):
-        today = datetime.now(UTC).date()
-        rerun = [(order_id, 1, "fine", 4.0, None, "day.csv", today) for order_id in self.IDS[:2]]
-        self.refreshed(spark, warehouse, feedback=rerun[:1])
-        assert self.refreshed(spark, warehouse, feedback=rerun) == ["unchanged", "updated", "unchanged", "unchanged"]
+    @pytest.fixture(autouse=True)
+    def first_refresh(self, spark, warehouse):
+        warehouse.orders.append(frame(spark, schemas.ORDER_HISTORY, self.ORDERS))
+        warehouse.products.append(frame(spark, schemas.PRODUCT_HISTORY, self.PRODUCTS))
+        refresh_order_fact(warehouse)
+
+    def refreshed(self, warehouse):
+        """What a refresh does to each order. The fact must then equal a full rebuild."""
+        rows = rows_of(refresh_order_fact(warehouse))
+        assert [row[:-1] for row in rows if row[-1] != "deleted"] == rows_of(order_fact(*warehouse.staged()))
+        return [row[-1] for row in rows]
+
+    def test_a_new_catalogue_writes_only_the_orders_it_changes_even_after_a_stop(self, spark, warehouse):
+        facts = warehouse.path("facts/refreshed/facts")
+        before = data_files(facts)
+        catalogue = [(n, "Cup", None, price, True, "2025-01-12") for n, price in {0: "1", 1: "2", 3: "1"}.items()]
+        warehouse.products.append(frame(spark, schemas.PRODUCT_HISTORY, catalogue))
+        with stopping(KeyedTable, "upsert", when=lambda table, rows: table.path == facts):
+            refresh_order_fact(warehouse)
+        assert self.refreshed(warehouse) == ["unchanged", "updated"] * 2
+        assert rows_of(spark.read.parquet(*map(str, data_files(facts) - before)), "order_id") == [(1,), (3,)]
+
+    def test_replaced_and_cleared_days_are_found_and_older_rows_take_over(self, spark, warehouse):
+        shipped = [(n, 1, "2025-01-05 10:00:00", "1.00", "SHIPPED", n, 1, "1.00", "2025-01-06") for n in (0, 4)]
+        warehouse.orders.append(frame(spark, schemas.ORDER_HISTORY, shipped))
+        assert self.refreshed(warehouse) == ["updated", *["unchanged"] * 3, "inserted"]
+        warehouse.orders.clear_day(self.NEXT_DAY)
+        warehouse.products.replace_day(frame(spark, schemas.PRODUCT_HISTORY, self.PRODUCTS[:2]), self.DAY)
+        assert self.refreshed(warehouse) == ["updated", "unchanged", "updated", "unchanged", "deleted"]
+        stored = data_files(warehouse.path("facts"))
+        assert self.refreshed(warehouse) == ["unchanged"] * 4 and data_files(warehouse.path("facts")) == stored
+
+    def test_a_changed_order_and_a_late_file_reach_the_fact(self, spark, warehouse, inbox):
+        write_feedback(inbox, "2025-01-09", "2,1,newer,5,")
+        catch_up_feedback(inbox, warehouse)
+        refresh_order_fact(warehouse)
+
+        cancelled = frame(spark, schemas.ORDERS, [(0, 1, "2025-01-05 10:00:00", "1.00", "cancelled", "2025-02-01")])
+        load_changed_orders(cancelled, frame(spark, schemas.ORDER_ITEMS, [(0, 0, 1, "1.00")]), warehouse, MONDAY)
+        write_feedback(inbox, "2025-01-07", "2,1,older,1,", "3,1,late,2,")
+        catch_up_feedback(inbox, warehouse)
+        assert self.refreshed(warehouse) == ["updated", "unchanged", "unchanged", "updated"]
+        assert rows_of(warehouse.watermarks.read()) == [("changed_orders", "2025-02-17", "2025-02-01 00:00:00")]

@@ -23,7 +23,7 @@ EXACT_QUERIES = [
     pytest.param(query, getattr(sql, SQL_NAMES.get(name, name.upper())), id=name)
     for queries, sql in [(plan_queries, plan_sql), (audit_queries, audit_sql), (report_queries, report_sql)]
     for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("approx_")
+    if query.__module__ == queries.__name__ and not name.startswith(("approx_", "_"))
 ]
 
 
