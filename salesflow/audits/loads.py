@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from salesflow.audits.orders import judged_items, judged_orders
 from salesflow.functions.dates import date_series, format_date
+from salesflow.operators.dedup import first_per_key, latest, lowest
 from salesflow.operators.joins import flag_matches
 from salesflow.operators.rows import union_batches
 from salesflow.plans.current import FEEDBACK_KEYS, current_feedback, current_orders
-from salesflow.plans.feedback import FEEDBACK, parse_feedback
+from salesflow.plans.feedback import FEEDBACK, FEEDBACK_SERIES, archived_records, parse_feedback
 from salesflow.plans.orders import ORDERS
 from salesflow.plans.products import catalogue_records
 from salesflow.plans.warehouse import Warehouse
@@ -86,17 +87,27 @@ def fact_coverage(staged_orders: DataFrame, staged_products: DataFrame, staged_f
     )
 
 
-def control_totals(orders: DataFrame, items: DataFrame, responses: DataFrame, records: DataFrame) -> DataFrame:
+def control_totals(
+    orders: DataFrame, items: DataFrame, responses: DataFrame, files: DataFrame, records: DataFrame
+) -> DataFrame:
     """Per source, how many rows pass validation and how many fail it for each reason.
 
-    A source's counts add up to its size, so no row goes unaccounted for.
+    A source's counts add up to its size, so no row goes unaccounted for. Archived feedback records that no load
+    reads count as of an ``unlisted_file``, of a ``stray_file`` that is not named like a day, or as an
+    ``empty_record``.
     """
+    never_read = (
+        F.when(~F.col("is_listed"), "unlisted_file")
+        .when(FEEDBACK_SERIES.date_of(F.col("filename")).isNull(), "stray_file")
+        .when(F.col("record_text") == "", "empty_record")
+    )
+    skipped = flag_matches(records, files, ["filename"], "is_listed").select(never_read.alias("reason")).dropna()
     judged = {
         "orders": judged_orders(orders, items),
         "order_items": judged_items(orders, items),
         "product_calls": with_failure_reason(responses),
         "products": catalogue_records(responses),
-        "feedback": parse_feedback(records),
+        "feedback": parse_feedback(archived_records(files, records)).select("reason").union(skipped),
     }
     outcomes = union_batches(
         rows.select(F.lit(name).alias("source"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
@@ -110,14 +121,14 @@ def load_lag(staged_orders: DataFrame) -> DataFrame:
     """Per order month, how many orders were first loaded how many days after their day.
 
     ``share_loaded`` is the share that had arrived by that lag. It tells how long a day's figures stay
-    provisional, and how many days of overlap an incremental load needs.
+    provisional, and how many days of overlap an incremental load needs. An order's day is the one that its first
+    load gave it, since a later correction says nothing about how long it took to arrive.
     """
-    order_day, orders = F.col("order_day"), F.col("order_count")
+    order_day, orders = F.col("order_date").cast("date"), F.col("order_count")
     in_month = Window.partitionBy("order_month")
     return (
-        staged_orders.groupBy("order_id")
-        .agg(F.max("order_date").cast("date").alias("order_day"), F.min("part_dt").alias("first_load"))
-        .withColumns({"order_month": F.trunc(order_day, "month"), "lag_days": F.datediff("first_load", order_day)})
+        first_per_key(staged_orders, ["order_id"], lowest("part_dt") + latest("order_date"))
+        .withColumns({"order_month": F.trunc(order_day, "month"), "lag_days": F.datediff("part_dt", order_day)})
         .groupBy("order_month", "lag_days")
         .agg(F.count("*").alias("order_count"))
         .withColumn("share_loaded", F.sum(orders).over(in_month.orderBy("lag_days")) / F.sum(orders).over(in_month))

@@ -20,7 +20,7 @@ def judged_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The source rows, unchanged, each with the first ``reason`` for which the load drops it, or null."""
     reason = F.coalesce(_row_problem(orders), F.when(~F.col("has_items"), "no_items"))
     flagged = flag_matches(orders, valid_items(items), ["order_id"], "has_items")
-    return flagged.select(*orders.columns, reason.alias("reason"))
+    return flagged.withColumn("reason", reason).drop("has_items")
 
 
 def judged_items(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def judged_items(orders: DataFrame, items: DataFrame) -> DataFrame:
         .when(F.isnull("has_valid_row"), "unknown_order")
         .when(~F.col("has_valid_row"), "rejected_order")
     )
-    return skew_join(items, known, ["order_id"], "left").select(*items.columns, reason.alias("reason"))
+    return skew_join(items, known, ["order_id"], "left").withColumn("reason", reason).drop("has_valid_row")
 
 
 def order_rejects(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from salesflow.plans.feedback import FEEDBACK, archived_records
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.watermarks import read_watermark
 from salesflow.sources.extract import DEFAULT_LOAD_DATE, read_table, read_tables
+from salesflow.sources.responses import with_load_date
 
 ORDER_DATABASE = ("src_orders", "src_order_items", "src_customers", "src_payments")
 
@@ -47,14 +48,15 @@ def source_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def api_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logged failures of the product service; their bodies stay in the rejects table."""
-    failures = catalogue.api_failures(read_table(spark, sf_dir, "product_responses"))
-    return Warehouse.scratch(spark).quarantine("product_calls", failures).drop("body", "part_dt")
+    calls = with_load_date(read_table(spark, sf_dir, "product_responses"))
+    failures = Warehouse.scratch(spark).quarantine("product_calls", catalogue.api_failures(calls), calls)
+    return failures.drop("body", "part_dt")
 
 
 def product_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantined catalogue records; their JSON stays in the rejects table."""
-    rejects = catalogue.product_rejects(read_table(spark, sf_dir, "product_responses"))
-    return Warehouse.scratch(spark).quarantine("products", rejects).drop("record_json")
+    calls = with_load_date(read_table(spark, sf_dir, "product_responses"))
+    return Warehouse.scratch(spark).quarantine("products", catalogue.product_rejects(calls), calls).drop("record_json")
 
 
 def infer_catalogue_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,9 +114,8 @@ def order_fact_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per source, the rows that pass validation and those that fail it for each reason."""
-    records = archived_records(*read_tables(spark, sf_dir, "feedback_files", "feedback_records"))
-    sources = read_tables(spark, sf_dir, "src_orders", "src_order_items", "product_responses")
-    return loads.control_totals(*sources, records)
+    sources = "src_orders", "src_order_items", "product_responses", "feedback_files", "feedback_records"
+    return loads.control_totals(*read_tables(spark, sf_dir, *sources))
 
 
 def order_load_lag(spark: SparkSession, sf_dir: str) -> DataFrame:

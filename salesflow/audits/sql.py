@@ -217,7 +217,13 @@ WITH counts AS (
     UNION ALL SELECT 'order_items', NULL, count(*) FROM ({VALID_ITEMS}) SEMI JOIN ({VALID_ORDERS}) USING (order_id)
     UNION ALL SELECT 'product_calls', reason, count(*) FROM ({JUDGED_RESPONSES}) GROUP BY reason
     UNION ALL SELECT 'products', reason, count(*) FROM ({CATALOGUE_RECORDS}) GROUP BY reason
-    UNION ALL SELECT 'feedback', reason, count(*) FROM ({PARSED_FEEDBACK}) GROUP BY reason)
+    UNION ALL SELECT 'feedback', reason, count(*) FROM ({PARSED_FEEDBACK}) GROUP BY reason
+    UNION ALL SELECT 'feedback', 'unlisted_file', count(*)
+        FROM feedback_records ANTI JOIN feedback_files USING (filename)
+    UNION ALL SELECT 'feedback', 'stray_file', count(*)
+        FROM feedback_records SEMI JOIN feedback_files USING (filename) ANTI JOIN ({DAILY_FILES}) USING (filename)
+    UNION ALL SELECT 'feedback', 'empty_record', count(*)
+        FROM feedback_records SEMI JOIN ({DAILY_FILES}) USING (filename) WHERE record_text = '')
 SELECT source, coalesce(reason, 'accepted') AS outcome, n AS row_count, n / sum(n) OVER (PARTITION BY source) AS share
 FROM counts
 WHERE n > 0"""
@@ -225,8 +231,8 @@ WHERE n > 0"""
 ORDER_LOAD_LAG = f"""
 WITH lags AS (
     SELECT date_trunc('month', order_date)::DATE AS order_month, (first_load - order_date::DATE)::INT AS lag_days
-    FROM ({CURRENT_ORDERS})
-    JOIN (SELECT order_id, min(part_dt) AS first_load FROM stg_orders GROUP BY order_id) USING (order_id))
+    FROM (SELECT order_id, part_dt AS first_load, max(order_date) AS order_date FROM stg_orders GROUP BY ALL)
+    JOIN (SELECT order_id, min(part_dt) AS first_load FROM stg_orders GROUP BY order_id) USING (order_id, first_load))
 SELECT DISTINCT *, count(*) OVER (PARTITION BY order_month, lag_days) AS order_count,
     cume_dist() OVER (PARTITION BY order_month ORDER BY lag_days) AS share_loaded
 FROM lags"""
