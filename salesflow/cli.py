@@ -14,6 +14,7 @@ from salesflow.session import build_session
 JOBS = (
     jobs.nightly,
     jobs.load_orders,
+    jobs.load_orders_by,
     jobs.load_order_changes,
     jobs.load_reconciled_orders,
     jobs.load_products,
@@ -24,6 +25,7 @@ JOBS = (
     jobs.refresh_fact,
     jobs.merge_products,
     jobs.backfill_feedback,
+    jobs.merge_feedback,
     jobs.compact_orders,
     jobs.publish,
     jobs.mirror_sources,
@@ -41,6 +43,7 @@ def day(text: str) -> date:
 
 POSITIONALS = {
     "table": {"choices": list(DATABASE_TABLES)},
+    "column": {"help": "a date or time of the orders or their items"},
     "query_name": {"choices": sorted(jobs.QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "stream_name": {"choices": list(jobs.STREAMS), "metavar": "NAME", "help": "one of %(choices)s"},
     "inputs": {"nargs": "+", "metavar": "FOLDER", "help": "where the files of each of the stream's sources arrive"},
@@ -49,11 +52,13 @@ POSITIONALS = {
 OPTIONS = {
     "warehouse": {"help": "the warehouse's folder, on any file system that Spark can write"},
     "load_date": {"type": day, "default": "today", "help": "the day that the load counts for (default: today in UTC)"},
-    "as_of": {"type": day, "default": "today", "help": "an audit's load date or a model's cutoff (default: today)"},
+    "as_of": {"type": day, "help": "an audit's load date (default: today) or a model's cutoff (default: by the data)"},
     "extract": {"help": "a folder of Parquet copies of the source tables, to read instead"},
     "feedback_folder": {"help": "the folder of the daily feedback_YYYY_MM_DD.csv files"},
     "url": {"help": "the product service's address, with {page} in place of a page number"},
-    "pages": {"type": int, "help": "how many pages to request (default: %(default)s)"},
+    "attempts": {"type": int, "help": "how often to try a page at most (default: %(default)s)"},
+    "empty_page_ends": {"action": "store_true", "help": "an empty array ends the catalogue, as status 404 does"},
+    "by_last_change": {"action": "store_true", "help": "load orders by last_updated instead of by their date"},
     "overlap_days": {"type": int, "help": "read this many loaded days again, to catch late orders"},
     "lookback_days": {"type": int, "help": "read files at most this many days old (default: %(default)s)"},
     "allow_empty": {"action": "store_true", "help": "succeed even if none of the due files is there"},

@@ -7,11 +7,10 @@ Parquet copies. Every job can be run again after a failure, or twice, with the s
 import inspect
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schemas
 from salesflow.audits import queries as audit_queries
@@ -19,17 +18,23 @@ from salesflow.audits.catalogue import api_failures, product_rejects
 from salesflow.audits.feedback import quarantine_corrupt_records
 from salesflow.audits.loads import store_volume_alerts
 from salesflow.audits.orders import item_rejects, order_rejects
+from salesflow.audits.reject_log import load_and_log_rejects
 from salesflow.models import queries as model_queries
 from salesflow.plans import extraction, fact, feedback, history, landing, orders, products, refresh, upserts
 from salesflow.plans import queries as plan_queries
-from salesflow.plans.nightly import Sources, rebuild_fact, run_nightly
+from salesflow.plans.nightly import Sources, rebuild_fact
+from salesflow.plans.publishing import publish_tables
 from salesflow.plans.warehouse import Warehouse
 from salesflow.reports import queries as report_queries
 from salesflow.sinks.parquet import replace_table
+from salesflow.sinks.state import State, due_loads
 from salesflow.sources.daily_files import LOOKBACK_DAYS
 from salesflow.sources.database import Database
-from salesflow.sources.extract import read_table, read_tables
-from salesflow.sources.rest import http_transport, page_requests
+from salesflow.sources.extract import read_table, read_tables, read_whole_table
+from salesflow.sources.incremental import high_watermark
+from salesflow.sources.paging import ATTEMPTS, web_service
+from salesflow.sources.responses import with_load_date
+from salesflow.sources.rest import http_transport
 from salesflow.streaming.fact import StreamedFact
 from salesflow.streaming.feedback import FirstFeedback, StagedFeedbackFiles, arriving_feedback
 from salesflow.streaming.orders import CurrentOrders, HourlySales, OrderPayments
@@ -45,6 +50,10 @@ QUERIES = {
     if function.__module__ == module.__name__
 }
 
+# Unless it is given, a query's date of this name lies so many days before the newest staged load of orders. That
+# leaves a model a month, and a forecast two weeks, to be shown against.
+DAYS_BEFORE_LAST_LOAD = {"cutoff": 30, "start": 13, "last_refresh": 7, "since": 0}
+
 
 def _parquet(*table_schemas: str) -> list[Callable[..., DataFrame]]:
     return [partial(parquet_stream, schema=schema) for schema in table_schemas]
@@ -68,18 +77,38 @@ def nightly(
     feedback_folder: str,
     extract: str | None = None,
     url: str | None = None,
-    pages: int = 1,
+    attempts: int = ATTEMPTS,
+    empty_page_ends: bool = False,
+    overlap_days: int = 0,
+    by_last_change: bool = False,
     source_zone: str | None = None,
 ) -> None:
-    """Load orders, products and feedback and, if all three succeed, rebuild the fact table."""
-    due = _due_orders(warehouse, load_date, extract)
-    sources = Sources(*due, _responses(warehouse, load_date, extract, url, pages), feedback_folder)
-    run_nightly(sources, warehouse, load_date, source_zone)
+    """Load orders, products and feedback, log what they drop and, if all three succeed, rebuild the fact table."""
+    due = _due_orders(warehouse, load_date, extract, overlap_days, by_last_change)
+    sources = Sources(*due, _responses(warehouse, load_date, extract, url, attempts, empty_page_ends), feedback_folder)
+    load_and_log_rejects(sources, warehouse, load_date, overlap_days, by_last_change)
+    rebuild_fact(warehouse, source_zone)
+
+
+def load_orders(
+    warehouse: Warehouse,
+    load_date: date,
+    extract: str | None = None,
+    overlap_days: int = 0,
+    by_last_change: bool = False,
+) -> None:
+    """Stage the orders dated, or changed, after the saved watermark, with their items."""
+    due = _due_orders(warehouse, load_date, extract, overlap_days, by_last_change)
+    if by_last_change:
+        orders.load_changed_orders(*due, warehouse, load_date)
+    else:
+        orders.load_orders(*due, warehouse, load_date, overlap_days)
 
 
-def load_orders(warehouse: Warehouse, load_date: date, extract: str | None = None, overlap_days: int = 0) -> None:
-    """Stage the orders dated after the saved watermark, with their items."""
-    orders.load_orders(*_due_orders(warehouse, load_date, extract, overlap_days), warehouse, load_date, overlap_days)
+def load_orders_by(warehouse: Warehouse, load_date: date, column: str, extract: str | None = None) -> None:
+    """Stage all orders with all their columns in staging/orders_by_COLUMN, partitioned by that column's day."""
+    target = warehouse.path(f"staging/orders_by_{column}")
+    orders.load_orders_by(*_orders_since(warehouse, extract, None), target, load_date, column)
 
 
 def load_order_changes(warehouse: Warehouse, load_date: date, extract: str | None = None) -> None:
@@ -98,11 +127,12 @@ def load_products(
     load_date: date,
     extract: str | None = None,
     url: str | None = None,
-    pages: int = 1,
+    attempts: int = ATTEMPTS,
+    empty_page_ends: bool = False,
     only_ordered: bool = False,
 ) -> None:
     """Stage the catalogue, fetched from the product service or taken from an extract's call log."""
-    responses = _responses(warehouse, load_date, extract, url, pages)
+    responses = _responses(warehouse, load_date, extract, url, attempts, empty_page_ends)
     if only_ordered:
         products.load_ordered_products(responses, _source_table(warehouse, extract, "order_items"), warehouse)
     else:
@@ -136,17 +166,25 @@ def build_item_fact(warehouse: Warehouse) -> None:
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
-    """Merge the loads since the last refresh into facts/refreshed."""
-    refresh.refresh_order_fact(*warehouse.staged(), warehouse)
+    """Merge the days that were loaded, loaded again or cleared since the last refresh into facts/refreshed."""
+    refresh.refresh_order_fact(warehouse)
 
 
 def merge_products(warehouse: Warehouse) -> None:
-    """Merge the staged catalogue loads into current/products."""
+    """Merge the catalogue loads staged since the last merge into current/products."""
     table = upserts.product_table(warehouse.spark, warehouse.path("current/products"))
-    upserts.merge_products(warehouse.products.read(), table)
+    merged = State(warehouse.spark, table.path, "merged_days")
+    with due_loads(merged, {"products": warehouse.products.read()}) as loads:
+        if loads:
+            upserts.merge_products(loads["products"].rows, table)
 
 
 def backfill_feedback(warehouse: Warehouse, feedback_folder: str) -> None:
+    """Catch up on the daily feedback files, however old, for the next refresh or rebuild of the fact."""
+    feedback.catch_up_feedback(feedback_folder, warehouse)
+
+
+def merge_feedback(warehouse: Warehouse, feedback_folder: str) -> None:
     """Merge every daily feedback file, however old, into current/feedback."""
     table = upserts.feedback_table(warehouse.spark, warehouse.path("current/feedback"))
     upserts.backfill_feedback(feedback_folder, table)
@@ -159,10 +197,8 @@ def compact_orders(warehouse: Warehouse, load_date: date) -> None:
 
 
 def publish(warehouse: Warehouse, database: str = "default") -> None:
-    """Register the staging tables and their new partitions in the metastore as orders, product and feedback."""
-    tables = {"orders": warehouse.orders, "product": warehouse.products, "feedback": warehouse.feedback}
-    for name, table in tables.items():
-        table.publish(f"{database}.{name}")
+    """Make orders, product, feedback and order_fact known in the metastore. They stay current by themselves."""
+    publish_tables(warehouse, database)
 
 
 def mirror_sources(warehouse: Warehouse, feedback_folder: str, extract: str | None = None) -> None:
@@ -178,8 +214,9 @@ def quarantine(warehouse: Warehouse, load_date: date, extract: str | None = None
     order_rows, items, responses = read("src_orders", "src_order_items", "product_responses")
     warehouse.quarantine("orders", order_rejects(order_rows, items), load_date)
     warehouse.quarantine("order_items", item_rejects(order_rows, items), load_date)
-    warehouse.quarantine("product_calls", api_failures(responses))
-    warehouse.quarantine("products", product_rejects(responses))
+    calls = with_load_date(responses)
+    warehouse.quarantine("product_calls", api_failures(calls), calls)
+    warehouse.quarantine("products", product_rejects(calls), calls)
     records = feedback.archived_records(*read("feedback_files", "feedback_records"))
     quarantine_corrupt_records(records, warehouse, load_date)
 
@@ -189,13 +226,15 @@ def check_volumes(warehouse: Warehouse) -> None:
     store_volume_alerts(warehouse.orders.read(), warehouse.feedback.read(), warehouse)
 
 
-def query(warehouse: Warehouse, query_name: str, as_of: date, extract: str | None = None, show: int = 0) -> None:
+def query(
+    warehouse: Warehouse, query_name: str, as_of: date | None = None, extract: str | None = None, show: int = 0
+) -> None:
     """Run an audit, report or model over the warehouse, or an extract, and store it in results/NAME."""
-    function = QUERIES[query_name]
-    parameters = inspect.signature(function).parameters
-    dates = {name: as_of for name, parameter in parameters.items() if parameter.annotation is date}
+    spark, function, folder = warehouse.spark, QUERIES[query_name], extract or warehouse.root
+    dated = {*inspect.signature(function).parameters} & {"load_date", "load_dates", *DAYS_BEFORE_LAST_LOAD}
+    dates = {name: _query_date(spark, folder, name, as_of) for name in dated}
     target = warehouse.path(f"results/{query_name}")
-    result = replace_table(function(warehouse.spark, extract or warehouse.root, **dates), target)
+    result = replace_table(function(spark, folder, **dates), target)
     log.info("Stored %s in %s", query_name, target)
     if show:
         result.show(show)
@@ -219,7 +258,7 @@ def stream(
 
 def _source_table(warehouse: Warehouse, extract: str | None, table: str) -> DataFrame:
     if extract:
-        return read_table(warehouse.spark, extract, f"src_{table}")
+        return read_whole_table(warehouse.spark, extract, f"src_{table}")
     return extraction.scan_table(warehouse.spark, Database.from_environment(), table)
 
 
@@ -227,19 +266,39 @@ def _orders_since(
     warehouse: Warehouse, extract: str | None, watermark: date | None, overlap_days: int = 0
 ) -> list[DataFrame]:
     if extract:
-        return read_tables(warehouse.spark, extract, "src_orders", "src_order_items")
+        return [_source_table(warehouse, extract, table) for table in ("orders", "order_items")]
     return list(extraction.extract_since(warehouse.spark, Database.from_environment(), watermark, overlap_days))
 
 
-def _due_orders(warehouse: Warehouse, load_date: date, extract: str | None, overlap_days: int = 0) -> list[DataFrame]:
-    return _orders_since(warehouse, extract, warehouse.watermarks.before(orders.ORDERS, load_date), overlap_days)
+def _due_orders(
+    warehouse: Warehouse, load_date: date, extract: str | None, overlap_days: int, by_last_change: bool
+) -> list[DataFrame]:
+    if extract:
+        return _orders_since(warehouse, extract, None)
+    if by_last_change:
+        changed = orders.changes_due(_source_table(warehouse, None, "orders"), warehouse, load_date)
+        return list(extraction.extract_from_first(changed, Database.from_environment()))
+    return _orders_since(warehouse, None, warehouse.watermarks.before(orders.ORDERS, load_date), overlap_days)
 
 
-def _responses(warehouse: Warehouse, load_date: date, extract: str | None, url: str | None, pages: int) -> DataFrame:
+def _responses(
+    warehouse: Warehouse, load_date: date, extract: str | None, url: str | None, attempts: int, empty_page_ends: bool
+) -> DataFrame:
     if url:
-        requests = page_requests(warehouse.spark, url, pages).withColumn("load_date", F.lit(load_date))
-        products.fetch_catalogue(requests, warehouse, http_transport())
-        return products.require_an_answer(warehouse.responses.read_day(load_date))
+        service = web_service(url, http_transport(), empty_page_ends)
+        catalogue = products.fetch_whole_catalogue(service, warehouse, [load_date], attempts)
+        if catalogue.incomplete_days:
+            raise ConnectionError(f"the catalogue of {load_date} is incomplete; a rerun keeps the pages that came")
+        return catalogue.responses
     if extract:
         return read_table(warehouse.spark, extract, "product_responses")
     raise ValueError("the catalogue needs the product service's URL or an extract")
+
+
+def _query_date(spark: SparkSession, folder: str, parameter: str, given: date | None) -> date | list[date]:
+    """The argument for one of a query's dates: the one given, else today for a load, else one from the data."""
+    day = given or datetime.now(UTC).date()
+    if given is None and parameter in DAYS_BEFORE_LAST_LOAD:
+        last_load = high_watermark(read_table(spark, folder, "stg_orders"), "part_dt") or day
+        day = last_load - timedelta(DAYS_BEFORE_LAST_LOAD[parameter])
+    return {"load_dates": [day], "since": datetime.combine(day, time.min)}.get(parameter, day)

@@ -4,9 +4,12 @@ import json
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from salesflow.cli import JOBS, main
+from salesflow.jobs import QUERIES
+from salesflow.plans.fact import FACT_COLUMNS
 from salesflow.sources.database import DatabaseUnavailable
 from tests.support import write_extract, write_feedback
 
@@ -28,13 +31,14 @@ class Shop:
         self.root = folder / "warehouse"
         self.extract = f"--extract {write_extract(folder, SOURCES)}"
         self.feedback = f"--feedback-folder {folder}"
-        self.service = f"--url file://{folder}/page{{page}}.json --pages 4"
+        self.service = f"--url file://{folder}/page{{page}}.json --empty-page-ends"
         # The corrupt second record is made up for the tests.
         write_feedback(str(folder), "2025-02-16", "1,10,Fine!,5,2025-02-16", "cut,short", arrived="2025-02-17 01:00:00")
         write_feedback(str(folder), "2025-02-17", arrived="2025-02-17 02:00:00")
         for page in (1, 2, 3):
             product = {"product_id": page, "name": f"Item {page}", "category": "Toys", "price": 2, "in_stock": True}
             (folder / f"page{page}.json").write_text(json.dumps([product]))
+        (folder / "page4.json").write_text("[]")
 
     def run(self, command: str) -> None:
         main([*command.split(), "--warehouse", str(self.root)])
@@ -59,6 +63,28 @@ def test_the_nightly_run_builds_the_fact(shop):
     ]
 
 
+def test_the_nightly_run_logs_and_counts_what_it_drops(shop):
+    logged = shop.select("source, reason, origin, raw[:13]", "rejects/log")
+    assert logged == [
+        ("feedback", "corrupt", "feedback_2025_02_16.csv", "cut,short"),
+        ("orders", "missing_customer_id", "3", '{"order_id":3'),
+    ]
+    assert shop.select("source, staged_rows, dropped_rows", "audits/load_counts") == [
+        ("feedback", 1, 1),
+        ("order_items", 0, 0),
+        ("orders", 2, 1),
+        ("product_calls", 0, 0),
+        ("products", 3, 0),
+    ]
+
+
+def test_landing_keeps_undeclared_columns(spark, tmp_path):
+    shop, file = Shop(tmp_path), tmp_path / "src_payments.parquet"
+    pq.write_table(pq.read_table(file).append_column("terminal", [["till 2"]]), file)
+    shop.run(f"land payments {shop.extract}")
+    assert shop.select("payment_id, terminal", "raw/payments") == [(1, "till 2")]
+
+
 def test_the_loads_can_also_run_one_by_one(spark, tmp_path):
     shop = Shop(tmp_path)
     shop.run(f"load-orders --load-date 2025-02-17 {shop.extract}")
@@ -78,7 +104,9 @@ def test_the_loads_can_also_run_one_by_one(spark, tmp_path):
         ("build-item-fact", "facts/order_items", 2),
         ("refresh-fact", "facts/refreshed/facts", 2),
         ("merge-products", "current/products", 3),
-        ("backfill-feedback {shop.feedback}", "current/feedback", 1),
+        ("backfill-feedback {shop.feedback}", "staging/caught_up_feedback", 1),
+        ("merge-feedback {shop.feedback}", "current/feedback", 1),
+        ("load-orders-by last_updated {shop.extract}", "staging/orders_by_last_updated", 2),
         ("compact-orders --load-date 2025-03-01", "compacted/2025-03-01", 2),
         ("check-volumes", "audits/load_volumes", 2),
         ("query daily_sales", "results/daily_sales", 1),
@@ -102,13 +130,27 @@ def test_published_tables_answer_sql(spark, shop):
     shop.run("publish")
     joined = "orders JOIN product USING (product_id) JOIN feedback USING (order_id, customer_id)"
     assert spark.sql(f"SELECT order_id, name, rating FROM {joined}").collect() == [(1, "Item 1", 5.0)]
+    assert spark.sql("SELECT * FROM order_fact").columns == list(FACT_COLUMNS)
+
+
+def test_a_query_takes_its_dates_from_the_option_or_the_data(spark, shop, monkeypatch):
+    seen = []
+
+    def record_dates(spark, folder, cutoff, since):
+        seen.append((str(cutoff), str(since)))
+        return spark.range(1)
+
+    monkeypatch.setitem(QUERIES, "order_cancellation_risk", record_dates)
+    shop.run("query order_cancellation_risk")
+    shop.run("query order_cancellation_risk --as-of 2025-02-01")
+    assert seen == [("2025-01-18", "2025-02-17 00:00:00"), ("2025-02-01", "2025-02-01 00:00:00")]
 
 
 def test_quarantining_twice_logs_nothing_twice(shop):
     for _ in range(2):
         shop.run("quarantine --load-date 2025-02-17")
-    reasons = [shop.select("reason", f"rejects/{name}") for name in ("orders", "product_calls", "feedback_records")]
-    assert reasons == [[("missing_customer_id",)], [("no_answer",)], [("too_few_fields",)]]
+    reasons = [shop.select("reason", f"rejects/{name}") for name in ("orders", "feedback_records")]
+    assert reasons == [[("missing_customer_id",)], [("too_few_fields",)]]
 
 
 def test_the_fact_can_follow_the_staging_tables(shop):
@@ -123,7 +165,7 @@ def test_unreachable_sources_fail_the_job(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("SALESFLOW_JDBC_URL", raising=False)
     with pytest.raises(DatabaseUnavailable):
         shop.run("load-orders")
-    with pytest.raises(ConnectionError, match="no call to the product service succeeded"):
+    with pytest.raises(ConnectionError, match="is incomplete"):
         shop.run(f"load-products --url file://{tmp_path}/absent.json")
 
 
