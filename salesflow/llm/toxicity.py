@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.arrays import as_lists, combine, distinct, runs_of, top_bits
+from salesflow.llm.arrays import as_lists, combine, distinct, offsets_of, run_sums, runs_of, top_bits
 from salesflow.llm.frames import map_texts
-from salesflow.llm.training import Examples, SampleBound, draw_examples, sigmoid
+from salesflow.llm.training import Examples, SampleBound, collect_examples, draw_sample, sigmoid
 from salesflow.llm.words import Words, hash_strings
+from salesflow.storage import materialized
 
 # Each feature joins the words at these distances before a place: a word, a bigram, and a bigram with a gap.
 TEMPLATES = ((0,), (1, 0), (2, 0))
@@ -54,7 +55,20 @@ def fit_toxicity(
     Other labels are ignored. With none at all, every text scores one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    return _fit(draw_examples(documents, known, map_texts("text", _feature_sets, "array<int>"), bound), settings)
+    drawn, totals = draw_sample(documents, known, map_texts("text", _feature_sets, "array<int>"), bound)
+    with materialized(drawn) as sample:
+        ratios = _log_count_ratios(sample).toArrow().sort_by("feature")
+        features, scale = ratios["feature"].to_numpy(), ratios["ratio"].to_numpy()
+        shared = documents.sparkSession.sparkContext.broadcast(features)
+
+        @F.arrow_udf("array<int>")
+        def coordinates(feature_sets: pa.Array) -> pa.Array:
+            values, offsets = runs_of(feature_sets)
+            is_scaled, places = _look_up(shared.value, values)
+            return as_lists(places, offsets_of(run_sums(is_scaled, offsets)))
+
+        examples = collect_examples(sample.withColumn("features", coordinates("features")), totals)
+    return _fit(examples, features, scale, settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -108,15 +122,10 @@ def _look_up(table: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nd
     return known, places[known].astype(np.int32)
 
 
-def _fit(examples: Examples, settings: FtrlSettings) -> ToxicityModel:
+def _fit(examples: Examples, features: np.ndarray, scale: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     values, offsets = runs_of(examples.features)
-    # A feature of a single example could only memorise it.
-    ordered = np.sort(values)
-    features = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-    rows = [_look_up(features, values[start:end])[1] for start, end in zip(offsets, offsets[1:])]
-    scale = _log_count_ratios(rows, examples.labels, len(features))
     # The bias is one more coordinate, present in every row.
-    rows = [np.append(row[scale[row] != 0], len(features)) for row in rows]
+    rows = [np.append(values[start:end], len(features)) for start, end in zip(offsets, offsets[1:])]
     weights = _follow_regularized_leader(rows, examples.labels, np.append(scale, 1.0), settings)
     # The sample holds the two labels at different rates, which shifts the log odds by a known amount.
     harmless, toxic = (examples.weights[examples.labels == label].max(initial=1) for label in (0, 1))
@@ -124,15 +133,24 @@ def _fit(examples: Examples, settings: FtrlSettings) -> ToxicityModel:
     return ToxicityModel(features[used], weights[used] * scale[used], float(weights[-1] + np.log(toxic / harmless)))
 
 
-def _log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
-    """How much likelier each feature is in toxic rows, in log odds, moved towards 0 by its sampling error."""
-    counts = np.zeros((2, width), np.float32)
-    for row, label in zip(rows, labels):
-        counts[label, row] += 1
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    ratio = np.log((counts[1] / shares[1] + 1) / (counts[0] / shares[0] + 1))
-    error = np.sqrt((1 / (counts + 1)).sum(axis=0))
-    return np.sign(ratio) * np.maximum(np.abs(ratio) - 2 * error, 0)
+def _log_count_ratios(sample: DataFrame) -> DataFrame:
+    """How much likelier each ``feature`` is in toxic rows, in log odds, moved towards 0 by its sampling error.
+
+    Nearly all features come out as 0. They could not change a prediction, and are left out.
+    """
+    rows = dict(sample.groupBy("label").count().collect())
+    harmless, toxic = (F.count_if(F.col("label") == label) for label in (0, 1))
+    toxic_share = (rows.get(1, 0) + 1) / (sum(rows.values()) + 2)
+    ratio = F.log((toxic / toxic_share + 1) / (harmless / (1 - toxic_share) + 1))
+    beyond_error = F.abs(ratio) - 2 * F.sqrt(1 / (toxic + 1) + 1 / (harmless + 1))
+    # A feature of a single example could only memorise it.
+    is_telling = (beyond_error > 0) & (F.count("*") > 1)
+    return (
+        sample.select("label", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.when(is_telling, F.signum(ratio) * beyond_error).alias("ratio"))
+        .dropna()
+    )
 
 
 def _follow_regularized_leader(

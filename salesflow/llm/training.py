@@ -31,7 +31,14 @@ class Examples(NamedTuple):
 
 
 def draw_examples(documents: DataFrame, labels: DataFrame, features: Column, bound: SampleBound) -> Examples:
-    """The ``features`` of a repeatable sample of the documents that have an integer ``label`` in ``labels``.
+    """The rows of `draw_sample`, collected."""
+    return collect_examples(*draw_sample(documents, labels, features, bound))
+
+
+def draw_sample(
+    documents: DataFrame, labels: DataFrame, features: Column, bound: SampleBound
+) -> tuple[DataFrame, dict[int, int]]:
+    """The ``features`` of a repeatable sample of the documents with an integer ``label``, and each label's total.
 
     Each label gets an equal share of the sample until its documents run out, so rare ones are not crowded
     out. Null ids and labels are ignored, and of several labels of one id the highest counts. Texts are
@@ -48,14 +55,13 @@ def draw_examples(documents: DataFrame, labels: DataFrame, features: Column, bou
     drawn = draws.join(fitting, "doc_id").orderBy("draw", "doc_id").limit(bound.rows).toArrow()
     within = (np.cumsum(drawn["rows"]) <= bound.rows) & (np.cumsum(drawn["bytes"]) <= bound.text_bytes)
     chosen = documents.sparkSession.createDataFrame(drawn.select(["doc_id", "label"])[: within.sum()], rated.schema)
-    sample = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("text", "doc_id").alias("order"), "label", features.alias("features"))
-        .repartition(SAMPLE_PARTITIONS, "order")
-        .sortWithinPartitions("order")
-        .toArrow()
-    )
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.select(F.xxhash64("text", "doc_id").alias("order"), "label", features.alias("features")), totals
+
+
+def collect_examples(drawn: DataFrame, totals: dict[int, int]) -> Examples:
+    """A sample as arrays."""
+    sample = drawn.repartition(SAMPLE_PARTITIONS, "order").sortWithinPartitions("order").toArrow()
     found = sample["label"].to_numpy()
     kinds, kind_of, counts = np.unique(found, return_inverse=True, return_counts=True)
     weights = np.array([totals[kind] for kind in kinds], float) / counts
