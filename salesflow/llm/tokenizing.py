@@ -19,7 +19,7 @@ from salesflow.llm.frames import map_texts
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of at most this many segments, none longer than this many bytes.
-REMEMBERED_SEGMENTS, REMEMBERED_BYTES = 700_000, 48
+REMEMBERED_SEGMENTS, REMEMBERED_BYTES = 600_000, 48
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
