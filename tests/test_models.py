@@ -250,12 +250,9 @@ def test_themes_separate_two_vocabularies(spark):
     }
 
 
-def test_themes_cover_all_texts_however_many_words_there_are(spark):
-    staged = spark.range(240_000).selectExpr(
-        "id AS order_id",
-        "id AS customer_id",
-        "translate(string(id % 80000 + 100000), '0123456789', 'bcdfghjklm') AS feedback_text",
-        "3D AS rating",
-        "DATE '2024-11-01' AS part_dt",
-    )
-    assert sum(row.feedback_count for row in feedback_themes(staged, themes=2).collect()) == 240_000
+def test_themes_cover_the_texts_of_the_rarest_words_however_many_words_there_are(spark):
+    words = [str(100_000 + n).translate(str.maketrans("0123456789", "bcdfghjklm")) for n in range(71_000)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 70_000, 100)] * 4 + words[70_000:] * 3
+    rows = [(n, n, text, 3.0, None, "feedback_2024_11_01.csv", "2024-11-01") for n, text in enumerate(texts)]
+    themes = feedback_themes(frame(spark, schemas.STAGED_FEEDBACK, rows), themes=2)
+    assert sum(row.feedback_count for row in themes.collect()) == len(texts)
