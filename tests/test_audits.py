@@ -1,13 +1,173 @@
-"""Audits and reports against figures worked out by hand, and against sums that must hold on any data."""
+"""The audits against figures worked out by hand, and against sums that must hold on any data."""
+
+from datetime import date
+
+import pytest
 
 from salesflow import schemas
-from salesflow.audits import loads, queries
+from salesflow.audits import catalogue, feedback, loads, orders, queries
 from salesflow.sources.extract import read_table
 from tests.support import frame, rows_of
 
 
-def line(order_id, ordered, loaded):
-    return order_id, 1, f"{ordered} 10:00:00", "1.00", "PAID", 7, 1, "1.00", loaded
+def line(order_id, ordered, loaded, product_id=7):
+    return order_id, 1, f"{ordered} 10:00:00", "1.00", "PAID", product_id, 1, "1.00", loaded
+
+
+def order(order_id, total="1.00", ordered="2025-01-10", status="paid", changed="2025-01-10", customer_id=1):
+    return order_id, customer_id, f"{ordered} 10:00:00", total, status, f"{changed} 12:00:00"
+
+
+def remark(order_id, customer_id, loaded, rating=None):
+    return order_id, customer_id, "text", rating, None, "a.csv", loaded
+
+
+@pytest.fixture
+def source(spark):
+    """The order database's orders and items."""
+    heads = [order(1, "7.00"), order(1, "6.00"), order(2), order(3, ordered="2025-02-30"), order(None)]
+    heads += [order(4, customer_id=None), order(5, None)]
+    items = [(1, 7, 2, "3.00"), (1, 8, None, "9.00"), (2, None, 1, "1.00"), (3, 7, 1, "1.00"), (5, 7, -1, "2.50")]
+    items += [(6, 7, 1, "1.00"), (None, None, 1, "1.00")]
+    return frame(spark, schemas.ORDERS, heads), frame(spark, schemas.ORDER_ITEMS, items)
+
+
+@pytest.fixture
+def listings(spark):
+    rows = [
+        (7, "Mug", "kitchen", "0.80", True, "2025-01-06"),
+        (8, "Lamp", "home", "2.00", True, "2025-01-06"),
+        (7, "Mug", "kitchen", "1.50", False, "2025-01-13"),
+    ]
+    return frame(spark, schemas.PRODUCT_HISTORY, rows)
+
+
+@pytest.fixture
+def archive(spark):
+    """Two feedback files, of which the late one is empty. The records are made up, and some broken on purpose."""
+    header, first = ",".join(schemas.FEEDBACK_CSV_COLUMNS), "feedback_2025_01_02.csv"
+    files = [(first, "2025-01-02 23:59:59", header), ("feedback_2025_01_03.csv", "2025-01-04 00:00:00", header)]
+    texts = ["1,1,good,5,2025-01-02", "1,1,bad #1,9,2025-01-02", "2,,,3,2025-02-30", "3,1,cut off", ""]
+    records = [(number, first, text) for number, text in enumerate(texts)]
+    return frame(spark, schemas.FEEDBACK_FILES, files), frame(spark, schemas.FEEDBACK_RECORDS, records)
+
+
+def test_a_dropped_order_or_item_has_the_first_reason_that_applies(source):
+    assert rows_of(orders.order_rejects(*source), "order_id", "reason") == [
+        (2, "no_items"),
+        (3, "bad_order_date"),
+        (4, "missing_customer_id"),
+        (None, "missing_order_id"),
+    ]
+    assert rows_of(orders.item_rejects(*source), "order_id", "reason") == [
+        (2, "missing_product_id"),
+        (3, "rejected_order"),
+        (6, "unknown_order"),
+        (None, "missing_order_id"),
+    ]
+
+
+def test_each_stated_total_of_an_order_is_checked_for_itself(source):
+    assert rows_of(orders.total_mismatches(*source)) == [
+        (1, "7.00", "6.00", "1.00", 2, 1),
+        (5, None, "-2.50", None, 1, 0),
+    ]
+
+
+def test_payments_are_held_against_the_newest_total(spark):
+    heads = [order(1, "5.00"), order(1, "2.00", changed="2025-01-11"), *map(order, range(2, 6)), order(6, None)]
+    money = [(1, "1.50", "captured"), (1, "0.50", "Captured"), (2, "1.00", "failed"), (3, "0.99", "captured")]
+    money += [(4, "1.01", "captured"), (5, "1.00", "captured"), (5, "0.10", "refunded"), (7, "1.00", "captured")]
+    payments = frame(spark, f"order_id bigint, amount {schemas.MONEY}, status string", money)
+    assert rows_of(orders.payment_reconciliation(frame(spark, schemas.ORDERS, heads), payments)) == [
+        (1, "2.00", "2.00", "0.00", "settled"),
+        (2, "1.00", "0.00", "0.00", "unpaid"),
+        (3, "1.00", "0.99", "0.00", "underpaid"),
+        (4, "1.00", "1.01", "0.00", "overpaid"),
+        (5, "1.00", "1.00", "0.10", "refunded"),
+        (6, None, "0.00", "0.00", "no_total"),
+        (7, None, "1.00", "0.00", "unknown_order"),
+    ]
+
+
+def test_an_unstaged_order_is_missed_if_its_day_was_loaded(spark):
+    heads = [order(1), order(2), order(2, status="shipped", changed="2025-01-12"), order(3)]
+    heads = frame(spark, schemas.ORDERS, [*heads, order(4, ordered="2025-01-11")])
+    staged = frame(spark, schemas.ORDER_HISTORY, [line(order_id, "2025-01-10", "2025-01-10") for order_id in (1, 2)])
+    findings = rows_of(orders.source_warehouse_diff(heads, staged), "order_id", "finding")
+    assert findings == [(1, "same"), (2, "changed"), (3, "missed"), (4, "new")]
+
+
+def test_only_ordered_products_that_the_newest_load_lacks_are_reported(spark, listings):
+    staged = [line(1, "2025-01-10", "2025-01-10", product_id) for product_id in (7, 8, 8, 9)]
+    assert rows_of(catalogue.stale_products(frame(spark, schemas.ORDER_HISTORY, staged), listings)) == [
+        (8, "stale", "2025-01-06", 2, "2.00", "2025-01-10 10:00:00"),
+        (9, "never_listed", None, 1, "1.00", "2025-01-10 10:00:00"),
+    ]
+
+
+def test_a_catalogue_price_holds_from_the_day_of_its_load(spark, listings):
+    staged = [line(day, f"2025-01-{day:02}", "2025-01-31") for day in (5, 12, 13, 31)]
+    priced = catalogue.price_at_order_time(frame(spark, schemas.ORDER_HISTORY, staged), listings)
+    assert rows_of(priced, "order_id", "catalogue_dt", "in_stock", "price_gap") == [
+        (5, None, None, None),
+        (12, "2025-01-06", True, "0.20"),
+        (13, "2025-01-13", False, "-0.50"),
+        (31, "2025-01-13", False, "-0.50"),
+    ]
+
+
+def test_every_day_after_the_watermark_owes_a_file(archive):
+    gaps = feedback.file_gaps(*archive, watermark=date(2025, 1, 1), load_date=date(2025, 1, 10))
+    assert rows_of(gaps, "file_date", "in_lookback", "file_state", "record_count") == [
+        ("2025-01-02", False, "on_time", 4),
+        ("2025-01-03", True, "late", 0),
+        *[(f"2025-01-{day:02}", True, "missing", 0) for day in range(4, 11)],
+    ]
+
+
+def test_a_record_counts_under_each_of_its_flaws(archive):
+    assert rows_of(feedback.quality_report(*archive)) == [
+        ("feedback_2025_01_02.csv", 4, *[1] * 7),
+        ("feedback_2025_01_03.csv", *[0] * 8),
+    ]
+
+
+def test_feedback_that_attaches_to_no_order_is_listed_and_not_counted_as_coverage(spark, listings):
+    staged = [line(1, "2025-01-10", "2025-01-10"), line(1, "2025-01-10", "2025-01-12")]
+    staged += [line(2, "2025-01-10", "2025-01-11", product_id=9), line(3, "2025-01-10", "2025-01-10")]
+    remarks = [remark(1, 1, "2025-01-12", 4.0), remark(2, 1, "2025-01-12"), remark(3, 2, "2025-01-12", 1.0)]
+    remarks += [remark(4, 1, "2025-01-12"), remark(None, 1, "2025-01-12")]
+    staged, remarks = frame(spark, schemas.ORDER_HISTORY, staged), frame(spark, schemas.STAGED_FEEDBACK, remarks)
+    unmatched = rows_of(feedback.unmatched_feedback(staged, remarks), "order_id", "reason")
+    assert unmatched == [(3, "other_customer"), (4, "unknown_order"), (None, "missing_id")]
+    assert rows_of(loads.fact_coverage(staged, listings, remarks)) == [("2025-01-10", 3, 2, 2, 1, 1)]
+
+
+def test_a_watermark_must_be_the_latest_day_that_its_load_staged(spark):
+    staged = [line(1, "2025-01-09", "2025-01-10"), line(2, "2025-01-11", "2025-01-11")]
+    saved = [("orders", f"2025-01-{day}", "2025-01-09") for day in (10, 11, 12)]
+    audit = loads.watermark_audit(
+        frame(spark, schemas.ORDER_HISTORY, staged),
+        frame(spark, schemas.STAGED_FEEDBACK, [remark(1, 1, "2025-01-10")]),
+        frame(spark, schemas.LOAD_STATE, saved),
+    )
+    assert rows_of(audit, "table_name", "load_date", "finding") == [
+        ("feedback", "2025-01-10", "not_saved"),
+        ("orders", "2025-01-10", "ok"),
+        ("orders", "2025-01-11", "wrong"),
+        ("orders", "2025-01-12", "no_data"),
+    ]
+
+
+def test_volumes_are_held_against_the_median_of_the_week_before(spark):
+    counts = [4] * 7 + [0, 1, 7, 2, 6]
+    staged = [line(1, "2025-01-01", f"2025-01-{day:02}") for day, rows in enumerate(counts, 1) for _ in range(rows)]
+    alerts = loads.volume_alerts(frame(spark, schemas.ORDER_HISTORY, staged), frame(spark, schemas.STAGED_FEEDBACK, []))
+    assert [day[1:] for day in rows_of(alerts, "load_date", "baseline", "alert")] == [
+        *[(None, "ok")] * 7,
+        *[(4, alert) for alert in ("missing", "low", "high", "ok", "ok")],
+    ]
 
 
 def test_lag_goes_by_the_date_that_an_order_had_in_its_first_load(spark):
