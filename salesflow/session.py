@@ -25,7 +25,11 @@ TUNING = {
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("salesflow").config(map={**STARTUP_SETTINGS, **(overrides or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply `TUNING` and return the session. Call it on one built elsewhere, so that hot keys are split early."""
     given = spark.sparkContext.getConf()
     for name, value in TUNING.items():
         if not given.contains(name):
