@@ -3,14 +3,14 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.functions.numbers import line_total, money_sum
 from salesflow.functions.text import standardize_status
-from salesflow.operators.conform import warehouse_schema
-from salesflow.operators.dedup import newest_rows
+from salesflow.operators.conform import quoted, warehouse_schema
+from salesflow.operators.dedup import hot_keys, newest_rows
 from salesflow.operators.joins import skew_join
 from salesflow.operators.key_sets import within_id_ranges
 from salesflow.operators.rows import (
@@ -34,6 +34,7 @@ ORDER_KEYS = ("order_id", "customer_id")
 ITEM_KEYS = ("order_id", "product_id")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status")
 ITEM_COLUMNS = (*ITEM_KEYS, "quantity", "price")
+CHECK_COLUMNS = ("calculated_total", "is_total_correct")
 SUFFIXES = ("_x", "_y")
 CANCELLED = "CANCELLED"
 
@@ -67,8 +68,7 @@ def order_totals(items: DataFrame) -> DataFrame:
 def flag_total_correct(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``calculated_total`` and ``is_total_correct`` to valid orders. Orders without items vanish."""
     totals = order_totals(items).select("order_id", F.col("calculated_total").try_cast(schemas.MONEY))
-    is_correct = F.coalesce(F.col("total_amount") == F.col("calculated_total"), F.lit(False))
-    return skew_join(orders.drop("calculated_total"), totals, ["order_id"]).withColumn("is_total_correct", is_correct)
+    return _with_total_checked(skew_join(orders.drop("calculated_total"), totals, ["order_id"]))
 
 
 def order_lines(orders: DataFrame, items: DataFrame, only_reconciled: bool = False) -> DataFrame:
@@ -76,14 +76,24 @@ def order_lines(orders: DataFrame, items: DataFrame, only_reconciled: bool = Fal
 
     All columns of both are kept. A name that they share, other than ``order_id``, ends in ``_x`` for the
     order's column and in ``_y`` for the item's.
+
+    A small job first looks for hot orders. Without any, each side is shuffled once and the items are summed
+    where they then lie. With one, they are summed beforehand, so that both joins can be split.
     """
-    checked = flag_total_correct(orders, items)
+    orders, items = orders.drop(*CHECK_COLUMNS), require_keys(items, ITEM_KEYS)
+    order_columns = [*orders.columns, *CHECK_COLUMNS]
+    shared = {*order_columns} & {*items.columns} - {"order_id"}
+    of_order, of_item = ({name: name + suffix for name in shared} for suffix in SUFFIXES)
+    item_columns = [F.col(quoted(name)).alias(of_item.get(name, name)) for name in items.columns]
+    if hot_keys(orders.select("order_id").union(items.select("order_id")), ["order_id"]).isEmpty():
+        amount = F.coalesce(line_total(F.col("quantity"), F.col("price")), F.lit(0))
+        total = F.try_sum(amount).over(Window.partitionBy("order_id")).try_cast(schemas.MONEY).alias("calculated_total")
+        lines = _with_total_checked(orders.join(items.select(*item_columns, total), "order_id"))
+    else:
+        lines = skew_join(flag_total_correct(orders, items), items.select(*item_columns), ["order_id"])
     if only_reconciled:
-        checked = keep_valid(checked, ["is_total_correct"])
-    sides = [checked, require_keys(items, ITEM_KEYS)]
-    if shared := {*checked.columns} & {*items.columns} - {"order_id"}:
-        sides = [side.withColumnsRenamed({name: name + end for name in shared}) for side, end in zip(sides, SUFFIXES)]
-    return skew_join(*sides, ["order_id"])
+        lines = keep_valid(lines, ["is_total_correct"])
+    return lines.select(*map(quoted, dict.fromkeys(order_columns + lines.columns))).withColumnsRenamed(of_order)
 
 
 def orders_after(orders: DataFrame, watermark: date | None, overlap_days: int = 0) -> DataFrame:
@@ -194,6 +204,11 @@ def load_order_changes(orders: DataFrame, warehouse: Warehouse, load_date: date)
     return staged
 
 
+def _with_total_checked(rows: DataFrame) -> DataFrame:
+    is_correct = F.coalesce(F.col("total_amount") == F.col("calculated_total"), F.lit(False))
+    return rows.withColumn("is_total_correct", is_correct)
+
+
 def _staging_lines(orders: DataFrame, items: DataFrame, only_reconciled: bool = False) -> DataFrame:
     """`order_lines` for the table that the facts read: declared columns keep their names, and undeclared ones stay."""
     sides = zip((ORDER_COLUMNS, ITEM_COLUMNS), SUFFIXES)

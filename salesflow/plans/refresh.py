@@ -16,7 +16,7 @@ from salesflow.operators.joins import skew_join
 from salesflow.operators.key_sets import KeySet
 from salesflow.operators.rows import require_keys, union_batches
 from salesflow.plans.current import PRODUCT_VALUES, order_preference, product_preference
-from salesflow.plans.fact import FACT_COLUMNS, enrich_feedback, enrich_product
+from salesflow.plans.fact import FACT_COLUMNS, fact_rows
 from salesflow.plans.upserts import feedback_table, product_table, with_change_type
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.keyed import DELETED, KeyedTable
@@ -81,7 +81,7 @@ class LiveFact:
     def _build(self, loads: Mapping[str, Loads]) -> DataFrame:
         steps = [partial(self._tables[name].overwrite, self._best(name, loads[name].rows)) for name in loads]
         run_together(self.spark, *steps)
-        self.facts.overwrite(_joined(self.orders.read(), self.products.read(), self.feedback.read()))
+        self.facts.overwrite(fact_rows(self.orders.read(), self.products.read(), self.feedback.read()))
         return self.read().withColumn("change_type", F.lit("inserted"))
 
     def _best(self, name: str, staged: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ class LiveFact:
 
     def _changes(self, due: KeySet, store: _Store) -> DataFrame:
         orders = store(self.orders.lookup(due))
-        rows = _joined(orders, self.products.lookup(KeySet(orders.select("product_id"))), self.feedback.lookup(due))
+        rows = fact_rows(orders, self.products.lookup(KeySet(orders.select("product_id"))), self.feedback.lookup(due))
         return compare_facts(self.facts.lookup(due), rows).where(F.col("change_type") != "unchanged")
 
 
@@ -153,7 +153,3 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
         .select(F.coalesce("new", "old").alias("last"), change_type.alias("change_type"))
         .select("last.*", "change_type")
     )
-
-
-def _joined(orders: DataFrame, products: DataFrame, feedback: DataFrame) -> DataFrame:
-    return enrich_feedback(enrich_product(orders, products), feedback).select(*FACT_COLUMNS)

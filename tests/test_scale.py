@@ -73,6 +73,10 @@ class TestHotKeys:
         heads = current_orders(lopsided_lines.withColumn("total_amount", F.col("price")))
         assert largest_share(orders.order_lines(heads, lopsided_lines)) < 0.1
 
+    def test_so_do_the_rows_of_an_order_that_is_repeated_in_the_source(self, lopsided_lines):
+        heads = lopsided_lines.withColumn("total_amount", F.col("price"))
+        assert largest_share(orders.order_lines(heads, lopsided_lines.dropDuplicates(["order_id"]))) < 0.1
+
     def test_so_do_the_orders_of_a_best_seller(self, spark, shop_extract, lopsided_lines):
         staged_products = read_table(spark, shop_extract, "stg_product")
         assert largest_share(catalogue.price_at_order_time(lopsided_lines, staged_products)) < 0.1
@@ -90,13 +94,33 @@ def test_a_huge_basket_is_not_paired_up(spark):
     assert rows_of(frequent_pairs(huge.union(small), 3)) == [(5, 6, 3, 3, 3)]
 
 
-def test_each_staging_table_is_thinned_out_before_its_shuffle(spark, shop_extract):
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_fact_thins_out_its_histories_first_and_joins_feedback_in_place(spark, shop_extract):
     staged = read_tables(spark, shop_extract, "stg_orders", "stg_product", "stg_feedback")
     plan = executed_plan(fact.order_fact(*staged))
-    assert len(re.findall(r"WindowGroupLimit .* 1, Partial", plan)) == plan.count("FileScan") == 3
+    assert re.findall(r"WindowGroupLimit \[(\w+)#.* 1, Partial", plan) == ["order_id", "product_id"]
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 5)
     assert "quantity" not in plan and "filename" not in plan
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_ordinary_orders_and_their_items_are_shuffled_once(spark, shop_extract):
+    heads, items = read_tables(spark, shop_extract, "src_orders", "src_order_items")
+    plan = executed_plan(orders.order_lines(orders.valid_orders(heads), items))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("only_reconciled", [False, True])
+def test_order_lines_are_the_same_whether_or_not_an_order_seems_hot(spark, extract, monkeypatch, only_reconciled):
+    heads, items = read_tables(spark, extract, "src_orders", "src_order_items")
+    heads = orders.valid_orders(heads).withColumns({"price": F.lit("own"), "is_total_correct": F.lit("stale")})
+    items = items.withColumns({name: F.lit("own") for name in ("calculated_total", "total_amount", "gift.note")})
+    ordinary = orders.order_lines(heads, items, only_reconciled)
+    monkeypatch.setattr(orders, "hot_keys", lambda *arguments: spark.range(1))
+    split = orders.order_lines(heads, items, only_reconciled)
+    assert (ordinary.dtypes, rows_of(ordinary)) == (split.dtypes, rows_of(split))
+
+
 def test_a_refresh_reads_only_the_new_partitions(spark, shop_extract, warehouse):
     warehouse.products.append(read_table(spark, shop_extract, "stg_product"))
     merged, staged = State(spark, warehouse.root, "merged"), {"products": warehouse.products.read()}
