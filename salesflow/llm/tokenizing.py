@@ -10,16 +10,21 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from salesflow.llm.arrays import as_binaries, bytes_of, distinct
+from salesflow.llm.arrays import as_binaries, bytes_of, distinct, spans, top_bits
 from salesflow.llm.frames import map_texts
+from salesflow.llm.words import hash_strings
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many segments, none longer than this many bytes.
-REMEMBERED_SEGMENTS, REMEMBERED_BYTES = 600_000, 48
+# A worker remembers this many bytes of segments and their ids, and finds them by a hash of this many bits.
+MEMO_BYTES, MEMO_BITS = 48 << 20, 23
+
+# The tokenizer is asked about this many bytes of new segments at a time.
+ASKED_BYTES = 2048
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
@@ -71,27 +76,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
         self.cuts_texts = True
-        self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tobytes() == self._ask(_PROBE.encode())
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, end to end, and their offsets."""
         data, text_offsets = bytes_of(texts)
         cuts = _cuts(data, text_offsets) if self.cuts_texts else distinct(text_offsets)
         segments = as_binaries(data, cuts).dictionary_encode()
-        if len(self._known) > REMEMBERED_SEGMENTS:
-            self._known.clear()
-        recall = self._known.get
-        encoded = [recall(part) or self._ask(part) for part in segments.dictionary.to_numpy(zero_copy_only=False)]
-        ids, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(segments.indices))
+        ids, offsets = bytes_of(self._recall(segments.dictionary).take(segments.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _ask(self, segment: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(segment.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(segment) <= REMEMBERED_BYTES:
-            self._known[segment] = ids
-        return ids
+    def _forget(self) -> None:
+        self._segments = self._ids = pa.array([b""])
+        self._place_of = np.zeros(1 << MEMO_BITS, np.int32)
+
+    def _recall(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments. A hash only says which entry to compare, so a collision costs just time."""
+        if self._segments.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
+        slots = top_bits(hash_strings(segments), MEMO_BITS)
+        places = self._place_of[slots]
+        unknown = pc.indices_nonzero(pc.not_equal(self._segments.take(places), segments)).to_numpy()
+        new = segments.take(unknown)
+        answers = [self._ask(new[first:end]) for first, end in spans(bytes_of(new)[1], ASKED_BYTES)]
+        places[unknown] = self._place_of[slots[unknown]] = len(self._segments) + np.arange(len(unknown))
+        self._segments, self._ids = pa.concat_arrays([self._segments, new]), pa.concat_arrays([self._ids, *answers])
+        return self._ids.take(places)
+
+    def _ask(self, segments: pa.Array) -> pa.Array:
+        """Given a list, the tokenizer encodes each entry on its own, and tells for each id which it came from."""
+        parts = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        return as_binaries(np.array(found.ids, ID_TYPE), np.searchsorted(found.word_ids, np.arange(len(parts) + 1)))
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
