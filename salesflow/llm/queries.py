@@ -14,7 +14,7 @@ from salesflow.llm.jaccard import jaccard_groups
 from salesflow.llm.language_model import score_documents, train_language_model
 from salesflow.llm.line_rules import apply_rules, fit_line_labeller
 from salesflow.llm.mixing import cyclic_weights, plan_mix
-from salesflow.llm.packing import cut_pieces, pack_pieces
+from salesflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from salesflow.llm.quality import QualityModel, fit_quality, grade_quality
 from salesflow.llm.sharding import assign_shards, rendezvous_shard
 from salesflow.llm.token_files import read_token_files, write_token_files
@@ -131,8 +131,16 @@ def mix_plan(documents: DataFrame) -> DataFrame:
 
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """The packed pieces of ``documents``, with the checksum of their ids in place of the ids."""
-    pieces = cut_pieces(encode_documents(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences of `sequence_layout` as a trainer reads them: their ``ids``, ``doc_ids`` and ``offsets``."""
+    return assemble_sequences(pack_pieces(_pieces(documents), SEQUENCE_TOKENS))
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    return cut_pieces(encode_documents(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2), SEQUENCE_TOKENS)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
