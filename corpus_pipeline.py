@@ -4,6 +4,11 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 return rows of ``documents`` with their columns unchanged, whatever those are, and no rows give no rows.
 """
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.llm.jaccard import drop_near_duplicates
@@ -16,9 +21,11 @@ from salesflow.llm.queries import (
     quality_model,
     read_corpus_table,
     sequence_layout,
+    training_sequences,
 )
 from salesflow.llm.toxicity import drop_toxic, fit_toxicity
-from salesflow.storage import materialize
+from salesflow.session import build_session
+from salesflow.storage import exists, materialize, read_text, write_text
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +68,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, tables: str, output: str) -> str:
+    """Like `run`, but keep each stage's result under ``output``, and end in the sequences with their token ids.
+
+    Returns the Parquet folder of the sequences. A build that stopped resumes after its last finished stage, so
+    changed ``tables`` need a new ``output``.
+    """
+    docs = read_corpus_table(spark, tables, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = spark.read.parquet(_stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, tables)))
+    return _stored_once(spark, f"{output}/sequences", partial(training_sequences, docs))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """`build` from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences, and print their folder.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the stages keep their results; a stopped build resumes from it")
+    options = parser.parse_args(arguments)
+    print(build(build_session(), options.tables, options.output))
+
+
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The folder of a stage's result. Each attempt writes to one of its own, and a marker names the finished one."""
+    marker = f"{folder}/_FINISHED"
+    if not exists(spark, marker):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        compute().write.parquet(f"{folder}/{attempt}")
+        write_text(spark, marker, attempt)
+    return f"{folder}/{read_text(spark, marker)}"
+
+
+if __name__ == "__main__":
+    main()
