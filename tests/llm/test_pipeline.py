@@ -2,10 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from salesflow.llm.tokenizing import ID_TYPE, tokenizer_path
 from salesflow.storage import materialize
 from tests.llm.corpora import LABELS, documents_frame, labelled_corpus, odd_rows
-from tests.support import frame
+from tests.support import frame, stopping
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -37,5 +41,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert max(row.offset + row.length for row in pieces) == 1024
 
 
+def test_a_stopped_build_resumes_and_its_sequences_spell_clean_documents(spark, tmp_path, capsys):
+    rows, labels = labelled_corpus(2, 600)
+    tables, output = write_corpus(spark, tmp_path, rows, labels), tmp_path / "built"
+    with stopping(corpus_pipeline, "write_text", lambda spark, path, text: "mixing" in path):
+        corpus_pipeline.build(spark, tables, str(output))
+    corpus_pipeline.main([tables, str(output)])
+    attempts = {stage.name: len(list(stage.glob("attempt-*"))) for stage in output.iterdir()}
+    assert attempts == {"quality": 1, "toxicity": 1, "near_duplicates": 1, "mixing": 2, "sequences": 1}
+
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    clean = {
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], ID_TYPE).tobytes()
+        for (doc_id, text, _), (_, quality, toxic) in zip(rows, labels)
+        if quality and not toxic
+    }
+    sequences = spark.read.parquet(capsys.readouterr().out.strip()).collect()
+    assert max(len(row.ids) for row in sequences) == 1024 * ID_TYPE.itemsize
+    for row in sequences:
+        pieces = np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:])
+        assert all(piece.tobytes() in clean[doc_id] for doc_id, piece in zip(row.doc_ids, pieces, strict=True))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
