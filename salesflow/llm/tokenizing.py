@@ -45,7 +45,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) ->
     """``doc_id`` and ``ids`` of each row: those of its ``text``, then ``end_id``.
 
     The tokenizer adds no special tokens, and neither truncates nor pads. A null or empty text has only the
-    end id.
+    end id. A special token spelled out in a text gets its own id.
     """
     encode = text_encoder(documents.sparkSession, tokenizer_file, end_id)
     return documents.select("doc_id", map_texts("text", encode, "binary").alias("ids"))
@@ -77,14 +77,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # An added token ends the text before it, where a run of white space is encoded as one.
+        self._starts_word = _IS_VISIBLE & ~np.isin(_BYTES, [token.encode()[0] for token in added])
+        probe = _PROBE + "".join(f"{gap}{token}{gap}The" for token in added for gap in ("", "  ", "\n\n"))
         self.cuts_texts = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_texts = self.encode(pa.array([probe]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, end to end, and their offsets."""
         data, text_offsets = bytes_of(texts)
-        cuts = _cuts(data, text_offsets) if self.cuts_texts else distinct(text_offsets)
+        cuts = _cuts(data, text_offsets, self._starts_word) if self.cuts_texts else distinct(text_offsets)
         segments = as_binaries(data, cuts).dictionary_encode()
         ids, offsets = bytes_of(self._recall(segments.dictionary).take(segments.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
@@ -113,12 +117,12 @@ class Encoder:
         return as_binaries(np.array(found.ids, ID_TYPE), np.searchsorted(found.word_ids, np.arange(len(parts) + 1)))
 
 
-def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, text_offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """The ends of texts, the space before a word, both sides of the line feed before one, and marks after one."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blanks = blanks[_IS_VISIBLE[data[blanks + 1]] & ~is_cut[blanks + 1]]
+    blanks = blanks[starts_word[data[blanks + 1]] & ~is_cut[blanks + 1]]
     is_cut[blanks] = True
     is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
     marks = 1 + np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
