@@ -11,15 +11,15 @@ from salesflow.storage import materialize
 def running_total(frame: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` in ``order`` through each row, and ``grand_total``.
 
-    Both restart for each group of ``by``, which may be empty. Rows must be distinct in ``order``
-    within a group. They are cut into ranges that are summed in parallel, and only one subtotal per
-    range goes through a common window. The ranges come from a sample, so they are stored before
-    their two uses.
+    Both restart for each group of ``by``, which may be empty. The rows are cut into ranges that are
+    summed in parallel, and only one subtotal per range goes through a common window. The ranges come
+    from a sample, so they are stored before their two uses. Tied rows follow each other in no set
+    order; ranges part them by the partition they came from, so that even a huge tie is spread.
     """
     ranged = materialize(
-        frame.repartitionByRange(*by, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_weight": weight, "_all": F.lit(0)}
-        )
+        frame.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(*by, *order, "_range")
+        .withColumns({"_range": F.spark_partition_id(), "_weight": weight, "_all": F.lit(0)})
     )
     group = Window.partitionBy("_all", *by)
     offsets = (
@@ -38,7 +38,7 @@ def running_total(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
 
 
 def rank_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
-    """Number the rows of each group, however large, from 1 in ``order``, which must not tie."""
+    """Number the rows of each group, however large, from 1 in ``order``. Tied rows get successive numbers."""
     return running_total(frame, by, order, F.lit(1)).withColumnRenamed("running_total", rank).drop("grand_total")
 
 
