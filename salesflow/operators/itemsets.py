@@ -16,6 +16,9 @@ from salesflow.storage import materialize
 BLOCK_ITEMS = 32
 MAX_SET_ASIDE = 16
 
+# An item in no more large baskets than this sets them all aside.
+FEW_BASKETS = 6
+
 
 def frequent_pairs(items: DataFrame, min_support: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_support`` baskets, with each one's and their joint support.
@@ -24,21 +27,23 @@ def frequent_pairs(items: DataFrame, min_support: int, block_items: int = BLOCK_
     ``min_support - 1`` baskets, so each item may set that many of its largest baskets aside and still meet
     every frequent partner in another. Two items are not paired in a basket that both have set aside; those
     meetings are added afterwards by intersecting their two short lists, which keeps the counts exact.
+
+    An item in only a few large baskets sets them all aside. Such items meet instead in the overlaps of two
+    baskets, which are far smaller than the baskets.
     """
+    spare = min(min_support - 1, MAX_SET_ASIDE)
+    few = max(spare, FEW_BASKETS) if spare else 0
     large = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_items)
     sized = skew_join(items, materialize(large), ["basket"], "left")
-    largest = top_per_key(
-        sized.where(F.isnotnull("size")),
-        ["item"],
-        [F.desc("size"), F.asc("basket")],
-        min(min_support - 1, MAX_SET_ASIDE),
-        "place",
-    )
+    by_size = [F.desc("size"), F.asc("basket")]
+    largest = top_per_key(sized.where(F.isnotnull("size")), ["item"], by_size, few + 1, "place")
+    baskets = F.sort_array(F.collect_list(F.struct("place", "basket")))["basket"]
+    set_aside = F.when(F.size(baskets) <= few, baskets).otherwise(F.slice(baskets, 1, spare))
     frequent_items = materialize(
         items.groupBy("item")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
-        .join(largest.groupBy("item").agg(F.collect_list("basket").alias("set_aside")), "item", "left")
+        .join(largest.groupBy("item").agg(set_aside.alias("set_aside")), "item", "left")
     )
     members = skew_join(sized, frequent_items, ["item"]).select(
         "basket",
@@ -47,7 +52,13 @@ def frequent_pairs(items: DataFrame, min_support: int, block_items: int = BLOCK_
         F.coalesce(F.array_size("set_aside"), F.lit(0)).alias("aside_count"),
         F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1)).alias("blocks"),
     )
-    pairs = _meetings(members).where(F.col("count") + F.col("most_aside") >= min_support)
+    pairs = (
+        _meetings(members, weight=1)
+        .union(_meetings(_overlap_members(frequent_items, min_support, block_items), weight=0))
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("weight").alias("count"), F.min("most_aside").alias("most_aside"))
+        .where(F.col("count") + F.col("most_aside") >= min_support)
+    )
     for side in "ab":
         described = frequent_items.toDF(*[f"{name}_{side}" for name in frequent_items.columns])
         pairs = skew_join(pairs, described, [f"item_{side}"])
@@ -75,8 +86,26 @@ def frequent_sets(items: DataFrame, min_support: int, block_items: int = BLOCK_I
         found.append(branches.select(F.sort_array("items").alias("items"), "support").distinct())
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Per pair, the ``count`` of shared baskets that at least one of the two has not set aside.
+def _overlap_members(frequent_items: DataFrame, min_support: int, block_items: int) -> DataFrame:
+    """Overlaps of two set-aside baskets as baskets of their own, for the items that may meet nowhere else.
+
+    All lists are in one order, so the first two of ``min_support`` shared baskets are never among a list's last
+    ``min_support - 2``. Overlaps only propose pairs, so it does no harm if two get the same hash.
+    """
+    members = (
+        frequent_items.select("item", "set_aside", F.array_size("set_aside").alias("aside_count"))
+        .where(F.col("aside_count") >= min_support)
+        .withColumn("leading", F.slice("set_aside", 1, F.col("aside_count") - min_support + 2))
+        .select("*", F.posexplode("leading").alias("place", "first"))
+        .withColumn("second", F.explode(F.slice("leading", F.col("place") + 2, F.col("aside_count"))))
+        .select(F.xxhash64("first", "second").alias("basket"), "item", F.lit(False).alias("is_aside"), "aside_count")
+    )
+    sizes = members.groupBy("basket").count().where("count > 1")
+    return skew_join(members, sizes.select("basket", F.ceil(F.col("count") / block_items).alias("blocks")), ["basket"])
+
+
+def _meetings(members: DataFrame, weight: int) -> DataFrame:
+    """A row of that ``weight`` for each pair and each shared basket that at least one of the two has not set aside.
 
     ``most_aside`` is the most that both can have set aside.
     """
@@ -89,8 +118,12 @@ def _meetings(members: DataFrame) -> DataFrame:
     return (
         visitors.join(hosts, ["basket", "block"])
         .where(F.col("is_aside") | (F.col("item") < F.col("host")))
-        .groupBy(F.least("item", "host").alias("item_a"), F.greatest("item", "host").alias("item_b"))
-        .agg(F.count("*").alias("count"), F.min(F.least("aside_count", "host_aside_count")).alias("most_aside"))
+        .select(
+            F.least("item", "host").alias("item_a"),
+            F.greatest("item", "host").alias("item_b"),
+            F.lit(weight).alias("weight"),
+            F.least("aside_count", "host_aside_count").alias("most_aside"),
+        )
     )
 
 

@@ -94,6 +94,19 @@ def test_frequent_pairs_are_exact_with_large_baskets(spark, min_support):
     assert expected and rows_of(found, "item_a", "item_b", "support") == expected
 
 
+@pytest.mark.parametrize("min_support", [2, 4])
+def test_frequent_pairs_are_exact_between_items_in_few_and_in_many_large_baskets(spark, min_support):
+    random, baskets = Random(6), [[] for _ in range(14)]
+    for item in range(70):
+        for basket in random.sample(baskets, 1 + item % 12):
+            basket.append(item)
+    baskets += [sorted(random.sample(range(70), 3)) for _ in range(80)]
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_support)
+    found = frequent_pairs(basket_items(spark, baskets), min_support, block_items=4)
+    assert rows_of(found, "item_a", "item_b", "support") == expected
+
+
 def test_frequent_sets_of_every_size(spark):
     random = Random(4)
     baskets = [sorted(random.sample(range(14), random.choice([1, 2, 4, 6]))) for _ in range(60)]
