@@ -52,13 +52,14 @@ def newest_rows(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     """
     hot = hot_keys(frame, keys)
     if hot.isEmpty():
-        return _tied_for_first(frame, keys, latest(*version))
+        return tied_for_first(frame, keys, latest(*version))
     hot_versions = skew_join(frame.select(*keys, *version), materialize(hot), keys, "left_semi")
     newest = materialize(first_per_key(hot_versions.distinct(), keys, latest(*version)))
-    ordinary = _tied_for_first(skew_join(frame, newest, keys, "left_anti"), keys, latest(*version))
+    ordinary = tied_for_first(skew_join(frame, newest, keys, "left_anti"), keys, latest(*version))
     return ordinary.unionByName(skew_join(frame, newest, [*keys, *version], "left_semi"))
 
 
-def _tied_for_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def tied_for_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """All rows that come first for their key in ``order``. Those of one key pass through one task."""
     position = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
