@@ -10,6 +10,7 @@ from salesflow.audits import catalogue, loads
 from salesflow.operators.itemsets import frequent_pairs
 from salesflow.operators.joins import skew_join
 from salesflow.operators.key_sets import within_id_ranges
+from salesflow.operators.ranking import rank_rows
 from salesflow.plans import fact, feedback, history, orders, products
 from salesflow.plans.current import current_lines, current_orders
 from salesflow.reports import customers, sales, satisfaction, sketches
@@ -81,6 +82,15 @@ class TestHotKeys:
         staged_products = read_table(spark, shop_extract, "stg_product")
         assert largest_share(catalogue.price_at_order_time(lopsided_lines, staged_products)) < 0.1
 
+    def test_so_do_the_item_facts_of_a_huge_order(self, spark, shop_extract, lopsided_lines):
+        staged = read_tables(spark, shop_extract, "stg_product", "stg_feedback")
+        assert largest_share(fact.item_fact(lopsided_lines, *staged)) < 0.1
+
+    def test_tied_rows_are_numbered_by_many_tasks(self, spark):
+        ranked = rank_rows(spark.range(ROWS, numPartitions=32).withColumn("tie", F.lit(0)), [], [F.asc("tie")], "place")
+        assert largest_share(ranked) < 0.25
+        assert rows_of(ranked.agg(F.count_distinct("place"), F.min("place"), F.max("place"))) == [(ROWS, 1, ROWS)]
+
     def test_one_large_csv_file_is_read_by_many_tasks(self, spark, tmp_path):
         (tmp_path / "day.csv").write_text("a,b\n" + "".join(f'{n},"two\nlines"\n' for n in range(ROWS)))
         records = read_records(spark, list_files(spark, str(tmp_path)), whole_bytes=2**20, block_lines=999)
@@ -94,6 +104,13 @@ def test_a_huge_basket_is_not_paired_up(spark):
     assert rows_of(frequent_pairs(huge.union(small), 3)) == [(5, 6, 3, 3, 3)]
 
 
+def test_overlapping_large_baskets_give_only_the_pairs_that_share_enough_of_them(spark):
+    # Each cell of a cube lies in three planes, and only one more item lies in the same three as another.
+    planes = "array(id % 40, 100 + id div 40 % 40, 200 + id div 1600 % 40)"
+    cells = spark.range(40**3 + 1).selectExpr(f"explode({planes}) AS basket", "id AS item")
+    assert rows_of(frequent_pairs(cells, 3)) == [(0, 40**3, 3, 3, 3)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_the_fact_thins_out_its_histories_first_and_joins_feedback_in_place(spark, shop_extract):
     staged = read_tables(spark, shop_extract, "stg_orders", "stg_product", "stg_feedback")
@@ -103,6 +120,21 @@ def test_the_fact_thins_out_its_histories_first_and_joins_feedback_in_place(spar
     assert "quantity" not in plan and "filename" not in plan
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_item_fact_joins_feedback_in_place_too(spark, shop_extract):
+    staged = read_tables(spark, shop_extract, "stg_orders", "stg_product", "stg_feedback")
+    plan = executed_plan(fact.item_fact(*staged))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 5)
+
+
+def test_the_item_fact_is_the_same_whether_or_not_an_order_seems_hot(spark, awkward_extract, monkeypatch):
+    staged = read_tables(spark, awkward_extract, "stg_orders", "stg_product", "stg_feedback")
+    ordinary = fact.item_fact(*staged)
+    monkeypatch.setattr(fact, "hot_keys", lambda *arguments: spark.range(1))
+    split = fact.item_fact(*staged)
+    assert (ordinary.dtypes, rows_of(ordinary)) == (split.dtypes, rows_of(split))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_ordinary_orders_and_their_items_are_shuffled_once(spark, shop_extract):
     heads, items = read_tables(spark, shop_extract, "src_orders", "src_order_items")
