@@ -126,8 +126,8 @@ def changed_orders_to_fact(spark: SparkSession, sf_dir: str, load_dates: Sequenc
     for load_date in load_dates:
         orders.load_changed_orders(*sources, warehouse, load_date)
         refresh_order_fact(warehouse)
-    dated = compare_facts(start, stored.read()).join(stored.orders.read().select("order_id", "part_dt"), "order_id")
-    return dated.select(*fact.FACT_COLUMNS, "part_dt", "change_type")
+    load_days = stored.orders.read_for_join().select("order_id", "part_dt")
+    return compare_facts(start, stored.facts.read_for_join().join(load_days, "order_id")).where(F.isnotnull("part_dt"))
 
 
 def ingest_orders_overlap(

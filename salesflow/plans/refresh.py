@@ -16,7 +16,7 @@ from salesflow.operators.joins import skew_join
 from salesflow.operators.key_sets import KeySet
 from salesflow.operators.rows import require_keys, union_batches
 from salesflow.plans.current import PRODUCT_VALUES, order_preference, product_preference
-from salesflow.plans.fact import FACT_COLUMNS, fact_rows
+from salesflow.plans.fact import FACT_COLUMNS, enrich_feedback, enrich_product, fact_rows
 from salesflow.plans.upserts import feedback_table, product_table, with_change_type
 from salesflow.plans.warehouse import Warehouse
 from salesflow.sinks.keyed import DELETED, KeyedTable
@@ -112,9 +112,14 @@ class LiveFact:
         return union_batches(rows.select("order_id") for rows in affected).distinct()
 
     def _changes(self, due: KeySet, store: _Store) -> DataFrame:
-        orders = store(self.orders.lookup(due))
-        rows = fact_rows(orders, self.products.lookup(KeySet(orders.select("product_id"))), self.feedback.lookup(due))
-        return compare_facts(self.facts.lookup(due), rows).where(F.col("change_type") != "unchanged")
+        """The fact rows that differ now. An order that is read without being due comes out unchanged.
+
+        Products are joined first, so that one shuffle by order serves both the feedback and the comparison.
+        """
+        orders = store(self.orders.read_for_join(due))
+        products = self.products.read_for_join(KeySet(orders.select("product_id")))
+        rows = enrich_feedback(enrich_product(orders, products), self.feedback.read_for_join(due)).select(*FACT_COLUMNS)
+        return compare_facts(self.facts.read_for_join(due), rows).where(F.col("change_type") != "unchanged")
 
 
 def refreshed_fact(warehouse: Warehouse) -> LiveFact:
@@ -139,8 +144,12 @@ def refresh_order_fact(warehouse: Warehouse, through: date | None = None) -> Dat
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each order of either fact, with its last values: ``inserted``, ``deleted``, ``updated`` or ``unchanged``."""
-    shown = F.struct(*FACT_COLUMNS)
+    """Each order of either fact, with its last values: ``inserted``, ``deleted``, ``updated`` or ``unchanged``.
+
+    Columns that ``after`` has besides the fact's are kept and not compared.
+    """
+    shown = F.struct(*[name for name in FACT_COLUMNS if name != "order_id"])
+    further = [name for name in after.columns if name not in (*FACT_COLUMNS, "change_type")]
     change_type = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "deleted")
@@ -149,7 +158,7 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     return (
         before.select("order_id", shown.alias("old"))
-        .join(after.select("order_id", shown.alias("new")), "order_id", "full")
-        .select(F.coalesce("new", "old").alias("last"), change_type.alias("change_type"))
-        .select("last.*", "change_type")
+        .join(after.select("order_id", shown.alias("new"), *further), "order_id", "full")
+        .withColumns({"last": F.coalesce("new", "old"), "change_type": change_type})
+        .select("order_id", "last.*", *further, "change_type")
     )

@@ -55,6 +55,11 @@ class KeyedTable:
         is_hidden = [F.col(key).eqNullSafe(F.col("_hidden")[key]) for key in self.keys]
         return self._visible([oldest.join(hiding, is_hidden, "left_anti")]).unionByName(self._visible(newer))
 
+    def read_for_join(self, wanted: KeySet | None = None) -> DataFrame:
+        """All rows, or at least those of ``wanted``. One shuffle resolves the layers and serves a join on the key."""
+        layers = self._layers()
+        return self._visible(layers if wanted is None else [wanted.narrow(layer) for layer in layers])
+
     def lookup(self, wanted: KeySet) -> DataFrame:
         """The rows of some keys, or of some values of the first key columns."""
         return self._visible(self._layers(), wanted)

@@ -107,6 +107,23 @@ def executed_plan(result: DataFrame) -> str:
         return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run ``result`` and count the rows with ``column`` that it writes into shuffles."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        counts = kind == "ShuffleExchangeExec" and f'"name":"{column}"' in node.schema().json()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _typed(value: object, data_type: pa.DataType) -> object:
     if not isinstance(value, str):
         return value
