@@ -89,6 +89,16 @@ def page_outcomes(calls: DataFrame) -> DataFrame:
     return skew_join(pages, ends, ["load_date"], "left").where("end_page IS NULL OR page_no < end_page")
 
 
+def split_at_end(calls: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``calls`` for one of their `page_outcomes` ``pages``, and the others.
+
+    Each day's last page tells them apart, so no body is shuffled.
+    """
+    ends = F.broadcast(pages.groupBy(F.col("load_date").alias("_day")).agg(F.max("page_no").alias("_last_page")))
+    is_on_page = F.expr("load_date = _day AND page_no <= _last_page")
+    return calls.join(ends, is_on_page, "left_semi"), calls.join(ends, is_on_page, "left_anti")
+
+
 def _days_with_news(calls: DataFrame, after_page: int) -> DataFrame:
     """The days on which a page after ``after_page`` had a body that no earlier page had."""
     bodies = calls.where("succeeded").groupBy("load_date", F.xxhash64("body")).agg(F.min("page_no").alias("first"))

@@ -10,10 +10,11 @@ from salesflow import schemas
 from salesflow.audits.catalogue import api_failures
 from salesflow.functions.json_text import is_json_container
 from salesflow.plans.products import catalogue_records, load_ordered_products, load_paged_catalogue
+from salesflow.session import settings
 from salesflow.sources import paging
 from salesflow.sources.paging import fetch_pages, web_service
 from salesflow.sources.responses import json_records
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_rows
 
 DAY = date(2025, 1, 6)
 
@@ -112,6 +113,18 @@ def test_all_pages_are_found_and_retried_and_outlast_an_outage(spark, warehouse,
     assert staged == [(1, "2.00"), (2, "1.00"), (3, "2.00"), (4, "1.00"), (5, "2.00")]
 
 
+def test_calls_past_the_end_are_set_apart_without_shuffling_bodies(spark, warehouse, monkeypatch):
+    def send(request):
+        return (200, "[]") if int(request["url"]) <= 5 else (404, "no more")
+
+    logged = []
+    for log in (warehouse.responses, warehouse.calls_past_end):
+        monkeypatch.setattr(log, "append", lambda calls: logged.append((calls.count(), shuffled_rows(calls, "body"))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_paged_catalogue(web_service("{page}", send), warehouse, [DAY])
+    assert logged == [(5, 0), (paging.FIRST_WAVE_PAGES - 5, 0)]
+
+
 def test_a_service_that_never_ends_is_given_up(spark):
     pages = fetch_pages(spark, web_service("{page}", lambda request: (200, "[]")), [DAY], patience=50)[1]
     assert rows_of(pages.agg(F.count("*"), F.max("end_page"))) == [(paging.FIRST_WAVE_PAGES, None)]
