@@ -84,16 +84,18 @@ class LiveFact:
         self.facts.overwrite(fact_rows(self.orders.read(), self.products.read(), self.feedback.read()))
         return self.read().withColumn("change_type", F.lit("inserted"))
 
-    def _best(self, name: str, staged: DataFrame) -> DataFrame:
+    def _keyed(self, name: str, staged: DataFrame) -> DataFrame:
         table = self._tables[name]
-        keyed = require_keys(staged, table.keys).select(*table.schema.names)
-        return first_per_key(keyed, table.keys, self._preferences[name])
+        return require_keys(staged, table.keys).select(*table.schema.names)
+
+    def _best(self, name: str, staged: DataFrame) -> DataFrame:
+        return first_per_key(self._keyed(name, staged), self._tables[name].keys, self._preferences[name])
 
     def _edits(self, name: str, loads: Loads, store: _Store) -> DataFrame:
         """The rows to upsert in one table. Only a key whose row came from a replaced day is sought in the history."""
         table, preference = self._tables[name], self._preferences[name]
         if not loads.replaced:
-            return store(table.winners(store(self._best(name, loads.rows)), preference))
+            return store(table.winners(self._keyed(name, loads.rows), preference))
         is_void = F.col("part_dt").isin(*loads.replaced)
         void = store(table.read().where(is_void).select(*table.keys))
         batch = store(self._best(name, loads.rows.unionByName(KeySet(void).pick(loads.history))))

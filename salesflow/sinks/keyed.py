@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from salesflow.operators.conform import as_struct_type, conform_schema, empty_frame
 from salesflow.operators.dedup import first_per_key
-from salesflow.operators.key_sets import KeySet
+from salesflow.operators.key_sets import KeySet, KeySieve
 from salesflow.operators.rows import union_batches
 from salesflow.sinks.parquet import replace_partition
 from salesflow.sinks.state import State
@@ -47,13 +47,15 @@ class KeyedTable:
         return self._state.read().get("mark")
 
     def read(self) -> DataFrame:
-        """All rows. The oldest layer, as a rule by far the largest, is only filtered by the keys of the others."""
+        """All rows. The oldest layer, as a rule by far the largest, is shuffled only where the others may hide it."""
         oldest, *newer = self._layers()
         if not newer:
             return self._visible([oldest])
-        hiding = union_batches(newer).select(F.struct(*self.keys).alias("_hidden"))
+        newer_keys = union_batches(newer).select(*self.keys)
+        sieve, hiding = KeySieve(newer_keys), newer_keys.select(F.struct(*self.keys).alias("_hidden"))
         is_hidden = [F.col(key).eqNullSafe(F.col("_hidden")[key]) for key in self.keys]
-        return self._visible([oldest.join(hiding, is_hidden, "left_anti")]).unionByName(self._visible(newer))
+        uncovered = sieve.failing(oldest).unionByName(sieve.passing(oldest).join(hiding, is_hidden, "left_anti"))
+        return self._visible([uncovered]).unionByName(self._visible(newer))
 
     def read_for_join(self, wanted: KeySet | None = None) -> DataFrame:
         """All rows, or at least those of ``wanted``. One shuffle resolves the layers and serves a join on the key."""
@@ -67,13 +69,20 @@ class KeyedTable:
     def winners(self, batch: DataFrame, order: Sequence[Column], still_counts: Column | None = None) -> DataFrame:
         """Those rows of a stored ``batch`` that no row of their key precedes in ``order``; they win a tie.
 
-        With ``still_counts``, only the table's rows that meet that condition compete.
+        With ``still_counts``, only the table's rows that meet that condition compete. The batch may repeat keys:
+        one shuffle serves to choose among its rows and to set each beside its stored rival.
         """
         batch = conform_schema(batch, self.schema)
-        rivals = self.lookup(KeySet(batch.select(*self.keys)))
+        rivals = self.read_for_join(KeySet(batch.select(*self.keys)))
         rivals = rivals if still_counts is None else rivals.where(still_counts)
-        rows = rivals.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-        return first_per_key(rows, self.keys, [*order, F.desc("_is_new")]).where("_is_new").drop("_is_new")
+        values = [name for name in self.schema.names if name not in self.keys]
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*self.keys, F.struct(*values, F.lit(name == "_new").alias("_is_new")).alias(name))
+
+        pairs = packed(first_per_key(batch, self.keys, order), "_new").join(packed(rivals, "_old"), self.keys, "left")
+        rows = pairs.select(*self.keys, F.inline(F.array("_new", "_old"))).where(F.isnotnull("_is_new"))
+        return first_per_key(rows, self.keys, [*order, F.desc("_is_new")]).where("_is_new").select(*self.schema.names)
 
     def merge(self, incoming: DataFrame, order: Sequence[Column]) -> None:
         """Keep, per key, the first in ``order`` of the stored and incoming rows, whose keys must not be null.

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from salesflow.operators import key_sets
+from salesflow.operators.dedup import latest
 from salesflow.operators.key_sets import KeySet
 from salesflow.plans.queries import changed_orders_to_fact
 from salesflow.session import settings
@@ -51,3 +52,17 @@ def test_changed_orders_are_reported_with_one_shuffle_of_either_fact(spark, tmp_
     expected = {n: ("PAID", "2024-12-01", "unchanged") for n in range(500)}
     expected |= {7: ("SHIPPED", "2025-01-15", "updated"), 500: ("SHIPPED", "2025-01-15", "inserted")}
     assert rows_of(result, "order_id", "status", "part_dt", "change_type") == [(n, *row) for n, row in expected.items()]
+
+
+def test_a_batch_and_its_stored_rivals_are_shuffled_once(spark, table):
+    table.upsert(every(spark, 4, 3))
+    winners = table.winners(every(spark, 2, 2), latest("version"))
+    assert shuffled_rows(winners, "value") <= ROWS / 2 + ROWS / 2 + ROWS / 4
+    assert rows_of(winners) == [(k, 2, str(k)) for k in range(2, ROWS, 4)]
+
+
+def test_a_read_does_not_shuffle_the_rows_that_no_change_touched(spark, table):
+    table.upsert(every(spark, 100, 2))
+    rows = table.read()
+    assert shuffled_rows(rows, "value") < ROWS / 50
+    assert rows_of(rows) == [(k, 1 if k % 100 else 2, str(k)) for k in range(ROWS)]
