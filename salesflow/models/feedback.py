@@ -5,16 +5,16 @@ from itertools import chain
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.concurrency import on_all_cores
 from salesflow.functions.text import words
+from salesflow.models.topics import learn_topics, main_topics
 from salesflow.operators.conform import empty_frame
 from salesflow.operators.dedup import first_per_key
-from salesflow.operators.rows import require_keys, with_column_once
+from salesflow.operators.rows import require_keys
 from salesflow.plans.current import current_feedback
 from salesflow.plans.feedback import HIGHEST_RATING, LOWEST_RATING, NO_FEEDBACK
 from salesflow.storage import materialize
@@ -64,23 +64,36 @@ def feedback_themes(staged_feedback: DataFrame, themes: int = 6, words_per_theme
     if not vocabulary:
         return empty_frame(texts.sparkSession, "theme int, top_words string, feedback_count bigint, mean_rating double")
     counted = counter.transform(texts)
-    model = LDA(k=themes, seed=1, maxIter=LEARNING_PASSES, subsamplingRate=1.0, learningOffset=2.0).fit(counted)
-    typical = sorted(model.describeTopics(words_per_theme).collect())
-    top_words = _spelled_out([[vocabulary[index] for index in theme.termIndices] for theme in typical], texts)
-    return (
-        with_column_once(model.transform(counted), "shares", vector_to_array(F.col("topicDistribution")))
-        .where(F.array_max("shares") > 0)
-        .groupBy(F.array_position("shares", F.array_max("shares")).cast("int").alias("theme"))
-        .agg(F.count("*").alias("feedback_count"), F.avg("rating").alias("mean_rating"))
-        .withColumn("top_words", F.element_at(F.lit(top_words), F.col("theme")))
-        .select("theme", "top_words", "feedback_count", "mean_rating")
-    )
+    # Without a step, MLlib gives its random starting weights, which depend only on the vocabulary's size.
+    start = LDA(k=themes, seed=1, maxIter=0).fit(counted.limit(1)).topicsMatrix().toArray().T
+    bags = counted.select("rating", F.inline(F.array(F.unwrap_udt("features")))).where(F.size("indices") > 0)
+    bags = bags.select("rating", "indices", F.col("values").alias("counts")).persist()
+    try:
+        topics = learn_topics(bags, start[:, _frequency_ranks(bags, vocabulary)], LEARNING_PASSES)
+        volumes = materialize(
+            main_topics(bags, topics)
+            .groupBy(F.col("topic").alias("theme"))
+            .agg(F.count("*").alias("feedback_count"), F.avg("rating").alias("mean_rating"))
+        )
+    finally:
+        bags.unpersist()
+    typical = (-topics.weights).argsort(kind="stable")[:, :words_per_theme]
+    top_words = _spelled_out([[vocabulary[index] for index in theme] for theme in typical], texts)
+    described = volumes.withColumn("top_words", F.element_at(F.lit(top_words), F.col("theme")))
+    return described.select("theme", "top_words", "feedback_count", "mean_rating")
 
 
 def _terms(text_words: Column) -> Column:
     return F.transform(text_words, lambda word: F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string"))
 
 
+def _frequency_ranks(bags: DataFrame, vocabulary: list[str]) -> list[int]:
+    """Each term's place, commonest first. The vocabulary's own order breaks ties differently from run to run."""
+    uses = dict(bags.select(F.inline(F.arrays_zip("indices", "counts"))).groupBy("indices").sum("counts").collect())
+    ranks = {index: rank for rank, index in enumerate(sorted(uses, key=lambda at: (-uses[at], vocabulary[at])))}
+    return [ranks[index] for index in range(len(vocabulary))]
+
+
 def _spelled_out(term_lists: list[list[str]], texts: DataFrame) -> list[str]:
     """Each list of terms as the words that they most often stand for."""
     uses = texts.select(F.inline(F.arrays_zip("terms", "words"))).where(F.col("terms").isin(*chain(*term_lists)))

@@ -5,6 +5,9 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from salesflow import schemas
@@ -14,8 +17,10 @@ from salesflow.models.customers import repeat_propensity
 from salesflow.models.feedback import estimate_ratings, feedback_themes
 from salesflow.models.orders import cancellation_risk, demand_forecast
 from salesflow.models.recommendations import recommend_products
+from salesflow.models.topics import Topics, main_topics
 from salesflow.plans.sql import CURRENT_LINES, CURRENT_ORDERS, CURRENT_PRODUCTS
 from salesflow.reports.sql import CATEGORIZED_LINES, CUSTOMER_TOTALS
+from salesflow.session import settings
 from salesflow.sources.extract import read_table
 from tests.support import assert_matches_sql, frame, rows_of, run_sql
 
@@ -256,3 +261,31 @@ def test_themes_cover_the_texts_of_the_rarest_words_however_many_words_there_are
     rows = [(n, n, text, 3.0, None, "feedback_2024_11_01.csv", "2024-11-01") for n, text in enumerate(texts)]
     themes = feedback_themes(frame(spark, schemas.STAGED_FEEDBACK, rows), themes=2)
     assert sum(row.feedback_count for row in themes.collect()) == len(texts)
+
+
+def overlapping_texts(count):
+    """Texts made up for the tests, from three vocabularies that share some of their words."""
+    random = np.random.default_rng(0)
+    return [["x" * (2 + 10 * (n % 3) + word) for word in random.integers(16, size=1 + n % 7)] for n in range(count)]
+
+
+def test_themes_count_every_text_alike_whatever_batch_it_is_in(spark):
+    def themes_of(texts):
+        rows = [(n, n, " ".join(text), 3.0, None, "made_up.csv", "2024-11-01") for n, text in enumerate(texts)]
+        return rows_of(feedback_themes(frame(spark, schemas.STAGED_FEEDBACK, rows), themes=3))
+
+    texts = overlapping_texts(600)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        in_small_batches = themes_of(texts[::-1])
+    assert themes_of(texts) == in_small_batches and sum(row[2] for row in in_small_batches) == len(texts)
+
+
+def test_texts_inferred_in_batches_get_the_topics_that_mllib_gives_them(spark):
+    texts = frame(spark, "n int, words array<string>", enumerate(overlapping_texts(600)))
+    counted = CountVectorizer(inputCol="words", outputCol="features").fit(texts).transform(texts)
+    model, vector = LDA(k=3, seed=1, maxIter=8, subsamplingRate=1.0).fit(counted), F.unwrap_udt("features")
+    bags = model.transform(counted).select(vector["indices"], vector["values"], vector_to_array("topicDistribution"))
+    topics = Topics(model.topicsMatrix().toArray().T, model.estimatedDocConcentration().toArray())
+    rows = main_topics(bags.toDF("indices", "counts", "shares"), topics).collect()
+    # MLlib starts each text at random, which tips a few that lie between two topics.
+    assert len(rows) == 600 and np.mean([row.topic == np.argmax(row.shares) + 1 for row in rows]) > 0.95
